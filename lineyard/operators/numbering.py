@@ -86,3 +86,34 @@ def dense_numbers(
     if base is not None:
         numbered = numbered.withColumn(out, (F.col(out) + base).cast("long"))
     return numbered
+
+
+def blocked_running_extreme(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    blocks: Sequence[Column],
+    value: Column,
+    out: str,
+    largest: bool = True,
+    inclusive: bool = True,
+) -> DataFrame:
+    """Add the running max (or min) of ``value`` per key in ``order``; nulls skipped.
+
+    Same block scheme as :func:`blocked_running_sums`: a bounded window inside each
+    block, a prefix over the small table of block extremes, one join back.
+    """
+    keys = list(keys)
+    agg = F.max if largest else F.min
+    pick = F.greatest if largest else F.least
+    blk = [f"_blk{i}" for i in range(len(blocks))]
+    data = df.select("*", *[b.alias(n) for b, n in zip(blocks, blk)], value.alias("_xv"))
+    frame_end = Window.currentRow if inclusive else -1
+    in_block = Window.partitionBy(*keys, *blk).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
+    local = data.withColumn("_xloc", agg("_xv").over(in_block))
+    ext = local.groupBy(*keys, *blk).agg(agg("_xv").alias("_xblk"))
+    before = Window.partitionBy(*keys).orderBy(*blk).rowsBetween(Window.unboundedPreceding, -1)
+    prior = ext.select(*keys, *blk, agg("_xblk").over(before).alias("_xprior"))
+    joined = local.join(prior, [*keys, *blk])
+    return joined.withColumn(out, pick(F.col("_xloc"), F.col("_xprior"))) \
+        .drop(*blk, "_xv", "_xloc", "_xprior")
