@@ -234,3 +234,69 @@ def checkpoint_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
         r_errors.cast("long").alias("recount_errors"), on_boundary.alias("offset_on_boundary"),
         drift.alias("drift"))
 
+
+
+# DuckDB statements of the same results, read straight from the landed tables.
+REDELIVERED_RECORDS_SQL = """
+SELECT topic, "partition", "offset", count(*) AS copies
+FROM topic_records GROUP BY 1, 2, 3 HAVING count(*) > 1
+"""
+
+LATE_TOPIC_RECORDS_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM topic_records),
+p AS (
+  SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM r)
+SELECT topic, "partition", "offset", "timestamp",
+       (epoch_us(prior_max) - epoch_us("timestamp")) / 1e6 AS lateness_seconds
+FROM p WHERE prior_max > "timestamp"
+"""
+
+KAFKA_READER_OPTIONS_SQL = """
+SELECT source_id, location AS topic,
+       coalesce(lower(regexp_replace(starting_offsets, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')), 'latest')
+         AS starting_offsets,
+       coalesce(CAST(max_poll_records AS BIGINT), 500) AS max_offsets_per_trigger,
+       CAST(coalesce(concurrency, 1) AS INTEGER) AS min_partitions,
+       coalesce(upper(security_protocol), 'PLAINTEXT') AS security_protocol
+FROM source_registry
+WHERE lower(regexp_replace(mode, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) = 'kafka'
+"""
+
+KAFKA_RESUME_POSITIONS_SQL = """
+WITH k AS (
+  SELECT location AS topic,
+         lower(regexp_replace(starting_offsets, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) = 'earliest' AS earliest
+  FROM source_registry
+  WHERE lower(regexp_replace(mode, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) = 'kafka'
+  QUALIFY row_number() OVER (PARTITION BY location ORDER BY registered_at, source_id) = 1),
+o AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_records WHERE topic IN (SELECT topic FROM k)),
+c AS (SELECT topic, "partition", max(committed_offset) AS committed_offset FROM consumer_offsets GROUP BY 1, 2),
+s AS (
+  SELECT o.topic, o."partition",
+         coalesce(c.committed_offset, CASE WHEN coalesce(k.earliest, false) THEN min(o."offset")
+                                           ELSE max(o."offset") + 1 END) AS start_offset,
+         c.committed_offset IS NOT NULL AS committed
+  FROM o JOIN k USING (topic) LEFT JOIN c USING (topic, "partition")
+  GROUP BY o.topic, o."partition", c.committed_offset, k.earliest)
+SELECT s.topic, s."partition", s.start_offset,
+       (SELECT count(*) FROM o WHERE o.topic = s.topic AND o."partition" = s."partition"
+                                 AND o."offset" >= s.start_offset) AS records_behind,
+       s.committed
+FROM s
+"""
+
+DETECT_TRUNCATED_SOURCES_SQL = """
+WITH w AS (SELECT DISTINCT source_path, write_seq, kind, data FROM file_appends),
+t AS (SELECT source_path, max(write_seq) AS last_truncate FROM w WHERE kind = 'truncate' GROUP BY 1),
+s AS (
+  SELECT p.source_path,
+         coalesce(sum(octet_length(w.data)) FILTER (WHERE w.kind = 'append'
+                  AND (t.last_truncate IS NULL OR w.write_seq > t.last_truncate)), 0) AS size
+  FROM (SELECT DISTINCT source_path FROM w) p JOIN w USING (source_path) LEFT JOIN t USING (source_path)
+  GROUP BY p.source_path)
+SELECT s.source_path, c.byte_offset AS stored_offset, s.size AS current_size, c.line_no AS stored_line_no
+FROM s JOIN ingest_checkpoints c ON c.source_id = s.source_path
+WHERE c.byte_offset > s.size
+"""

@@ -232,3 +232,46 @@ def rebuild_pending_indexes(spark: SparkSession, tables_dir: str) -> DataFrame:
         "source_revision", F.col("source_revision").alias("indexed_revision"),
         F.lit("ready").alias("ingest_status"),
     )
+
+
+# DuckDB statements of the same results, read straight from the landed tables.
+APPLY_ADMIN_ACTIONS_SQL = """
+WITH a AS (
+  SELECT source_id, action_id, requested_at,
+         lower(regexp_replace(action, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) AS action
+  FROM admin_actions)
+SELECT source_id,
+       coalesce(arg_max(action, (requested_at, action_id)) FILTER (WHERE action IN ('pause', 'resume')) = 'pause',
+                false) AS paused,
+       count(*) FILTER (WHERE action IN ('reset', 'reload', 'delete')) AS destructive_actions,
+       arg_max(action, (requested_at, action_id)) AS last_action,
+       arg_max(requested_at, (requested_at, action_id)) AS last_action_at
+FROM a WHERE action IN ('pause', 'resume', 'reset', 'reload', 'delete')
+GROUP BY source_id
+"""
+
+REVISION_TIMELINE_SQL = """
+WITH a AS (
+  SELECT source_id, action_id, requested_at,
+         lower(regexp_replace(action, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) AS action
+  FROM admin_actions),
+r AS (
+  SELECT a.*, coalesce(c.source_revision, 0) AS sr, coalesce(c.indexed_revision, 0) AS ir,
+         sum(CASE WHEN a.action IN ('reset', 'reload', 'delete') THEN 1 ELSE 0 END)
+           OVER (PARTITION BY a.source_id ORDER BY a.requested_at, a.action_id
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS raised
+  FROM a LEFT JOIN ingest_checkpoints c USING (source_id)
+  WHERE a.action IN ('pause', 'resume', 'reset', 'reload', 'delete'))
+SELECT action_id, source_id, action, sr + raised AS source_revision,
+       CASE WHEN raised > 0 THEN sr + raised ELSE ir END AS indexed_revision,
+       CASE WHEN (CASE WHEN raised > 0 THEN sr + raised ELSE ir END) < sr + raised
+            THEN 'building' ELSE 'ready' END AS ingest_status
+FROM r
+"""
+
+PENDING_INDEX_SOURCES_SQL = """
+SELECT source_id,
+       row_number() OVER (ORDER BY last_ingested_at ASC NULLS LAST, source_id) AS queue_pos,
+       last_ingested_at, source_revision - indexed_revision AS lag
+FROM ingest_checkpoints WHERE indexed_revision < source_revision
+"""

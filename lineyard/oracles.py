@@ -1,11 +1,20 @@
-"""DuckDB SQL that states the result of jobs computable from the raw tables alone.
-
-Each constant lives beside nothing but its own job's name; tests run the SQL over
-the same Parquet tables (registered as views under their names) and compare.
-"""
+"""DuckDB SQL stating the results of the jobs computable from the landed tables
+alone (the tables registered as views under their names)."""
 
 from __future__ import annotations
 
+from lineyard.jobs import ingest, state, streams
+
 
 def oracle_queries() -> dict[str, str]:
-    return {}
+    return {
+        "redelivered_records": ingest.REDELIVERED_RECORDS_SQL,
+        "late_topic_records": ingest.LATE_TOPIC_RECORDS_SQL,
+        "kafka_reader_options": ingest.KAFKA_READER_OPTIONS_SQL,
+        "kafka_resume_positions": ingest.KAFKA_RESUME_POSITIONS_SQL,
+        "detect_truncated_sources": ingest.DETECT_TRUNCATED_SOURCES_SQL,
+        "apply_admin_actions": state.APPLY_ADMIN_ACTIONS_SQL,
+        "revision_timeline": state.REVISION_TIMELINE_SQL,
+        "pending_index_sources": state.PENDING_INDEX_SOURCES_SQL,
+        "source_growth_hourly": streams.SOURCE_GROWTH_HOURLY_SQL,
+    }
