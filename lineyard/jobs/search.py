@@ -59,8 +59,7 @@ def _text_queries(store: LogStore) -> DataFrame:
 
 def build_text_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Term postings of all parsed entries: (source_id, term, line_no)."""
-    return flt.text_postings(LogStore.of(spark, tables_dir).entries()).select(
-        "source_id", "term", "line_no")
+    return LogStore.of(spark, tables_dir).postings().select("source_id", "term", "line_no")
 
 
 def full_text_search(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,8 +68,7 @@ def full_text_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     queries = _text_queries(store).withColumn("_terms", flt.query_terms(F.col("query")))
     queries = queries.withColumn("_nterms", F.size("_terms")).filter(F.col("_nterms") > 0)
     qterms = flt.broadcast_if_small(queries.select("query", "_nterms", F.explode("_terms").alias("term")))
-    postings = flt.text_postings(store.entries())
-    hits = postings.join(qterms, "term").groupBy("source_id", "query", "line_no", "_nterms").agg(
+    hits = store.postings().join(qterms, "term").groupBy("source_id", "query", "line_no", "_nterms").agg(
         F.count(F.lit(1)).alias("_hits"))
     return hits.filter(F.col("_hits") == F.col("_nterms")).groupBy("source_id", "query").agg(
         F.count(F.lit(1)).alias("match_count"))
@@ -127,7 +125,7 @@ class _Answers:
         self.specs = flt.filter_specs(filters.select(
             "source_id", "type", "field_path", "op", "value_contains", "query"))
         entries = store.entries()
-        self.matches = flt.spec_matches(entries, store.field_index(), self.specs)
+        self.matches = flt.spec_matches(entries, store.field_index(), self.specs, store.postings())
         self.validity = flt.payload_validity(self.req_specs, self.specs)
         self.totals = entries.groupBy("source_id").agg(F.count(F.lit(1)).alias("total"))
 
@@ -325,7 +323,7 @@ def raw_line_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_text_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty terms found in most entries of each source."""
-    postings = flt.text_postings(LogStore.of(spark, tables_dir).entries())
+    postings = LogStore.of(spark, tables_dir).postings()
     counts = postings.groupBy("source_id", "term").agg(F.count(F.lit(1)).alias("entries"))
     rank = F.row_number().over(Window.partitionBy("source_id").orderBy(F.desc("entries"), "term"))
     return counts.withColumn("rank", rank).filter(F.col("rank") <= 20).select(

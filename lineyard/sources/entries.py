@@ -1,8 +1,8 @@
 """The entries table: every non-blank line of every source, parsed or kept as an error.
 
 ``LogStore`` reads the landed tables of one folder and derives, lazily, the
-tables all jobs work on: topic and file entries, their union, and the field
-index. Within one session the derived entries are persisted once and shared by
+tables all jobs work on: topic and file entries, their union, the field index
+and the term postings. Within one session the derived entries are persisted once and shared by
 every job over the same folder, the way a deployed ingest writes the entries
 table once and queries read it.
 """
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineyard.functions.documents import analyze_documents
+from lineyard.operators.filters import text_postings
 from lineyard.sources import files, topics
 from lineyard.sources.tables import read_table
 
@@ -103,4 +104,8 @@ class LogStore:
         return self.topic_entries().unionByName(self.file_entries())
 
     def field_index(self) -> DataFrame:
-        return field_index(self.entries())
+        return self._kept("field_index", lambda: field_index(self.entries()))
+
+    def postings(self) -> DataFrame:
+        """(source_id, line_no, term) for each distinct term of each parsed entry."""
+        return self._kept("postings", lambda: text_postings(self.entries()))
