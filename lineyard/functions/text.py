@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Every character at or below U+0020 counts as white space at the ends of a line
 # (the rule of Java's String.trim, not Spark's trim, which drops spaces only).
-_CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_CONTROL_CHARS = "".join(chr(c) for c in range(0x21))
 # A search term: a maximal run of Unicode letters and digits.
 TERM_PATTERN = r"[\p{L}\p{N}]+"
 # A JSON escape inside compact document text: quote, backslash or a control
@@ -16,7 +16,7 @@ _JSON_ESCAPE = r"\\(?:u[0-9a-fA-F]{4}|.)"
 
 
 def trim_control(col: Column) -> Column:
-    return F.regexp_replace(col, _CONTROL_EDGES, "")
+    return F.btrim(col, F.lit(_CONTROL_CHARS))
 
 
 def utf8_text(binary: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ MAX_PAGE_LIMIT = 500
 # Most distinct search strings evaluated as one literal list on every entry.
 MAX_INLINE_QUERIES = 10_000
 # Rank block for numbering all matches of a request.
-RANK_BLOCK = 1 << 20
+RANK_BLOCK = 1 << 12
 
 
 def _requests(store: LogStore) -> DataFrame:
@@ -107,27 +108,36 @@ def substring_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- request answering ---------------------------------------------------------
 
+def _kept(df: DataFrame) -> DataFrame:
+    """Persist a derived table that several branches of one job read."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 class _Answers:
-    """Shared pieces for answering the requests of one kind."""
+    """Shared pieces for answering the requests of one kind.
+
+    The request-sized tables and the spec matches are persisted, so each is
+    computed once however many branches of the job read it.
+    """
 
     def __init__(self, store: LogStore, kind: str | None):
         self.store = store
         req = flt.normalized_requests(_requests(store))
         if kind:
             req = req.filter(F.col("kind") == kind)
-        self.requests = req
-        filters = req.select(
+        self.requests = _kept(req)
+        filters = self.requests.select(
             "source_id", "request_hash", F.col("connective").alias("filters_op"),
             F.posexplode("effective").alias("_pos", "f"),
         ).select("source_id", "request_hash", "filters_op", "_pos", "f.*")
         self.filters = filters
-        self.req_specs = flt.request_specs(filters)
-        self.specs = flt.filter_specs(filters.select(
-            "source_id", "type", "field_path", "op", "value_contains", "query"))
+        self.req_specs = _kept(flt.request_specs(filters))
+        self.specs = _kept(flt.filter_specs(filters.select(
+            "source_id", "type", "field_path", "op", "value_contains", "query")))
         entries = store.entries()
-        self.matches = flt.spec_matches(entries, store.field_index(), self.specs, store.postings())
-        self.validity = flt.payload_validity(self.req_specs, self.specs)
-        self.totals = entries.groupBy("source_id").agg(F.count(F.lit(1)).alias("total"))
+        self.matches = _kept(flt.spec_matches(entries, store.field_index(), self.specs, store.postings()))
+        self.validity = _kept(flt.payload_validity(self.req_specs, self.specs))
+        self.totals = _kept(entries.groupBy("source_id").agg(F.count(F.lit(1)).alias("total")))
 
     def payload_hits(self) -> DataFrame:
         return flt.payload_matches(self.req_specs, self.matches)
@@ -280,8 +290,8 @@ def keyset_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     req = _preview_requests(ans)
     matches = _after_cursor(req.join(ans.payload_lines(), ["source_id", "request_hash"]))
     matches = matches.withColumn("_key", _sort_key(F.col("direction")))
-    numbered = dense_numbers(matches, keys=["request_id"], order=["_key"],
-                             blocks=[F.floor(F.col("_key") / RANK_BLOCK)], out="_rank")
+    numbered = _kept(dense_numbers(matches, keys=["request_id"], order=["_key"],
+                                   blocks=[F.floor(F.col("_key") / RANK_BLOCK)], out="_rank"))
     counts = numbered.groupBy("request_id").agg(F.count(F.lit(1)).alias("_n"))
     out = numbered.join(counts, "request_id")
     return out.select(

@@ -3,9 +3,11 @@
 A window partitioned by the source alone would put a hot source (a third of all
 rows, say) into one task. Here rows are grouped into bounded *blocks*: a block key
 that never decreases along the order inside a key and caps the rows per block
-(for example ``offset div 2^20`` within a topic partition). Each block is summed
-in its own task, the few block totals are prefix-summed per key, and the block
-starts are joined back. The big rows are shuffled once, by (key, block).
+(for example ``offset div 4096`` within a topic partition). Each block is summed
+in its own task; the block totals are prefix-summed per key the same way, in
+groups of ``BLOCK_GROUP`` blocks, and only the (few) group totals meet in one
+window per key. The starts are joined back. The big rows are shuffled once, by
+(key, block); small blocks keep even a small input spread over many tasks.
 """
 
 from __future__ import annotations
@@ -15,6 +17,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Blocks per group when the block totals are prefix-summed in turn.
+BLOCK_GROUP = 4096
+
+
+def _grouped(blk: list[str]) -> list[Column]:
+    """Block key of the next level: the last block column divided into groups."""
+    return [F.col(c) for c in blk[:-1]] + [F.floor(F.col(blk[-1]) / BLOCK_GROUP)]
+
 
 def blocked_running_sums(
     df: DataFrame,
@@ -24,6 +34,7 @@ def blocked_running_sums(
     values: dict[str, Column],
     inclusive: bool = True,
     drop_repeats_of: Sequence[str] | None = None,
+    levels: int = 2,
 ) -> DataFrame:
     """Add per-key running sums of ``values`` in ``order``.
 
@@ -32,7 +43,7 @@ def blocked_running_sums(
     those columns first (copies of one record must then sort next to each other).
     """
     keys, order = list(keys), list(order)
-    blk = [f"_blk{i}" for i in range(len(blocks))]
+    blk = [f"_blk{levels}_{i}" for i in range(len(blocks))]
     data = df.select("*", *[b.alias(n) for b, n in zip(blocks, blk)])
     in_block = Window.partitionBy(*keys, *blk).orderBy(*order)
     if drop_repeats_of:
@@ -54,12 +65,19 @@ def blocked_running_sums(
     totals = local.groupBy(*keys, *blk).agg(
         *[F.sum(vals[name]).alias(f"_tot_{name}") for name in values]
     )
-    before = Window.partitionBy(*keys).orderBy(*blk).rowsBetween(Window.unboundedPreceding, -1)
-    starts = totals.select(
-        *keys, *blk,
-        *[F.coalesce(F.sum(f"_tot_{name}").over(before), F.lit(0)).alias(f"_start_{name}")
-          for name in values],
-    )
+    if levels > 1:
+        starts = blocked_running_sums(
+            totals, keys, blk, _grouped(blk),
+            {f"_start_{name}": F.col(f"_tot_{name}") for name in values},
+            inclusive=False, levels=levels - 1,
+        ).drop(*[f"_tot_{name}" for name in values])
+    else:
+        before = Window.partitionBy(*keys).orderBy(*blk).rowsBetween(Window.unboundedPreceding, -1)
+        starts = totals.select(
+            *keys, *blk,
+            *[F.coalesce(F.sum(f"_tot_{name}").over(before), F.lit(0)).alias(f"_start_{name}")
+              for name in values],
+        )
     out = local.join(starts, [*keys, *blk])
     for name in values:
         total = F.col(f"_start_{name}") + F.col(f"_loc_{name}")
@@ -97,6 +115,7 @@ def blocked_running_extreme(
     out: str,
     largest: bool = True,
     inclusive: bool = True,
+    levels: int = 2,
 ) -> DataFrame:
     """Add the running max (or min) of ``value`` per key in ``order``; nulls skipped.
 
@@ -106,14 +125,20 @@ def blocked_running_extreme(
     keys = list(keys)
     agg = F.max if largest else F.min
     pick = F.greatest if largest else F.least
-    blk = [f"_blk{i}" for i in range(len(blocks))]
-    data = df.select("*", *[b.alias(n) for b, n in zip(blocks, blk)], value.alias("_xv"))
+    blk = [f"_xblk{levels}_{i}" for i in range(len(blocks))]
+    xv, xloc, xext, xprior = (f"_xv{levels}", f"_xloc{levels}", f"_xext{levels}", f"_xprior{levels}")
+    data = df.select("*", *[b.alias(n) for b, n in zip(blocks, blk)], value.alias(xv))
     frame_end = Window.currentRow if inclusive else -1
     in_block = Window.partitionBy(*keys, *blk).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
-    local = data.withColumn("_xloc", agg("_xv").over(in_block))
-    ext = local.groupBy(*keys, *blk).agg(agg("_xv").alias("_xblk"))
-    before = Window.partitionBy(*keys).orderBy(*blk).rowsBetween(Window.unboundedPreceding, -1)
-    prior = ext.select(*keys, *blk, agg("_xblk").over(before).alias("_xprior"))
+    local = data.withColumn(xloc, agg(xv).over(in_block))
+    ext = local.groupBy(*keys, *blk).agg(agg(xv).alias(xext))
+    if levels > 1:
+        prior = blocked_running_extreme(
+            ext, keys, blk, _grouped(blk), F.col(xext), xprior,
+            largest=largest, inclusive=False, levels=levels - 1,
+        ).drop(xext)
+    else:
+        before = Window.partitionBy(*keys).orderBy(*blk).rowsBetween(Window.unboundedPreceding, -1)
+        prior = ext.select(*keys, *blk, agg(xext).over(before).alias(xprior))
     joined = local.join(prior, [*keys, *blk])
-    return joined.withColumn(out, pick(F.col("_xloc"), F.col("_xprior"))) \
-        .drop(*blk, "_xv", "_xloc", "_xprior")
+    return joined.withColumn(out, pick(F.col(xloc), F.col(xprior))).drop(*blk, xv, xloc, xprior)

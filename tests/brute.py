@@ -289,3 +289,44 @@ def preview_answers(t, es):
         pages[r["request_id"]] = [(i + 1, x, len(page) == limit) for i, x in enumerate(page)]
         keyset[r["request_id"]] = [(i // limit + 1, x, len(lines) // limit + 1) for i, x in enumerate(lines)]
     return pages, totals, keyset
+
+
+# --- files ------------------------------------------------------------------------
+
+def caps(registry):
+    out = {}
+    for r in sorted(registry, key=lambda r: (r["registered_at"], r["source_id"])):
+        if not kafka_mode(r["mode"]) and r["location"] not in out:
+            out[r["location"]] = r["max_bytes_per_pass"]
+    return out
+
+
+def passes(content, cap):
+    """(pass_no, start, end, lines, entries) as a tailing reader takes them."""
+    lines = [x for x in physical_lines(content) if x[3]]
+    out, i, n = [], 0, 0
+    while i < len(lines):
+        start = lines[i][1]
+        j = i + 1
+        while j < len(lines) and lines[j][1] - start < cap:
+            j += 1
+        taken = lines[i:j]
+        n += 1
+        blank = sum(1 for x in taken if not trim(x[4].decode("utf-8", "replace")))
+        out.append((n, start, taken[-1][2] + 1, len(taken), len(taken) - blank))
+        i = j
+    return out
+
+
+def resumed_file_lines(content, start, base):
+    """(line_no, byte_start, raw_line) of lines from byte ``start`` on."""
+    out, n, pos = [], base, start
+    rest = content[start:]
+    parts = rest.split(b"\n")
+    for part in parts[:-1]:
+        raw = trim(part.decode("utf-8", "replace"))
+        if raw:
+            n += 1
+            out.append((n, pos, raw))
+        pos += len(part) + 1
+    return out
