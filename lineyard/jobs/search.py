@@ -18,7 +18,7 @@ MAX_PAGE_LIMIT = 500
 # Most distinct search strings evaluated as one literal list on every entry.
 MAX_INLINE_QUERIES = 10_000
 # Rank block for numbering all matches of a request.
-RANK_BLOCK = 1 << 12
+RANK_BLOCK = 1 << 16
 
 
 def _requests(store: LogStore) -> DataFrame:

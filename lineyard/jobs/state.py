@@ -199,8 +199,9 @@ def refresh_ingest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("error_count").alias("_e"), F.col("line_no").alias("_l"),
         F.col("source_revision").alias("_sr"), F.col("indexed_revision").alias("_ir"),
     ), "source_id", "full").join(ends, "source_id", "left")
-    kinds = store.entries().select("source_id", "source_kind").distinct()
-    merged = merged.join(kinds, "source_id", "left")
+    file_paths = store.table("file_appends").select(F.col("source_path").alias("source_id")).distinct() \
+        .withColumn("_is_file", F.lit(True))
+    merged = merged.join(file_paths, "source_id", "left")
     total = F.coalesce("total_count", F.lit(0))
     parsed = F.coalesce("parsed_count", F.lit(0))
     errors = F.coalesce("error_count", F.lit(0))
@@ -210,7 +211,7 @@ def refresh_ingest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     source_rev = F.when(stored & changed, F.col("_sr") + 1).when(stored, F.col("_sr")) \
         .otherwise(F.when(total > 0, 1).otherwise(0))
     indexed_rev = F.when(stored & changed, F.col("_sr") + 1).when(stored, F.col("_ir")).otherwise(0)
-    offset = F.when(F.col("source_kind") == "file", F.coalesce("_end", F.lit(0))).otherwise(F.lit(0))
+    offset = F.when(F.col("_is_file"), F.coalesce("_end", F.lit(0))).otherwise(F.lit(0))
     return merged.select(
         "source_id", offset.cast("long").alias("byte_offset"), line_no.cast("long").alias("line_no"),
         total.cast("long").alias("total_count"), parsed.cast("long").alias("parsed_count"),

@@ -3,11 +3,11 @@
 A window partitioned by the source alone would put a hot source (a third of all
 rows, say) into one task. Here rows are grouped into bounded *blocks*: a block key
 that never decreases along the order inside a key and caps the rows per block
-(for example ``offset div 4096`` within a topic partition). Each block is summed
-in its own task; the block totals are prefix-summed per key the same way, in
-groups of ``BLOCK_GROUP`` blocks, and only the (few) group totals meet in one
-window per key. The starts are joined back. The big rows are shuffled once, by
-(key, block); small blocks keep even a small input spread over many tasks.
+(for example ``offset div 65536`` within a topic partition). Each block is summed
+in its own task, the block totals (one row per 65536 rows) are prefix-summed per
+key, and the starts are joined back. The big rows are shuffled once, by (key,
+block). With ``levels=2`` the block totals are themselves prefix-summed in groups
+of ``BLOCK_GROUP`` blocks, for keys with more than about 10^11 rows.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ def blocked_running_sums(
     values: dict[str, Column],
     inclusive: bool = True,
     drop_repeats_of: Sequence[str] | None = None,
-    levels: int = 2,
+    levels: int = 1,
 ) -> DataFrame:
     """Add per-key running sums of ``values`` in ``order``.
 
@@ -115,7 +115,7 @@ def blocked_running_extreme(
     out: str,
     largest: bool = True,
     inclusive: bool = True,
-    levels: int = 2,
+    levels: int = 1,
 ) -> DataFrame:
     """Add the running max (or min) of ``value`` per key in ``order``; nulls skipped.
 

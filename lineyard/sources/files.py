@@ -18,8 +18,8 @@ from lineyard.functions.text import trim_control, utf8_text
 from lineyard.operators.numbering import blocked_running_sums, dense_numbers
 
 # Writes per running-sum block and lines per numbering block.
-WRITE_BLOCK = 1 << 12
-LINE_BLOCK = 1 << 12
+WRITE_BLOCK = 1 << 16
+LINE_BLOCK = 1 << 16
 
 
 def kept_appends(appends: DataFrame) -> DataFrame:

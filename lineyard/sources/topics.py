@@ -11,7 +11,7 @@ from lineyard.session import broadcast_if_small
 
 # Offsets per numbering block: a block (topic partition, offset range) holds at
 # most this many records, so no task ever holds more of one hot partition.
-OFFSET_BLOCK = 1 << 12
+OFFSET_BLOCK = 1 << 16
 
 # Reader defaults when the registry leaves a setting empty.
 DEFAULT_STARTING_OFFSETS = "latest"
