@@ -6,10 +6,12 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lineyard.functions.text import code_points, trim_control
+from lineyard.functions.text import code_points, document_store_terms, store_terms, trim_control
 from lineyard.operators import filters as flt
 from lineyard.operators.documents import document
 from lineyard.operators.numbering import dense_numbers
+from lineyard.plans.publish import publish_state, upsert
+from lineyard.session import new_shared_path
 from lineyard.sources.entries import LogStore
 
 SNIPPET_CHARS = 500
@@ -75,6 +77,22 @@ def full_text_search(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("match_count"))
 
 
+def full_text_search_store_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full-text counts as full_text_search, with the store-compatible word
+    splitting: host names, e-mail addresses, versions, signed numbers and
+    hyphenated words (plus their parts) are terms of their own."""
+    store = LogStore.of(spark, tables_dir)
+    queries = _text_queries(store).withColumn("_terms", store_terms(F.col("query")))
+    queries = queries.withColumn("_nterms", F.size("_terms")).filter(F.col("_nterms") > 0)
+    qterms = flt.broadcast_if_small(queries.select("query", "_nterms", F.explode("_terms").alias("term")))
+    postings = store.entries().filter("is_parsed").select(
+        "source_id", "line_no", F.explode(document_store_terms(F.col("cleaned_json"))).alias("term"))
+    hits = postings.join(qterms, "term").groupBy("source_id", "query", "line_no", "_nterms").agg(
+        F.count(F.lit(1)).alias("_hits"))
+    return hits.filter(F.col("_hits") == F.col("_nterms")).groupBy("source_id", "query").agg(
+        F.count(F.lit(1)).alias("match_count"))
+
+
 def _inline_queries(queries: DataFrame) -> list[str]:
     """The distinct search strings, collected only under a checked bound."""
     rows = queries.limit(MAX_INLINE_QUERIES + 1).collect()
@@ -175,10 +193,38 @@ class _Answers:
         return out.select("source_id", "request_hash", n.cast("long").alias("match_count"))
 
 
+def store_count_snapshots(spark: SparkSession, counts: DataFrame, filtered: DataFrame,
+                          checkpoints: DataFrame, snapshots: DataFrame, state_path: str) -> int:
+    """Upsert the computed counts of filtered payloads as ready snapshots.
+
+    Snapshots are keyed by (source_id, request_hash) and stamped with the
+    source's current revision; the whole table is published as a new version.
+    Payloads without filters are answered from the counters and not stored.
+    """
+    revision = checkpoints.select("source_id", F.col("source_revision").alias("_rev"))
+    fresh = counts.join(filtered, ["source_id", "request_hash"], "left_semi") \
+        .filter(F.col("match_count").isNotNull()).join(revision, "source_id", "left").select(
+            "source_id", "request_hash",
+            F.coalesce("_rev", F.lit(0)).cast("long").alias("source_revision"),
+            F.coalesce("_rev", F.lit(0)).cast("long").alias("computed_revision"),
+            "match_count", F.lit("ready").alias("status"),
+            F.current_timestamp().alias("last_computed_at"))
+    current = snapshots.dropDuplicates(["source_id", "request_hash"])
+    return publish_state(spark, upsert(current, fresh, ["source_id", "request_hash"]), state_path)
+
+
 def answer_count_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact match count of every count request over its source's entries."""
-    ans = _Answers(LogStore.of(spark, tables_dir), "count")
-    counts = ans.payload_counts()
+    """Exact match count of every count request over its source's entries.
+
+    Requests without filters take the source's entry counter; the counts of the
+    others are stored back as ready count snapshots at the current revision.
+    """
+    store = LogStore.of(spark, tables_dir)
+    ans = _Answers(store, "count")
+    counts = _kept(ans.payload_counts())
+    filtered = ans.requests.filter(F.size("effective") > 0).select("source_id", "request_hash")
+    store_count_snapshots(spark, counts, filtered, store.table("ingest_checkpoints"),
+                          store.table("count_snapshots"), new_shared_path(spark, "count_snapshots"))
     return ans.requests.select("request_id", "source_id", "request_hash").join(
         counts, ["source_id", "request_hash"], "left").select(
         "request_id", "source_id", "request_hash", "match_count")

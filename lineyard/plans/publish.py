@@ -1,0 +1,90 @@
+"""Writing the engine's tables: entries, field index, postings, quarantine, state.
+
+Layout choices follow the queries that read them:
+
+* entries and quarantine are partitioned by ``source_id`` (every query is scoped
+  to a source, so partition pruning replaces a per-source filter) and sorted by
+  ``line_no`` inside each file, so keyset seeks skip row groups by min/max;
+* the field index and the postings are partitioned by ``source_id`` and sorted
+  by key (or term) inside each file, so a key or term lookup reads few row
+  groups. Rows are spread over files by a hash of (key, line), never by key
+  alone, so the key every entry carries does not land in one task;
+* state tables (checkpoints, count snapshots) are small and rewritten whole into
+  a new version folder; readers take the newest complete version, so a state
+  row is published only after the data it describes.
+
+Dynamic partition overwrite replaces exactly the sources present in a write.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+# Files per written table partition step: rows are hashed over this many tasks.
+WRITE_SPREAD = 64
+
+
+def _spread(df: DataFrame, *cols: str) -> DataFrame:
+    return df.repartition(WRITE_SPREAD, *[F.col(c) for c in cols])
+
+
+def write_entries(entries: DataFrame, path: str) -> None:
+    """Entries partitioned by source, sorted by line number inside files."""
+    (_spread(entries, "source_id", "line_no").sortWithinPartitions("source_id", "line_no")
+     .write.mode("overwrite").partitionBy("source_id").parquet(path))
+
+
+def write_clustered(rows: DataFrame, path: str, key: str) -> None:
+    """Index-like rows partitioned by source and sorted by ``key`` inside files."""
+    (_spread(rows, "source_id", key, "line_no").sortWithinPartitions("source_id", key, "line_no")
+     .write.mode("overwrite").partitionBy("source_id").parquet(path))
+
+
+def write_field_index(field_index: DataFrame, path: str) -> None:
+    write_clustered(field_index, path, "field_key")
+
+
+def write_postings(postings: DataFrame, path: str) -> None:
+    write_clustered(postings, path, "term")
+
+
+def write_quarantine(entries: DataFrame, path: str, snippet_chars: int = 500) -> None:
+    """Lines that failed to parse, with a bounded snippet, partitioned by source."""
+    bad = entries.filter(~F.col("is_parsed")).select(
+        "source_id", "line_no", F.substring("raw_line", 1, snippet_chars).alias("raw_snippet"),
+        (F.length("raw_line") > snippet_chars).alias("raw_truncated"),
+        F.length("raw_line").cast("long").alias("raw_chars"), "parse_error")
+    write_entries(bad, path)
+
+
+def latest_version(spark: SparkSession, path: str) -> int:
+    """Newest published version of a state table (0 when none)."""
+    try:
+        versions = spark.read.parquet(path).select(F.max("version")).first()[0]
+    except AnalysisException:
+        return 0
+    return int(versions or 0)
+
+
+def read_state(spark: SparkSession, path: str) -> DataFrame | None:
+    version = latest_version(spark, path)
+    if version == 0:
+        return None
+    return spark.read.parquet(f"{path}/version={version}")
+
+
+def publish_state(spark: SparkSession, state: DataFrame, path: str) -> int:
+    """Write a whole state table as the next version; returns that version."""
+    version = latest_version(spark, path) + 1
+    state.write.mode("overwrite").parquet(f"{path}/version={version}")
+    return version
+
+
+def upsert(current: DataFrame | None, changes: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``changes`` replace rows of ``current`` with the same keys."""
+    if current is None:
+        return changes
+    kept = current.join(changes.select(*keys), keys, "left_anti")
+    return kept.unionByName(changes, allowMissingColumns=True)

@@ -57,11 +57,15 @@ def kept_appends(appends: DataFrame) -> DataFrame:
 
 
 def content_sizes(appends: DataFrame) -> DataFrame:
-    """Per file with kept appends: content ``size`` and ``last_written_at``."""
-    return kept_appends(appends).groupBy("source_path").agg(
+    """Per file with any write: kept content ``size`` (0 when everything was
+    truncated away) and ``last_written_at`` of the kept appends."""
+    paths = appends.select("source_path").distinct()
+    kept = kept_appends(appends).groupBy("source_path").agg(
         F.sum("size").cast("long").alias("size"),
         F.max("written_at").alias("last_written_at"),
     )
+    return paths.join(kept, "source_path", "left").select(
+        "source_path", F.coalesce("size", F.lit(0)).cast("long").alias("size"), "last_written_at")
 
 
 _PIECE_SCHEMA = pa.schema([

@@ -103,3 +103,36 @@ def test_checkpoint_drift(spark, case):
         want.append((c["source_id"], len(raws), parsed, len(raws) - parsed, boundary, drift))
     got = sorted(tuple(r) for r in ingest.checkpoint_drift(spark, folder).collect())
     assert got == sorted(want)
+
+
+def test_resume_topics(spark, case):
+    folder, t = case
+    src = brute.topic_source(t["source_registry"])
+    earliest = {}
+    for r in sorted(t["source_registry"], key=lambda r: (r["registered_at"], r["source_id"])):
+        if brute.kafka_mode(r["mode"]) and r["location"] not in earliest:
+            so = r["starting_offsets"]
+            earliest[r["location"]] = so is not None and brute.trim(so).lower() == "earliest"
+    committed = {}
+    for c in t["consumer_offsets"]:
+        key = (c["topic"], c["partition"])
+        committed[key] = max(committed.get(key, c["committed_offset"]), c["committed_offset"])
+    base = {c["source_id"]: c["line_no"] for c in t["ingest_checkpoints"]}
+    recs = {}
+    for r in t["topic_records"]:
+        recs[(r["topic"], r["partition"], r["offset"])] = r
+    per = {}
+    for (topic, part, off), r in recs.items():
+        start = committed.get((topic, part))
+        take = off >= start if start is not None else earliest.get(topic, False)
+        if not take or r["value"] is None:
+            continue
+        raw = brute.trim(r["value"].decode("utf-8", "replace"))
+        if raw:
+            per.setdefault(src.get(topic, "kafka:" + topic), []).append((part, off, topic, raw))
+    want = []
+    for sid, rows in per.items():
+        for i, (part, off, _, raw) in enumerate(sorted(rows), base.get(sid, 0) + 1):
+            want.append((sid, i, part, off, raw, brute.jsondoc.parse(raw)[0]))
+    got = sorted(tuple(r) for r in ingest.resume_topic_ingest(spark, folder).collect())
+    assert got == sorted(want)
