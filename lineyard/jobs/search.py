@@ -135,9 +135,17 @@ class _Answers:
     """Shared pieces for answering the requests of one kind.
 
     The request-sized tables and the spec matches are persisted, so each is
-    computed once however many branches of the job read it.
+    computed once however many branches or jobs read it; ``of`` keeps one
+    instance per store and request kind.
     """
 
+    @classmethod
+    def of(cls, store: LogStore, kind: str) -> "_Answers":
+        key = f"answers:{kind}"
+        if key not in store.shared:
+            store.shared[key] = cls(store, kind)
+        return store.shared[key]
+
     def __init__(self, store: LogStore, kind: str | None):
         self.store = store
         req = flt.normalized_requests(_requests(store))
@@ -220,7 +228,7 @@ def answer_count_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     others are stored back as ready count snapshots at the current revision.
     """
     store = LogStore.of(spark, tables_dir)
-    ans = _Answers(store, "count")
+    ans = _Answers.of(store, "count")
     counts = _kept(ans.payload_counts())
     filtered = ans.requests.filter(F.size("effective") > 0).select("source_id", "request_hash")
     store_count_snapshots(spark, counts, filtered, store.table("ingest_checkpoints"),
@@ -232,7 +240,7 @@ def answer_count_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def estimate_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate match count per count request (HyperLogLog over matched lines)."""
-    ans = _Answers(LogStore.of(spark, tables_dir), "count")
+    ans = _Answers.of(LogStore.of(spark, tables_dir), "count")
     counts = ans.payload_counts(approximate=True)
     return ans.requests.select("request_id", "source_id", "request_hash").join(
         counts, ["source_id", "request_hash"], "left").select(
@@ -241,7 +249,7 @@ def estimate_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def combined_filter_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per count request and effective filter: its own count, AND and OR counts."""
-    ans = _Answers(LogStore.of(spark, tables_dir), "count")
+    ans = _Answers.of(LogStore.of(spark, tables_dir), "count")
     spec_counts = ans.matches.groupBy(*flt.SPEC_KEY).agg(F.count(F.lit(1)).alias("_spec_n"))
     # Per payload: lines hit by any spec (OR) and by all of them (AND).
     k = ans.req_specs.groupBy("source_id", "request_hash").agg(F.count(F.lit(1)).alias("_k"))
@@ -310,7 +318,7 @@ def _after_cursor(df: DataFrame) -> DataFrame:
 def answer_preview_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One page of matches per valid preview request, in line order after its cursor."""
     store = LogStore.of(spark, tables_dir)
-    ans = _Answers(store, "preview")
+    ans = _Answers.of(store, "preview")
     req = _preview_requests(ans)
     lines = ans.payload_lines()
     candidates = _after_cursor(req.join(lines, ["source_id", "request_hash"]))
@@ -332,7 +340,7 @@ def answer_preview_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keyset_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every match after each preview request's cursor, split into its pages."""
-    ans = _Answers(LogStore.of(spark, tables_dir), "preview")
+    ans = _Answers.of(LogStore.of(spark, tables_dir), "preview")
     req = _preview_requests(ans)
     matches = _after_cursor(req.join(ans.payload_lines(), ["source_id", "request_hash"]))
     matches = matches.withColumn("_key", _sort_key(F.col("direction")))
@@ -350,7 +358,7 @@ def keyset_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def total_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Match count and page total of each valid preview request (cursor ignored)."""
-    ans = _Answers(LogStore.of(spark, tables_dir), "preview")
+    ans = _Answers.of(LogStore.of(spark, tables_dir), "preview")
     req = _preview_requests(ans)
     counts = ans.payload_counts()
     out = req.join(counts, ["source_id", "request_hash"]).filter(F.col("match_count").isNotNull())

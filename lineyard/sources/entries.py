@@ -69,6 +69,8 @@ class LogStore:
         self.tables_dir = tables_dir
         self.persist = persist
         self._cache: dict[str, DataFrame] = {}
+        # Derived request-side tables that jobs over this store share.
+        self.shared: dict[str, object] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, tables_dir: str) -> "LogStore":
