@@ -14,9 +14,6 @@ from lineyard.sources import files, topics
 from lineyard.sources.entries import LogStore, file_entries, topic_entries
 from lineyard.sources.tables import read_table
 
-ENTRY_OUTPUT = ["source_id", "line_no", "raw_line", "is_parsed", "parse_error", "cleaned_json"]
-
-
 def ingest_topic_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All topic records as entries of their sources, with dense line numbers."""
     records = read_table(spark, tables_dir, "topic_records")

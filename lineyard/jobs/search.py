@@ -322,12 +322,13 @@ def answer_preview_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     req = _preview_requests(ans)
     lines = ans.payload_lines()
     candidates = _after_cursor(req.join(lines, ["source_id", "request_hash"]))
-    rank = F.row_number().over(Window.partitionBy("request_id").orderBy(_sort_key(F.col("direction"))))
+    per_request = Window.partitionBy("request_id")
+    rank = F.row_number().over(per_request.orderBy(_sort_key(F.col("direction"))))
     page = candidates.withColumn("rank", rank).filter(F.col("rank") <= MAX_PAGE_LIMIT) \
-        .filter(F.col("rank") <= F.col("page_size"))
-    rows = page.groupBy("request_id").agg(F.count(F.lit(1)).alias("_rows"))
+        .filter(F.col("rank") <= F.col("page_size")) \
+        .withColumn("_rows", F.count(F.lit(1)).over(per_request))
     entries = store.entries().select("source_id", "line_no", "is_parsed", "raw_line", "cleaned_json")
-    out = page.join(rows, "request_id").join(entries, ["source_id", "line_no"])
+    out = page.join(entries, ["source_id", "line_no"])
     chars = code_points(F.col("raw_line"))
     return out.select(
         "request_id", F.col("rank").cast("int").alias("rank"), "source_id", "line_no",

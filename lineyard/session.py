@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,14 +42,20 @@ def build_session(master: str | None = None, app_name: str = "lineyard",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+
+    Only a local-mode session without the setting (a test or a laptop run) gets
+    a fresh temporary folder of its own; on a cluster the setting is required.
+    """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            spark.sparkContext.setCheckpointDir(path)
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; lineyard needs a shared folder")
+        if not path and spark.sparkContext.master.startswith("local"):
+            path = tempfile.mkdtemp(prefix="lineyard-checkpoints-")
+        if not path:
+            raise RuntimeError("spark.checkpoint.dir is not set; lineyard needs a shared folder")
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir() or path
     return path.rstrip("/")
 
 

@@ -20,12 +20,6 @@ from lineyard.operators.filters import text_postings
 from lineyard.sources import files, topics
 from lineyard.sources.tables import read_table
 
-ENTRY_COLUMNS = [
-    "source_id", "line_no", "source_kind", "partition", "offset", "record_ts", "byte_start",
-    "raw_line",
-]
-
-
 def topic_entries(records: DataFrame, registry: DataFrame, base: Column | None = None) -> DataFrame:
     """Entries of topic records: one per distinct non-blank record value."""
     numbered = topics.number_topic_lines(topics.topic_lines(records, registry), base=base)

@@ -19,14 +19,13 @@ def data_dir(name: str) -> str:
 def spark():
     from lineyard.session import build_session
 
-    scratch = tempfile.mkdtemp(prefix="lineyard-tests-")
     session = build_session("local[4]", extra={
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
     })
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
+    if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lineyard-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
