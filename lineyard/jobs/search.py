@@ -262,13 +262,13 @@ def combined_filter_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select(
         "request_id", "source_id", "request_hash", (F.col("_pos") + 1).cast("int").alias("position"),
         F.when(F.lower("f.type") == "field", F.lit("field")).otherwise(F.lit("text")).alias("spec_kind"),
-        F.when(F.lower("f.type") == "field", trim_control(F.col("f.field_path"))).otherwise(F.lit("")).alias("field_key"),
+        F.when(F.lower("f.type") == "field", F.coalesce(trim_control(F.col("f.field_path")), F.lit("")))
+        .otherwise(F.lit("")).alias("field_key"),
         F.when(F.lower("f.type") == "field", F.col("f.op")).otherwise(F.lit("")).alias("op"),
         F.when((F.lower("f.type") == "field") & (F.col("f.op") == "contains"),
                F.coalesce("f.value_contains", F.lit(""))).otherwise(F.lit("")).alias("value"),
         F.when(F.lower("f.type") == "text", F.col("f.query")).otherwise(F.lit("")).alias("query"),
     )
-    matchable = (F.col("spec_kind") == "text") | (F.col("field_key") != "")
     joined = (
         per_filter.join(spec_counts, flt.SPEC_KEY, "left")
         .join(combos, ["source_id", "request_hash"], "left")
@@ -279,7 +279,7 @@ def combined_filter_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     total = F.coalesce("total", F.lit(0))
     valid = F.coalesce("valid", F.lit(True))
     no_specs = F.col("_k").isNull()
-    filter_n = F.when(~valid, None).when(~matchable, total).otherwise(F.coalesce("_spec_n", F.lit(0)))
+    filter_n = F.when(~valid, None).otherwise(F.coalesce("_spec_n", F.lit(0)))
     all_n = F.when(~valid, None).when(no_specs, total).otherwise(F.coalesce("_all", F.lit(0)))
     any_n = F.when(~valid, None).when(no_specs, total).otherwise(F.coalesce("_any", F.lit(0)))
     return joined.select(

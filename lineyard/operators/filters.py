@@ -130,13 +130,13 @@ def filter_specs(filters: DataFrame) -> DataFrame:
     """Distinct matchable specs of exploded filters.
 
     Columns: ``source_id, spec_kind`` ('field' or 'text'), ``field_key, op, value,
-    query, pattern, valid``. Field filters with a blank key are not matchable and
-    give no spec.
+    query, pattern, valid``. A field spec with a blank key is kept (its pattern
+    is still checked) but never matched.
     """
     kind = F.lower(F.col("type"))
-    key = trim_control(F.col("field_path"))
+    key = F.coalesce(trim_control(F.col("field_path")), F.lit(""))
     value = F.coalesce(F.col("value_contains"), F.lit(""))
-    field = filters.filter((kind == "field") & (F.coalesce(key, F.lit("")) != "")).select(
+    field = filters.filter(kind == "field").select(
         "source_id", F.lit("field").alias("spec_kind"), key.alias("field_key"), "op",
         F.when(F.col("op") == "contains", value).otherwise(F.lit("")).alias("value"),
         F.lit("").alias("query"),
@@ -167,7 +167,7 @@ def field_predicate(op: Column, pattern: Column) -> Column:
 
 def match_field_specs(field_index: DataFrame, specs: DataFrame) -> DataFrame:
     """(spec key, line_no) for every entry some index row of the key satisfies."""
-    fs = specs.filter((F.col("spec_kind") == "field") & F.col("valid"))
+    fs = specs.filter((F.col("spec_kind") == "field") & F.col("valid") & (F.col("field_key") != ""))
     fs = broadcast_if_small(fs)
     joined = field_index.join(fs, ["source_id", "field_key"])
     hits = joined.filter(field_predicate(F.col("op"), F.col("pattern")))
@@ -210,11 +210,15 @@ def spec_matches(entries: DataFrame, field_index: DataFrame, specs: DataFrame,
 # --- request answers ----------------------------------------------------------
 
 def request_specs(filters: DataFrame) -> DataFrame:
-    """Per (source_id, request_hash): its distinct matchable specs."""
+    """Per (source_id, request_hash): its distinct filter specs.
+
+    A field filter with a blank key stays a filter of its request; it matches no
+    entry (no index row has a blank key to match on).
+    """
     kind = F.lower(F.col("type"))
-    key = trim_control(F.col("field_path"))
+    key = F.coalesce(trim_control(F.col("field_path")), F.lit(""))
     value = F.coalesce(F.col("value_contains"), F.lit(""))
-    spec = filters.filter((kind == "text") | (F.coalesce(key, F.lit("")) != "")).select(
+    spec = filters.select(
         "source_id", "request_hash", "filters_op",
         F.when(kind == "field", F.lit("field")).otherwise(F.lit("text")).alias("spec_kind"),
         F.when(kind == "field", key).otherwise(F.lit("")).alias("field_key"),

@@ -226,17 +226,17 @@ def answer(entries_of_source, op, filters):
     for ftype, path, fop, value, query in filters:
         if ftype.lower() == "field":
             key = trim(path or "")
-            if not key:
-                continue
             if fop == "contains" and like("", value or "") is None:
                 return None
-            active.append(("field", key, fop, value))
+            active.append(("field", key, fop, value) if key else ("nothing",))
         else:
             active.append(("text", query))
     if not active:
         return list(entries_of_source)
 
     def hit(e, f):
+        if f[0] == "nothing":
+            return False
         return field_match(e, *f[1:]) if f[0] == "field" else text_match(e, f[1])
 
     combine = any if op == "or" else all
