@@ -11,22 +11,23 @@ from lineyard.functions.text import trim_control
 from lineyard.operators.numbering import blocked_running_extreme
 from lineyard.plans.passes import plan_passes
 from lineyard.sources import files, topics
-from lineyard.sources.entries import LogStore, file_entries, topic_entries
+from lineyard.sources.entries import LogStore
 from lineyard.sources.tables import read_table
 
 def ingest_topic_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All topic records as entries of their sources, with dense line numbers."""
-    records = read_table(spark, tables_dir, "topic_records")
-    registry = read_table(spark, tables_dir, "source_registry")
-    return topic_entries(records, registry).select(
+    """All topic records as entries of their sources, with dense line numbers.
+
+    The entries are the session's store of the folder: built once here and read
+    by every later job, as the written entries table would be.
+    """
+    return LogStore.of(spark, tables_dir).topic_entries().select(
         "source_id", "line_no", "partition", "offset", "raw_line", "is_parsed", "parse_error",
         "cleaned_json")
 
 
 def ingest_file_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All kept file lines as entries, unterminated tails held back."""
-    appends = read_table(spark, tables_dir, "file_appends")
-    return file_entries(appends).select(
+    """All kept file lines as entries, unterminated tails held back (the store's)."""
+    return LogStore.of(spark, tables_dir).file_entries().select(
         "source_id", "line_no", "byte_start", "raw_line", "is_parsed", "parse_error", "cleaned_json")
 
 

@@ -132,31 +132,27 @@ def _kept(df: DataFrame) -> DataFrame:
 
 
 class _Answers:
-    """Shared pieces for answering the requests of one kind.
+    """Shared pieces for answering requests: normalised requests, their filter
+    specs, the entries each spec matches, payload matches and counts.
 
-    The request-sized tables and the spec matches are persisted, so each is
-    computed once however many branches or jobs read it; ``of`` keeps one
-    instance per store and request kind.
+    Everything here is persisted and built once per store (``of``), for the
+    requests of every kind together, so count, page and total jobs share one
+    pass of spec matching.
     """
 
     @classmethod
-    def of(cls, store: LogStore, kind: str) -> "_Answers":
-        key = f"answers:{kind}"
-        if key not in store.shared:
-            store.shared[key] = cls(store, kind)
-        return store.shared[key]
+    def of(cls, store: LogStore) -> "_Answers":
+        if "answers" not in store.shared:
+            store.shared["answers"] = cls(store)
+        return store.shared["answers"]
 
-    def __init__(self, store: LogStore, kind: str | None):
+    def __init__(self, store: LogStore):
         self.store = store
-        req = flt.normalized_requests(_requests(store))
-        if kind:
-            req = req.filter(F.col("kind") == kind)
-        self.requests = _kept(req)
+        self.requests = _kept(flt.normalized_requests(_requests(store)))
         filters = self.requests.select(
             "source_id", "request_hash", F.col("connective").alias("filters_op"),
             F.posexplode("effective").alias("_pos", "f"),
         ).select("source_id", "request_hash", "filters_op", "_pos", "f.*")
-        self.filters = filters
         self.req_specs = _kept(flt.request_specs(filters))
         self.specs = _kept(flt.filter_specs(filters.select(
             "source_id", "type", "field_path", "op", "value_contains", "query")))
@@ -164,28 +160,36 @@ class _Answers:
         self.matches = _kept(flt.spec_matches(entries, store.field_index(), self.specs, store.postings()))
         self.validity = _kept(flt.payload_validity(self.req_specs, self.specs))
         self.totals = _kept(entries.groupBy("source_id").agg(F.count(F.lit(1)).alias("total")))
+        self.hits = _kept(flt.payload_matches(self.req_specs, self.matches))
+        self._counts: dict[bool, DataFrame] = {}
 
-    def payload_hits(self) -> DataFrame:
-        return flt.payload_matches(self.req_specs, self.matches)
+    def of_kind(self, kind: str) -> DataFrame:
+        return self.requests.filter(F.col("kind") == kind)
 
-    def payload_lines(self) -> DataFrame:
-        """(source_id, request_hash, line_no) of all matches of valid payloads.
+    def payload_lines(self, payloads: DataFrame) -> DataFrame:
+        """(source_id, request_hash, line_no) of all matches of the given valid payloads.
 
-        Payloads without a matchable filter match every entry of their source.
+        Payloads without a filter match every entry of their source.
         """
-        payloads = self.requests.select("source_id", "request_hash").distinct()
+        payloads = payloads.select("source_id", "request_hash").distinct()
         with_specs = self.req_specs.select("source_id", "request_hash").distinct()
         unfiltered = payloads.join(with_specs, ["source_id", "request_hash"], "left_anti")
         every = unfiltered.join(self.store.entries().select("source_id", "line_no"), "source_id")
-        valid = self.validity.filter("valid").select("source_id", "request_hash")
-        hits = self.payload_hits().join(valid, ["source_id", "request_hash"], "left_semi")
+        valid = self.validity.filter("valid").select("source_id", "request_hash") \
+            .join(payloads, ["source_id", "request_hash"], "left_semi")
+        hits = self.hits.join(valid, ["source_id", "request_hash"], "left_semi")
         return hits.unionByName(every.select("source_id", "request_hash", "line_no"))
 
     def payload_counts(self, approximate: bool = False) -> DataFrame:
         """(source_id, request_hash, match_count) of every payload, null if invalid."""
+        if approximate not in self._counts:
+            self._counts[approximate] = _kept(self._payload_counts(approximate))
+        return self._counts[approximate]
+
+    def _payload_counts(self, approximate: bool) -> DataFrame:
         payloads = self.requests.select("source_id", "request_hash").distinct()
         count = F.approx_count_distinct("line_no", 0.01) if approximate else F.count(F.lit(1))
-        counted = self.payload_hits().groupBy("source_id", "request_hash").agg(count.alias("_n"))
+        counted = self.hits.groupBy("source_id", "request_hash").agg(count.alias("_n"))
         with_specs = self.req_specs.select("source_id", "request_hash").distinct() \
             .withColumn("_has_specs", F.lit(True))
         out = (
@@ -228,28 +232,29 @@ def answer_count_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     others are stored back as ready count snapshots at the current revision.
     """
     store = LogStore.of(spark, tables_dir)
-    ans = _Answers.of(store, "count")
-    counts = _kept(ans.payload_counts())
-    filtered = ans.requests.filter(F.size("effective") > 0).select("source_id", "request_hash")
+    ans = _Answers.of(store)
+    counts = ans.payload_counts()
+    requests = ans.of_kind("count")
+    filtered = requests.filter(F.size("effective") > 0).select("source_id", "request_hash")
     store_count_snapshots(spark, counts, filtered, store.table("ingest_checkpoints"),
                           store.table("count_snapshots"), new_shared_path(spark, "count_snapshots"))
-    return ans.requests.select("request_id", "source_id", "request_hash").join(
+    return requests.select("request_id", "source_id", "request_hash").join(
         counts, ["source_id", "request_hash"], "left").select(
         "request_id", "source_id", "request_hash", "match_count")
 
 
 def estimate_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate match count per count request (HyperLogLog over matched lines)."""
-    ans = _Answers.of(LogStore.of(spark, tables_dir), "count")
+    ans = _Answers.of(LogStore.of(spark, tables_dir))
     counts = ans.payload_counts(approximate=True)
-    return ans.requests.select("request_id", "source_id", "request_hash").join(
+    return ans.of_kind("count").select("request_id", "source_id", "request_hash").join(
         counts, ["source_id", "request_hash"], "left").select(
         "request_id", F.col("match_count").alias("approx_count"))
 
 
 def combined_filter_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per count request and effective filter: its own count, AND and OR counts."""
-    ans = _Answers.of(LogStore.of(spark, tables_dir), "count")
+    ans = _Answers.of(LogStore.of(spark, tables_dir))
     spec_counts = ans.matches.groupBy(*flt.SPEC_KEY).agg(F.count(F.lit(1)).alias("_spec_n"))
     # Per payload: lines hit by any spec (OR) and by all of them (AND).
     k = ans.req_specs.groupBy("source_id", "request_hash").agg(F.count(F.lit(1)).alias("_k"))
@@ -257,7 +262,7 @@ def combined_filter_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "source_id", "request_hash", "line_no").agg(F.count(F.lit(1)).alias("_n"))
     combos = per_line.join(k, ["source_id", "request_hash"]).groupBy("source_id", "request_hash").agg(
         F.count(F.lit(1)).alias("_any"), F.count_if(F.col("_n") == F.col("_k")).alias("_all"))
-    per_filter = ans.requests.select(
+    per_filter = ans.of_kind("count").select(
         "request_id", "source_id", "request_hash", F.posexplode("effective").alias("_pos", "f")
     ).select(
         "request_id", "source_id", "request_hash", (F.col("_pos") + 1).cast("int").alias("position"),
@@ -292,11 +297,24 @@ def combined_filter_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _preview_requests(ans: _Answers) -> DataFrame:
     """Valid preview requests with ``direction``, ``page_size`` and cursor."""
+    if "preview_requests" not in ans.store.shared:
+        ans.store.shared["preview_requests"] = _kept(_valid_previews(ans))
+    return ans.store.shared["preview_requests"]
+
+
+def _preview_lines(ans: _Answers) -> DataFrame:
+    """All matches of the payloads of valid preview requests."""
+    if "preview_lines" not in ans.store.shared:
+        ans.store.shared["preview_lines"] = _kept(ans.payload_lines(_preview_requests(ans)))
+    return ans.store.shared["preview_lines"]
+
+
+def _valid_previews(ans: _Answers) -> DataFrame:
     direction = F.coalesce(F.lower(trim_control(F.col("sort_dir"))), F.lit("desc"))
     cursor_dir = F.lower(trim_control(F.col("cursor_dir")))
     size = F.least(F.greatest(F.coalesce("page_limit", F.lit(DEFAULT_PAGE_LIMIT)), F.lit(1)),
                    F.lit(MAX_PAGE_LIMIT))
-    req = ans.requests.select(
+    req = ans.of_kind("preview").select(
         "request_id", "source_id", "request_hash", direction.alias("direction"),
         size.cast("int").alias("page_size"), "cursor_line_no", cursor_dir.alias("_cursor_dir"),
     )
@@ -318,9 +336,9 @@ def _after_cursor(df: DataFrame) -> DataFrame:
 def answer_preview_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One page of matches per valid preview request, in line order after its cursor."""
     store = LogStore.of(spark, tables_dir)
-    ans = _Answers.of(store, "preview")
+    ans = _Answers.of(store)
     req = _preview_requests(ans)
-    lines = ans.payload_lines()
+    lines = _preview_lines(ans)
     candidates = _after_cursor(req.join(lines, ["source_id", "request_hash"]))
     per_request = Window.partitionBy("request_id")
     rank = F.row_number().over(per_request.orderBy(_sort_key(F.col("direction"))))
@@ -341,9 +359,9 @@ def answer_preview_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keyset_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every match after each preview request's cursor, split into its pages."""
-    ans = _Answers.of(LogStore.of(spark, tables_dir), "preview")
+    ans = _Answers.of(LogStore.of(spark, tables_dir))
     req = _preview_requests(ans)
-    matches = _after_cursor(req.join(ans.payload_lines(), ["source_id", "request_hash"]))
+    matches = _after_cursor(req.join(_preview_lines(ans), ["source_id", "request_hash"]))
     matches = matches.withColumn("_key", _sort_key(F.col("direction")))
     numbered = _kept(dense_numbers(matches, keys=["request_id"], order=["_key"],
                                    blocks=[F.floor(F.col("_key") / RANK_BLOCK)], out="_rank"))
@@ -359,7 +377,7 @@ def keyset_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def total_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Match count and page total of each valid preview request (cursor ignored)."""
-    ans = _Answers.of(LogStore.of(spark, tables_dir), "preview")
+    ans = _Answers.of(LogStore.of(spark, tables_dir))
     req = _preview_requests(ans)
     counts = ans.payload_counts()
     out = req.join(counts, ["source_id", "request_hash"]).filter(F.col("match_count").isNotNull())
