@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +10,7 @@ from lineyard.operators import filters as flt
 from lineyard.operators.documents import document
 from lineyard.operators.numbering import dense_numbers
 from lineyard.plans.publish import publish_state, upsert
-from lineyard.session import new_shared_path
+from lineyard.session import new_shared_path, shared_dir
 from lineyard.sources.entries import LogStore
 
 SNIPPET_CHARS = 500
@@ -127,15 +126,18 @@ def substring_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- request answering ---------------------------------------------------------
 
 def _kept(df: DataFrame) -> DataFrame:
-    """Persist a derived table that several branches of one job read."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    """A derived table that several branches or jobs read, checkpointed to the
+    shared folder: computed once, and later plans start from it instead of
+    carrying (and re-optimising) its whole lineage."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 class _Answers:
     """Shared pieces for answering requests: normalised requests, their filter
     specs, the entries each spec matches, payload matches and counts.
 
-    Everything here is persisted and built once per store (``of``), for the
+    Everything here is built once per store (``of``) and checkpointed, for the
     requests of every kind together, so count, page and total jobs share one
     pass of spec matching.
     """

@@ -2,22 +2,23 @@
 
 ``LogStore`` reads the landed tables of one folder and derives, lazily, the
 tables all jobs work on: topic and file entries, their union, the field index
-and the term postings. Within one session the derived entries are persisted once and shared by
-every job over the same folder, the way a deployed ingest writes the entries
-table once and queries read it.
+and the term postings. Within one session each derived table is built once,
+checkpointed to the shared folder and shared by every job over the same
+folder, the way a deployed ingest writes the entries table once and queries
+read it.
 """
 
 from __future__ import annotations
 
 import threading
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineyard.functions.documents import analyze_documents
 from lineyard.operators.filters import text_postings
 from lineyard.sources import files, topics
+from lineyard.session import shared_dir
 from lineyard.sources.tables import read_table
 
 def topic_entries(records: DataFrame, registry: DataFrame, base: Column | None = None) -> DataFrame:
@@ -79,10 +80,13 @@ class LogStore:
         return read_table(self.spark, self.tables_dir, name)
 
     def _kept(self, name: str, build) -> DataFrame:
+        """Build a derived table once; with ``persist`` it is checkpointed to the
+        shared folder, so later plans start from the written table."""
         if name not in self._cache:
             df = build()
             if self.persist:
-                df = df.persist(StorageLevel.MEMORY_AND_DISK)
+                shared_dir(self.spark)
+                df = df.checkpoint(eager=True)
             self._cache[name] = df
         return self._cache[name]
 

@@ -330,3 +330,61 @@ def resumed_file_lines(content, start, base):
             out.append((n, pos, raw))
         pos += len(part) + 1
     return out
+
+
+# --- timestamps -------------------------------------------------------------------
+
+_DT = r"(\d{4})-(\d{2})-(\d{2})[Tt](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,9}))?)?"
+_ZONE = r"(?:([Zz])|([+-])(\d{2}):(\d{2})(?::(\d{2}))?)"
+
+
+def _iso(text, zone_required):
+    import datetime as dt
+
+    m = re.fullmatch(_DT + (_ZONE if zone_required else r"()()()()()"), text)
+    if not m:
+        return None
+    y, mo, d, h, mi, s, frac, z, sign, zh, zm, zs = m.groups()
+    try:
+        value = dt.datetime(int(y), int(mo), int(d), int(h), int(mi), int(s or 0),
+                            int((frac or "0").ljust(6, "0")[:6]), tzinfo=dt.timezone.utc)
+    except ValueError:
+        return None
+    if sign:
+        off = dt.timedelta(hours=int(zh), minutes=int(zm), seconds=int(zs or 0))
+        value = value - off if sign == "+" else value + off
+    return value
+
+
+def event_time(text):
+    """The instant of a timestamp text under the documented rules, or None."""
+    import datetime as dt
+
+    if text is None:
+        return None
+    t = trim(text)
+    if not t:
+        return None
+    if re.fullmatch(r"[+-]?[0-9]+", t):
+        n = int(t)
+        epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+        return epoch + (dt.timedelta(milliseconds=n) if n > 10 ** 12 else dt.timedelta(seconds=n))
+    for candidate in (t, t.replace(" ", "T") if t.count(" ") == 1 else None):
+        if candidate is None:
+            continue
+        found = _iso(candidate, True) or _iso(candidate, False)
+        if found:
+            return found
+    return None
+
+
+def timestamp_text(doc):
+    """Text of the root timestamp member (string or number), else None; and presence."""
+    if not isinstance(doc, jsondoc.JObject):
+        return False, None
+    for k, v in doc:
+        if k == "timestamp":
+            if isinstance(v, str):
+                return True, str.__str__(v)
+            return True, None
+    return False, None

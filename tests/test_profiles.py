@@ -153,3 +153,60 @@ def test_approximations(spark, case):
             assert v in ls
             lo, hi = ls.index(v), n - 1 - ls[::-1].index(v)
             assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
+
+
+def _times(es):
+    out = {}
+    for e in es:
+        if e["is_parsed"]:
+            present, text = brute.timestamp_text(e["doc"])
+            if present:
+                out[(e["source_id"], e["line_no"])] = brute.event_time(text)
+    return out
+
+
+def naive(v):
+    return None if v is None else v.replace(tzinfo=None)
+
+
+def test_event_times_traces_and_sessions(spark, case):
+    folder, t, es = case
+    times = _times(es)
+    got = {(r.source_id, r.line_no): r.event_ts for r in documents.parse_event_timestamps(spark, folder).collect()}
+    assert {k: naive(v) for k, v in got.items()} == {k: naive(v) for k, v in times.items()}
+    slots = defaultdict(list)
+    users = {}
+    for e in es:
+        if not e["is_parsed"]:
+            continue
+        doc = e["doc"]
+        if isinstance(doc, jsondoc.JObject):
+            for k, v in doc:
+                if k == "user":
+                    users[(e["source_id"], e["line_no"])] = v if isinstance(v, str) and not isinstance(v, jsondoc.RawNumber) else None
+        for k, o, d, f in e["slots"]:
+            slots[k].append((jsondoc.storable(f), e["source_id"], e["line_no"]))
+    traces = defaultdict(list)
+    for f, s, n in slots["correlationId"]:
+        traces[f].append((s, n))
+    want = []
+    for cid, members in traces.items():
+        if len(members) < 2:
+            continue
+        ordered = sorted(members, key=lambda m: (times.get(m) is None, naive(times.get(m)) or 0, m[0].encode(), m[1]))
+        want += [(cid, i + 1, s, n, naive(times.get((s, n))), len(members)) for i, (s, n) in enumerate(ordered)]
+    got = sorted((r.correlation_id, r.step, r.source_id, r.line_no, naive(r.event_ts), r.trace_size)
+                 for r in profiles.correlation_trace(spark, folder).collect())
+    assert got == sorted(want)
+    sess = defaultdict(list)
+    for f, s, n in slots["sessionId"]:
+        sess[f].append((s, n))
+    want = []
+    for sid, members in sess.items():
+        ts = [naive(times.get(m)) for m in members if times.get(m) is not None]
+        want.append((sid, len(members), len({m[0] for m in members}),
+                     len({users.get(m) for m in members if users.get(m) is not None}),
+                     min(ts) if ts else None, max(ts) if ts else None))
+    got = sorted((r.session_id, r.entries, r.sources, r.users, naive(r.first_event_ts), naive(r.last_event_ts))
+                 for r in profiles.session_activity(spark, folder).collect())
+    assert got == sorted(want)
