@@ -20,6 +20,12 @@ SESSION_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# Set when a session is built: checkpoint files of tables no longer referenced
+# are removed by Spark itself.
+CONTEXT_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 # Largest row count of a table that may be broadcast after counting it.
 BROADCAST_MAX_ROWS = 200_000
 
@@ -36,7 +42,7 @@ def build_session(master: str | None = None, app_name: str = "lineyard",
     builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
-    for key, value in {**SESSION_CONF, **(extra or {})}.items():
+    for key, value in {**CONTEXT_CONF, **SESSION_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
