@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lineyard.functions.text import is_kafka_mode, trim_control
+from lineyard.functions.text import is_kafka_mode
 from lineyard.operators import filters as flt
+from lineyard.plans.admin import RESTARTS, recognised, replay_commands
 from lineyard.plans.publish import WRITE_SPREAD, publish_state
 from lineyard.session import new_shared_path
 from lineyard.sources import files
 from lineyard.sources.entries import LogStore, field_index
 
-ADMIN_ACTIONS = ("pause", "resume", "reset", "reload", "delete")
-DESTRUCTIVE_ACTIONS = ("reset", "reload", "delete")
+DESTRUCTIVE_ACTIONS = RESTARTS
 
 
 def _counters(entries: DataFrame) -> DataFrame:
@@ -44,8 +44,7 @@ def last_line_per_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _admin(store: LogStore) -> DataFrame:
     """Recognised admin actions with the action word normalised."""
-    actions = store.table("admin_actions").withColumn("action", F.lower(trim_control(F.col("action"))))
-    return actions.filter(F.col("action").isin(*ADMIN_ACTIONS))
+    return recognised(store.table("admin_actions"))
 
 
 def _control_state(store: LogStore) -> DataFrame:
@@ -65,6 +64,13 @@ def apply_admin_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _control_state(LogStore.of(spark, tables_dir))
 
 
+def admin_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ingest state every source ends in after its operator commands."""
+    store = LogStore.of(spark, tables_dir)
+    return replay_commands(store.table("ingest_checkpoints"), store.table("admin_actions"),
+                           files.content_sizes(store.table("file_appends")))
+
+
 def revision_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revisions and status after each recognised admin action."""
     store = LogStore.of(spark, tables_dir)

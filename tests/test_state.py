@@ -113,3 +113,36 @@ def test_size_display(spark, case):
              fmt(len(kept[c["source_id"]]), len(kept[c["source_id"]])), c["byte_offset"] == len(kept[c["source_id"]]))
             for c in t["ingest_checkpoints"] if c["source_id"] in kept and c["byte_offset"] >= 0]
     assert sorted(tuple(r) for r in state.ingest_size_display(spark, folder).collect()) == sorted(want)
+
+
+def test_admin_replay(spark, case):
+    folder, t, _ = case
+    kept = brute.kept_content(t["file_appends"])
+    ckpt = {c["source_id"]: c for c in t["ingest_checkpoints"]}
+    cmds = defaultdict(list)
+    for a in t["admin_actions"]:
+        word = brute.trim(a["action"]).lower()
+        if word in ("pause", "resume", "reset", "reload", "delete"):
+            cmds[a["source_id"]].append((a["requested_at"], a["action_id"], word))
+    want = []
+    for sid in set(ckpt) | set(cmds):
+        c = ckpt.get(sid) or {"byte_offset": 0, "line_no": 0, "last_ingested_at": None, "total_count": 0,
+                              "parsed_count": 0, "error_count": 0, "source_revision": 0, "indexed_revision": 0}
+        row = dict(c)
+        paused = False
+        for _, _, word in sorted(cmds.get(sid, [])):
+            if word in ("pause", "resume"):
+                paused = word == "pause"
+                continue
+            row.update(line_no=0, last_ingested_at=None, total_count=0, parsed_count=0, error_count=0)
+            row["source_revision"] += 1
+            row["indexed_revision"] = row["source_revision"]
+            row["byte_offset"] = 0 if word == "reload" else len(kept.get(sid, b""))
+        status = "building" if row["indexed_revision"] < row["source_revision"] else "ready"
+        want.append((sid, row["byte_offset"], row["line_no"], row["last_ingested_at"], row["total_count"],
+                     row["parsed_count"], row["error_count"], row["source_revision"], row["indexed_revision"],
+                     status, paused))
+    got = sorted(tuple(r) for r in state.admin_state(spark, folder).collect())
+    norm = lambda rows: sorted(tuple(v.replace(tzinfo=None) if hasattr(v, "tzinfo") and v is not None else v
+                                     for v in r) for r in rows)
+    assert norm(got) == norm(want)
