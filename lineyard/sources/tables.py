@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from lineyard.session import apply_session_conf
+
 TOPIC_RECORDS = T.StructType([
     T.StructField("topic", T.StringType()),
     T.StructField("partition", T.IntegerType()),
@@ -117,13 +119,24 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one landed table with its declared schema (no inference)."""
+    """Read one landed table with its declared schema (no inference).
+
+    The session gets the engine's SQL settings first (UTC time zone above all:
+    hours and ISO local times are read as UTC).
+    """
+    apply_session_conf(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
 def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read one landed table as a stream of its files, schema declared."""
+    """Read one landed table as a stream of its files, schema declared.
+
+    The path is given as a glob so that a table stored as a single file is read
+    as a stream too.
+    """
+    apply_session_conf(spark)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(table_path(tables_dir, name))
+    path = table_path(tables_dir, name)
+    return reader.parquet(path[:-1] + "[" + path[-1] + "]")
