@@ -146,3 +146,26 @@ def test_admin_replay(spark, case):
     norm = lambda rows: sorted(tuple(v.replace(tzinfo=None) if hasattr(v, "tzinfo") and v is not None else v
                                      for v in r) for r in rows)
     assert norm(got) == norm(want)
+
+
+def test_hourly_entry_counts(spark, case):
+    folder, t, es = case
+    src = brute.topic_source(t["source_registry"])
+    recs = {}
+    for r in t["topic_records"]:
+        recs[(r["topic"], r["partition"], r["offset"])] = r
+    by_rec = {(e["partition"], e["offset"], e["source_id"]): e for e in es if "partition" in e}
+    counts = defaultdict(lambda: [0, 0, 0])
+    for (topic, part, off), r in recs.items():
+        sid = src.get(topic, "kafka:" + topic)
+        hour = r["timestamp"].replace(minute=0, second=0, microsecond=0, tzinfo=None)
+        c = counts[(sid, hour)]
+        c[2] += 1
+        e = by_rec.get((part, off, sid))
+        if e is not None:
+            c[0] += 1
+            c[1] += not e["is_parsed"]
+    want = sorted((s, h, *c) for (s, h), c in counts.items() if c[0] > 0)
+    got = sorted((r.source_id, r.hour_start.replace(tzinfo=None), r.entries, r.parse_errors, r.records)
+                 for r in streams.hourly_entry_counts(spark, folder).collect())
+    assert got == want
