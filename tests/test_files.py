@@ -136,3 +136,35 @@ def test_resume_topics(spark, case):
             want.append((sid, i, part, off, raw, brute.jsondoc.parse(raw)[0]))
     got = sorted(tuple(r) for r in ingest.resume_topic_ingest(spark, folder).collect())
     assert got == sorted(want)
+
+
+def test_file_tail_restarts_and_truncation(spark, tmp_path):
+    # Writes land in three steps; the file is truncated in the second step and a
+    # new tail instance resumes from the published state after every pass.
+    from lineyard.jobs.streams import landed_by
+    from lineyard.plans.file_tail import FileTail
+    from lineyard.sources.entries import file_entries
+
+    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    minute = dt.timedelta(minutes=1)
+    lines = b"".join(b'{"n":%d,"pad":"%s"}\n' % (i, b"x" * (i % 13)) for i in range(60))
+    writes = [
+        ("/t", 1, t0, "append", lines[:700], None),
+        ("/t", 2, t0 + minute, "append", lines[700:1300], None),
+        ("/t", 3, t0 + 2 * minute, "truncate", None, 0),
+        ("/t", 4, t0 + 3 * minute, "append", lines[:500], None),
+        ("/t", 5, t0 + 4 * minute, "append", lines[500:] + b"partial", None),
+    ]
+    appends = spark.createDataFrame(writes, FILE_APPENDS)
+    registry = spark.createDataFrame([("/t", "file", "/t", None, 200, 500, None, None, None, None, t0)],
+                                     SOURCE_REGISTRY)
+    root = str(tmp_path / "tail")
+    for tick in (t0, t0 + 2 * minute, t0 + 4 * minute):
+        landed = landed_by(appends, tick)
+        while FileTail(spark, root, registry).run(landed, max_passes=1):
+            pass
+    got = sorted(tuple(r) for r in FileTail(spark, root, registry).entries()
+                 .select("source_path", "line_no", "byte_start", "raw_line").collect())
+    want = sorted(tuple(r) for r in file_entries(appends)
+                  .select("source_id", "line_no", "byte_start", "raw_line").collect())
+    assert got == want and len(got) == 60
