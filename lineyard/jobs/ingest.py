@@ -155,9 +155,13 @@ def redelivered_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records older than some record at a smaller offset of the same partition."""
-    records = topics.distinct_records(read_table(spark, tables_dir, "topic_records")).select(
-        "topic", "partition", "offset", "timestamp")
+    """Records older than some record at a smaller offset of the same partition.
+
+    Copies of a record share offset and time, so they cannot make each other
+    late; they are folded only in the (small) result instead of shuffling every
+    record once more to drop them first.
+    """
+    records = read_table(spark, tables_dir, "topic_records").select("topic", "partition", "offset", "timestamp")
     prior = blocked_running_extreme(
         records, keys=["topic", "partition"], order=["offset"],
         blocks=[F.floor(F.col("offset") / topics.OFFSET_BLOCK)],
@@ -165,7 +169,8 @@ def late_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     late = prior.filter(F.col("_prior_max") > F.col("timestamp"))
     seconds = (F.unix_micros("_prior_max") - F.unix_micros("timestamp")) / 1e6
-    return late.select("topic", "partition", "offset", "timestamp", seconds.alias("lateness_seconds"))
+    return late.select("topic", "partition", "offset", "timestamp", seconds.alias("lateness_seconds")) \
+        .dropDuplicates(["topic", "partition", "offset"])
 
 
 _BAD_SCHEMA = pa.schema([("topic", pa.string()), ("partition", pa.int32()), ("offset", pa.int64()),
