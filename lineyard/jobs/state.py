@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lineyard.functions.display import size_text
 from lineyard.functions.text import is_kafka_mode
 from lineyard.operators import filters as flt
 from lineyard.plans.admin import RESTARTS, recognised, replay_commands
@@ -128,14 +129,6 @@ def pending_index_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("source_revision") - F.col("indexed_revision")).alias("lag"))
 
 
-def _mb_or_gb(value, target):
-    gb = target >= 1_000_000_000
-    dec = value.cast("decimal(38,0)")
-    mb_text = F.concat(F.round(dec / F.lit(1_000_000), 0).cast("decimal(38,0)").cast("string"), F.lit(" MB"))
-    gb_text = F.concat(F.format_string("%.2f", F.round(dec / F.lit(1_000_000_000), 2)), F.lit(" GB"))
-    return F.when(gb, gb_text).otherwise(mb_text)
-
-
 def ingest_size_display(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingested and target byte sizes of file sources as MB or GB text."""
     store = LogStore.of(spark, tables_dir)
@@ -145,8 +138,8 @@ def ingest_size_display(spark: SparkSession, tables_dir: str) -> DataFrame:
         .filter((F.col("byte_offset") >= 0) & (F.col("size") >= 0))
     return out.select(
         "source_id",
-        _mb_or_gb(F.col("byte_offset"), F.col("size")).alias("current_value"),
-        _mb_or_gb(F.col("size"), F.col("size")).alias("target_value"),
+        size_text(F.col("byte_offset"), F.col("size")).alias("current_value"),
+        size_text(F.col("size"), F.col("size")).alias("target_value"),
         (F.col("byte_offset") == F.col("size")).alias("matches"),
     )
 
