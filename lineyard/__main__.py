@@ -3,9 +3,10 @@
     python -m lineyard ingest --tables <landed tables> --out <folder>
 
 reads the landed tables and writes the engine's tables below ``--out``:
-``entries`` and ``quarantine`` (partitioned by source, sorted by line),
-``field_index`` and ``postings`` (partitioned by source, sorted by key / term
-inside files) and the refreshed ``ingest_state``, published last.
+``topic_entries``, ``file_entries`` and ``quarantine`` (partitioned by source,
+sorted by line), ``field_index`` and ``postings`` (partitioned by source,
+sorted by key / term inside files) and the refreshed ``ingest_state``,
+published last.
 """
 
 from __future__ import annotations
@@ -19,11 +20,13 @@ from lineyard.sources.entries import LogStore
 
 
 def ingest(tables_dir: str, out: str) -> None:
+    """Write the engine's tables for the landed tables; jobs can then read them
+    through ``LogStore.attach(spark, tables_dir, out)``."""
     spark = build_session()
     store = LogStore.of(spark, tables_dir)
-    entries = store.entries().drop("header_slots")
-    publish.write_entries(entries.drop("header_leaves"), f"{out}/entries")
-    publish.write_quarantine(entries, f"{out}/quarantine")
+    publish.write_entries(store.topic_entries(), f"{out}/topic_entries")
+    publish.write_entries(store.file_entries(), f"{out}/file_entries")
+    publish.write_quarantine(store.entries(), f"{out}/quarantine")
     publish.write_field_index(store.field_index(), f"{out}/field_index")
     publish.write_postings(store.postings(), f"{out}/postings")
     publish.publish_state(spark, refresh_ingest_state(spark, tables_dir), f"{out}/ingest_state")

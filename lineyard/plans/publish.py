@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from lineyard.session import path_exists
+
 # Files per written table partition step: rows are hashed over this many tasks.
 WRITE_SPREAD = 64
 
@@ -61,6 +63,8 @@ def write_quarantine(entries: DataFrame, path: str, snippet_chars: int = 500) ->
 
 def latest_version(spark: SparkSession, path: str) -> int:
     """Newest published version of a state table (0 when none)."""
+    if not path_exists(spark, path):
+        return 0
     try:
         versions = spark.read.parquet(path).select(F.max("version")).first()[0]
     except AnalysisException:

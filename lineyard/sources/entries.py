@@ -76,6 +76,19 @@ class LogStore:
                 cls._stores[key] = cls(spark, tables_dir)
             return cls._stores[key]
 
+    @classmethod
+    def attach(cls, spark: SparkSession, tables_dir: str, published_dir: str) -> "LogStore":
+        """Make jobs over ``tables_dir`` read the tables an ingest already wrote
+        below ``published_dir`` (``python -m lineyard ingest``) instead of
+        deriving them again."""
+        store = cls.of(spark, tables_dir)
+        root = published_dir.rstrip("/")
+        store.shared.clear()
+        store._cache.clear()
+        for name in ("topic_entries", "file_entries", "field_index", "postings"):
+            store._cache[name] = spark.read.parquet(f"{root}/{name}")
+        return store
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
 
