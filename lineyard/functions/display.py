@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal units: a size is shown in GB when the reference size (the target) is
-# at least this many bytes, else in MB.
+# Decimal units: a size is shown in GB when the target size it is shown next to
+# is at least this many bytes, else in MB.
 GB_FROM = 1_000_000_000
 MB = 1_000_000
 

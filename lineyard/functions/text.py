@@ -46,10 +46,10 @@ def code_points(text: Column) -> Column:
     return F.length(text).cast("long")
 
 
-# Word splitting of the original store's full-text parser, as far as a regular
-# expression can follow it: e-mail addresses, host names, version numbers,
-# signed floats and integers and hyphenated words are single terms (hyphenated
-# words also give their parts); everything else is letter/digit runs.
+# Word splitting in the style of PostgreSQL's default text-search parser, as far
+# as a regular expression can follow it: e-mail addresses, host names, version
+# numbers, signed floats and integers and hyphenated words are single terms
+# (hyphenated words also give their parts); everything else is letter/digit runs.
 _STORE_TOKEN = "|".join([
     r"[\p{L}\p{N}._+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     r"(?:[\p{L}\p{N}](?:[\p{L}\p{N}-]*[\p{L}\p{N}])?\.)+\p{L}{2,}(?![\p{L}\p{N}])",
@@ -63,7 +63,7 @@ _STORE_TOKEN = "|".join([
 
 
 def store_terms(text: Column) -> Column:
-    """Distinct terms of plain text under the store-compatible word splitting."""
+    """Distinct terms of plain text under the PostgreSQL-style word splitting."""
     tokens = F.regexp_extract_all(F.lower(text), F.lit(_STORE_TOKEN), 0)
     hyphen_parts = F.transform(
         tokens, lambda t: F.when(t.rlike(r"^[\p{L}\p{N}]+(-[\p{L}\p{N}]+)+$"), F.split(t, "-"))
@@ -72,5 +72,5 @@ def store_terms(text: Column) -> Column:
 
 
 def document_store_terms(cleaned_json: Column) -> Column:
-    """Store-compatible terms of a compact JSON document."""
+    """PostgreSQL-style terms of a compact JSON document."""
     return store_terms(F.regexp_replace(cleaned_json, _JSON_ESCAPE, " "))

@@ -26,7 +26,10 @@ def ingest_topic_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_file_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All kept file lines as entries, unterminated tails held back (the store's)."""
+    """All kept file lines as entries, unterminated tails held back.
+
+    Like the topic entries, these are the session store's entries of the folder.
+    """
     return LogStore.of(spark, tables_dir).file_entries().select(
         "source_id", "line_no", "byte_start", "raw_line", "is_parsed", "parse_error", "cleaned_json")
 

@@ -77,7 +77,7 @@ def full_text_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def full_text_search_store_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Full-text counts as full_text_search, with the store-compatible word
+    """Full-text counts as full_text_search, with PostgreSQL-style word
     splitting: host names, e-mail addresses, versions, signed numbers and
     hyphenated words (plus their parts) are terms of their own."""
     store = LogStore.of(spark, tables_dir)

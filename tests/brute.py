@@ -1,4 +1,4 @@
-"""Plain-Python reference computations over the landed tables, for tests.
+"""Plain-Python recomputations over the landed tables, for tests.
 
 Everything here works row by row on Python lists, written from the rules of
 each job and independent of the Spark plans under test (only the per-document
