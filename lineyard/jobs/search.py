@@ -414,3 +414,14 @@ def top_text_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.withColumn("rank", rank).filter(F.col("rank") <= 20).select(
         "source_id", F.col("rank").cast("int").alias("rank"), "term", "entries")
 
+
+
+def preview_next_cursor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cursor of the next page of each preview request whose page is full:
+    its direction and the line number of the page's last entry. Requests with a
+    short page (the end of their matches) get no cursor."""
+    pages = answer_preview_requests(spark, tables_dir).filter("page_full")
+    req = _preview_requests(_Answers.of(LogStore.of(spark, tables_dir)))
+    last = pages.groupBy("request_id").agg(F.max_by("line_no", "rank").alias("line_no"))
+    return last.join(req.select("request_id", F.col("direction").alias("sort_dir")), "request_id").select(
+        "request_id", "sort_dir", "line_no")

@@ -100,3 +100,15 @@ def test_like_patterns(spark):
             assert r.rx is None
         else:
             assert (re.search(r.rx.replace("(?s)", "(?s)").replace("\\z", "\\Z"), r.v.lower()) is not None) == want, (r.v, r.p)
+
+
+def test_next_cursor(spark, case):
+    folder, t, es = case
+    pages, _, _ = brute.preview_answers(t, es)
+    direction = {}
+    for r in t["count_requests"]:
+        if r["kind"] == "preview":
+            direction[r["request_id"]] = brute.trim(r["sort_dir"]).lower() if r["sort_dir"] is not None else "desc"
+    want = sorted((rid, direction[rid], rows[-1][1]) for rid, rows in pages.items() if rows and rows[-1][2])
+    got = sorted(tuple(r) for r in search.preview_next_cursor(spark, folder).collect())
+    assert got == want
