@@ -193,33 +193,21 @@ def clean(doc):
 
 # --- serialising and describing -----------------------------------------------
 
-def _dump(node, out):
-    if isinstance(node, RawNumber):
-        out.append(str.__str__(node))
-    elif isinstance(node, str):
-        out.append(encode_basestring(node))
-    elif isinstance(node, JObject):
-        out.append("{")
-        for i, (name, value) in enumerate(node):
-            if i:
-                out.append(",")
-            out.append(encode_basestring(name))
-            out.append(":")
-            _dump(value, out)
-        out.append("}")
-    elif isinstance(node, list):
-        out.append("[")
-        for i, value in enumerate(node):
-            if i:
-                out.append(",")
-            _dump(value, out)
-        out.append("]")
-    elif node is True:
-        out.append("true")
-    elif node is False:
-        out.append("false")
-    else:
-        out.append("null")
+def _text(node):
+    kind = type(node)
+    if kind is str:
+        return encode_basestring(node)
+    if kind is RawNumber:
+        return str.__str__(node)
+    if kind is JObject:
+        return "{" + ",".join([encode_basestring(k) + ":" + _text(v) for k, v in node]) + "}"
+    if kind is list:
+        return "[" + ",".join([_text(v) for v in node]) + "]"
+    if node is True:
+        return "true"
+    if node is False:
+        return "false"
+    return "null"
 
 
 def _escape_surrogate(match):
@@ -228,9 +216,7 @@ def _escape_surrogate(match):
 
 def dumps(node):
     """Compact JSON: no white space, numbers as written, minimal escaping."""
-    out = []
-    _dump(node, out)
-    text = "".join(out)
+    text = _text(node)
     if _SURROGATE.search(text):
         text = _SURROGATE.sub(_escape_surrogate, text)
     return text
