@@ -59,10 +59,10 @@ class LogStore:
     _lock = threading.Lock()
     _stores: dict[tuple[str, str], "LogStore"] = {}
 
-    def __init__(self, spark: SparkSession, tables_dir: str, persist: bool = True):
+    def __init__(self, spark: SparkSession, tables_dir: str, materialize: bool = True):
         self.spark = spark
         self.tables_dir = tables_dir
-        self.persist = persist
+        self.materialize = materialize
         self._cache: dict[str, DataFrame] = {}
         # Derived request-side tables that jobs over this store share.
         self.shared: dict[str, object] = {}
@@ -93,11 +93,11 @@ class LogStore:
         return read_table(self.spark, self.tables_dir, name)
 
     def _kept(self, name: str, build) -> DataFrame:
-        """Build a derived table once; with ``persist`` it is checkpointed to the
+        """Build a derived table once; with ``materialize`` it is checkpointed to the
         shared folder, so later plans start from the written table."""
         if name not in self._cache:
             df = build()
-            if self.persist:
+            if self.materialize:
                 shared_dir(self.spark)
                 df = df.checkpoint(eager=True)
             self._cache[name] = df

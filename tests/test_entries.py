@@ -22,7 +22,7 @@ def test_entries_match_recomputation(spark, name):
     t = brute.load(folder)
     expected = sorted((e["source_id"], e["line_no"], e["raw_line"], e["is_parsed"], e["cleaned_json"])
                       for e in brute.entries(t))
-    store = LogStore(spark, folder, persist=False)
+    store = LogStore(spark, folder, materialize=False)
     got = rows(store.entries(), "source_id", "line_no", "raw_line", "is_parsed", "cleaned_json")
     assert got == expected
 

@@ -9,7 +9,7 @@ from lineyard.sources.entries import LogStore
 
 def test_ingest_then_attach(spark, tmp_path):
     folder = data_dir("sf0.001")
-    derived = LogStore(spark, folder, persist=False)
+    derived = LogStore(spark, folder, materialize=False)
     want = sorted(tuple(r) for r in derived.field_index().collect())
     out = str(tmp_path / "engine")
     ingest(folder, out)
