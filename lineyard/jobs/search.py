@@ -425,3 +425,52 @@ def preview_next_cursor(spark: SparkSession, tables_dir: str) -> DataFrame:
     last = pages.groupBy("request_id").agg(F.max_by("line_no", "rank").alias("line_no"))
     return last.join(req.select("request_id", F.col("direction").alias("sort_dir")), "request_id").select(
         "request_id", "sort_dir", "line_no")
+
+
+# DuckDB statements of the same results, read straight from the landed tables.
+# Normalised effective filters of every request (shared by the two below).
+NORMALIZED_REQUESTS_CTE = """
+WITH r AS (
+  SELECT request_id, source_id, filters, legacy_field_path, legacy_value_contains,
+         CASE WHEN lower(regexp_replace(coalesce(filters_op, ''), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) = 'or'
+              THEN 'or' ELSE 'and' END AS filters_op
+  FROM count_requests),
+n AS (
+  SELECT request_id, source_id, filters_op,
+    CASE
+      WHEN filters IS NOT NULL AND len(filters) > 0 THEN
+        list_filter(list_transform(filters, lambda x: CASE
+          WHEN x IS NULL THEN NULL
+          WHEN lower(regexp_replace(coalesce(x.type, ''), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) = 'field' THEN
+            {'type': regexp_replace(x.type, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'), 'field_path': x.fieldPath,
+             'op': CASE WHEN replace(replace(lower(regexp_replace(coalesce(x.op, ''), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')), '-', '_'), ' ', '_')
+                             IN ('null', 'not_null', 'empty', 'not_empty')
+                        THEN replace(replace(lower(regexp_replace(x.op, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')), '-', '_'), ' ', '_')
+                        ELSE 'contains' END,
+             'value_contains': x.valueContains, 'query': NULL::VARCHAR}
+          WHEN lower(regexp_replace(coalesce(x.type, ''), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) = 'text'
+               AND regexp_replace(coalesce(x.query, ''), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') <> '' THEN
+            {'type': regexp_replace(x.type, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'), 'field_path': NULL::VARCHAR,
+             'op': NULL::VARCHAR, 'value_contains': NULL::VARCHAR,
+             'query': regexp_replace(x.query, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')}
+          ELSE NULL END), lambda y: y IS NOT NULL)
+      WHEN regexp_replace(coalesce(legacy_field_path, ''), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') <> '' THEN
+        [{'type': 'field', 'field_path': regexp_replace(legacy_field_path, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'),
+          'op': 'contains', 'value_contains': legacy_value_contains, 'query': NULL::VARCHAR}]
+      ELSE [] END AS effective
+  FROM r)
+"""
+
+REQUEST_FINGERPRINTS_SQL = NORMALIZED_REQUESTS_CTE + """
+SELECT request_id, source_id,
+       sha256(filters_op || array_to_string(list_transform(effective, lambda f: chr(10) || coalesce(f.type, '') || '|' ||
+              coalesce(f.field_path, '') || '|' || coalesce(f.op, '') || '|' || coalesce(f.value_contains, '') || '|' ||
+              coalesce(f.query, '')), '')) AS request_hash
+FROM n
+"""
+
+NORMALIZE_FILTER_REQUESTS_SQL = NORMALIZED_REQUESTS_CTE + """
+SELECT request_id, CAST(pos AS INTEGER) AS position, filters_op, f.type, f.field_path, f.op,
+       f.value_contains, f.query
+FROM (SELECT request_id, filters_op, unnest(effective) AS f, unnest(range(1, len(effective) + 1)) AS pos FROM n)
+"""

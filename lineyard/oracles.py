@@ -3,7 +3,7 @@ alone (the tables registered as views under their names)."""
 
 from __future__ import annotations
 
-from lineyard.jobs import ingest, state, streams
+from lineyard.jobs import ingest, search, state, streams
 
 
 def oracle_queries() -> dict[str, str]:
@@ -17,4 +17,6 @@ def oracle_queries() -> dict[str, str]:
         "revision_timeline": state.REVISION_TIMELINE_SQL,
         "pending_index_sources": state.PENDING_INDEX_SOURCES_SQL,
         "source_growth_hourly": streams.SOURCE_GROWTH_HOURLY_SQL,
+        "request_fingerprints": search.REQUEST_FINGERPRINTS_SQL,
+        "normalize_filter_requests": search.NORMALIZE_FILTER_REQUESTS_SQL,
     }
