@@ -431,12 +431,12 @@ def preview_next_cursor(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Normalised effective filters of every request (shared by the two below).
 NORMALIZED_REQUESTS_CTE = """
 WITH r AS (
-  SELECT request_id, source_id, filters, legacy_field_path, legacy_value_contains,
+  SELECT request_id, source_id, kind, filters, legacy_field_path, legacy_value_contains,
          CASE WHEN lower(regexp_replace(coalesce(filters_op, ''), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) = 'or'
               THEN 'or' ELSE 'and' END AS filters_op
   FROM count_requests),
 n AS (
-  SELECT request_id, source_id, filters_op,
+  SELECT request_id, source_id, kind, filters_op,
     CASE
       WHEN filters IS NOT NULL AND len(filters) > 0 THEN
         list_filter(list_transform(filters, lambda x: CASE
@@ -461,6 +461,43 @@ n AS (
   FROM r)
 """
 
+# Fingerprint of every request, as a further CTE ``fp`` (kind, has_filters kept).
+FINGERPRINTS_CTE = NORMALIZED_REQUESTS_CTE.rstrip() + """,
+fp AS (
+  SELECT request_id, source_id, kind, len(effective) > 0 AS has_filters,
+         sha256(filters_op || array_to_string(list_transform(effective, lambda f: chr(10) || coalesce(f.type, '') || '|' ||
+                coalesce(f.field_path, '') || '|' || coalesce(f.op, '') || '|' || coalesce(f.value_contains, '') || '|' ||
+                coalesce(f.query, '')), '')) AS request_hash
+  FROM n)
+"""
+
+REUSE_COUNT_SNAPSHOTS_SQL = FINGERPRINTS_CTE + """
+SELECT k.source_id, k.request_hash, coalesce(c.source_revision, 0) AS current_revision,
+       CASE WHEN s.status = 'ready' AND s.computed_revision = coalesce(c.source_revision, 0)
+            THEN 'reuse' ELSE 'compute' END AS decision,
+       CASE WHEN s.status = 'ready' AND s.computed_revision = coalesce(c.source_revision, 0)
+            THEN s.match_count END AS stored_count,
+       k.requests
+FROM (SELECT source_id, request_hash, count(*) AS requests FROM fp WHERE kind = 'count' AND has_filters
+      GROUP BY source_id, request_hash) k
+LEFT JOIN ingest_checkpoints c USING (source_id)
+LEFT JOIN (SELECT DISTINCT source_id, request_hash, status, computed_revision, match_count FROM count_snapshots) s
+  USING (source_id, request_hash)
+"""
+
+STALE_COUNT_SNAPSHOTS_SQL = FINGERPRINTS_CTE + """
+SELECT * FROM (
+  SELECT s.source_id, s.request_hash,
+         CASE WHEN c.source_id IS NULL THEN 'no_source'
+              WHEN s.status <> 'ready' THEN 'pending'
+              WHEN s.computed_revision IS NULL OR s.computed_revision < c.source_revision THEN 'old_revision'
+         END AS reason,
+         EXISTS (SELECT 1 FROM fp WHERE fp.kind = 'count' AND fp.source_id = s.source_id
+                 AND fp.request_hash = s.request_hash) AS requested
+  FROM (SELECT DISTINCT * FROM count_snapshots) s LEFT JOIN ingest_checkpoints c USING (source_id))
+WHERE reason IS NOT NULL
+"""
+
 REQUEST_FINGERPRINTS_SQL = NORMALIZED_REQUESTS_CTE + """
 SELECT request_id, source_id,
        sha256(filters_op || array_to_string(list_transform(effective, lambda f: chr(10) || coalesce(f.type, '') || '|' ||

@@ -19,4 +19,6 @@ def oracle_queries() -> dict[str, str]:
         "source_growth_hourly": streams.SOURCE_GROWTH_HOURLY_SQL,
         "request_fingerprints": search.REQUEST_FINGERPRINTS_SQL,
         "normalize_filter_requests": search.NORMALIZE_FILTER_REQUESTS_SQL,
+        "reuse_count_snapshots": search.REUSE_COUNT_SNAPSHOTS_SQL,
+        "stale_count_snapshots": search.STALE_COUNT_SNAPSHOTS_SQL,
     }
