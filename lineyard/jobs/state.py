@@ -307,3 +307,56 @@ SELECT source_id,
        last_ingested_at, source_revision - indexed_revision AS lag
 FROM ingest_checkpoints WHERE indexed_revision < source_revision
 """
+
+# Kept content size of every file that has writes, and whether each source is
+# paused after its commands (shared by the two statements below).
+SIZES_AND_PAUSES_CTE = """
+WITH w AS (SELECT DISTINCT source_path, write_seq, kind, data FROM file_appends),
+t AS (SELECT source_path, max(write_seq) AS last_truncate FROM w WHERE kind = 'truncate' GROUP BY 1),
+sizes AS (
+  SELECT w.source_path,
+         coalesce(sum(octet_length(w.data)) FILTER (WHERE w.kind = 'append'
+                  AND (t.last_truncate IS NULL OR w.write_seq > t.last_truncate)), 0) AS size
+  FROM w LEFT JOIN t USING (source_path)
+  GROUP BY w.source_path),
+a AS (
+  SELECT source_id, action_id, requested_at,
+         lower(regexp_replace(action, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) AS action
+  FROM admin_actions),
+pauses AS (
+  SELECT source_id, arg_max(action, (requested_at, action_id)) = 'pause' AS paused
+  FROM a WHERE action IN ('pause', 'resume') GROUP BY source_id),
+kafka AS (
+  SELECT DISTINCT source_id FROM source_registry
+  WHERE lower(regexp_replace(mode, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) = 'kafka')
+"""
+
+SOURCE_STATS_SQL = SIZES_AND_PAUSES_CTE + """
+SELECT c.source_id, c.total_count, c.parsed_count, c.error_count, c.last_ingested_at, c.source_revision,
+       CASE WHEN c.indexed_revision < c.source_revision THEN 'building' ELSE 'ready' END AS search_status,
+       CASE WHEN k.source_id IS NULL THEN c.byte_offset END AS ingested_bytes,
+       CASE WHEN k.source_id IS NULL THEN z.size END AS target_bytes,
+       coalesce(p.paused, false) AS paused,
+       coalesce(p.paused, false)
+         OR (CASE WHEN k.source_id IS NULL THEN z.size END) IS NULL
+         OR c.byte_offset >= z.size AS exact_count_available
+FROM ingest_checkpoints c
+LEFT JOIN kafka k USING (source_id)
+LEFT JOIN sizes z ON z.source_path = c.source_id
+LEFT JOIN pauses p USING (source_id)
+"""
+
+INGEST_SIZE_DISPLAY_SQL = SIZES_AND_PAUSES_CTE + """
+SELECT c.source_id,
+       CASE WHEN z.size >= 1000000000
+            THEN CAST(round(CAST(c.byte_offset AS DECIMAL(38, 0)) / 1000000000, 2) AS DECIMAL(38, 2))::VARCHAR || ' GB'
+            ELSE CAST(round(CAST(c.byte_offset AS DECIMAL(38, 0)) / 1000000, 0) AS DECIMAL(38, 0))::VARCHAR || ' MB'
+       END AS current_value,
+       CASE WHEN z.size >= 1000000000
+            THEN CAST(round(CAST(z.size AS DECIMAL(38, 0)) / 1000000000, 2) AS DECIMAL(38, 2))::VARCHAR || ' GB'
+            ELSE CAST(round(CAST(z.size AS DECIMAL(38, 0)) / 1000000, 0) AS DECIMAL(38, 0))::VARCHAR || ' MB'
+       END AS target_value,
+       c.byte_offset = z.size AS matches
+FROM ingest_checkpoints c JOIN sizes z ON z.source_path = c.source_id
+WHERE c.byte_offset >= 0 AND z.size >= 0
+"""

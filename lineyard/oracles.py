@@ -21,4 +21,6 @@ def oracle_queries() -> dict[str, str]:
         "normalize_filter_requests": search.NORMALIZE_FILTER_REQUESTS_SQL,
         "reuse_count_snapshots": search.REUSE_COUNT_SNAPSHOTS_SQL,
         "stale_count_snapshots": search.STALE_COUNT_SNAPSHOTS_SQL,
+        "source_stats": state.SOURCE_STATS_SQL,
+        "ingest_size_display": state.INGEST_SIZE_DISPLAY_SQL,
     }
