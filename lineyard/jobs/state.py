@@ -360,3 +360,32 @@ SELECT c.source_id,
 FROM ingest_checkpoints c JOIN sizes z ON z.source_path = c.source_id
 WHERE c.byte_offset >= 0 AND z.size >= 0
 """
+
+ADMIN_STATE_SQL = SIZES_AND_PAUSES_CTE.rstrip() + """,
+per AS (
+  SELECT source_id,
+         count(*) FILTER (WHERE action IN ('reset', 'reload', 'delete')) AS restarts,
+         arg_max(action, (requested_at, action_id)) FILTER (WHERE action IN ('reset', 'reload', 'delete'))
+           AS last_restart
+  FROM a WHERE action IN ('pause', 'resume', 'reset', 'reload', 'delete') GROUP BY source_id)
+SELECT source_id,
+       CASE WHEN coalesce(p.restarts, 0) = 0 THEN coalesce(c.byte_offset, 0)
+            WHEN p.last_restart = 'reload' THEN 0 ELSE coalesce(z.size, 0) END AS byte_offset,
+       CASE WHEN coalesce(p.restarts, 0) > 0 THEN 0 ELSE coalesce(c.line_no, 0) END AS line_no,
+       CASE WHEN coalesce(p.restarts, 0) > 0 THEN NULL ELSE c.last_ingested_at END AS last_ingested_at,
+       CASE WHEN coalesce(p.restarts, 0) > 0 THEN 0 ELSE coalesce(c.total_count, 0) END AS total_count,
+       CASE WHEN coalesce(p.restarts, 0) > 0 THEN 0 ELSE coalesce(c.parsed_count, 0) END AS parsed_count,
+       CASE WHEN coalesce(p.restarts, 0) > 0 THEN 0 ELSE coalesce(c.error_count, 0) END AS error_count,
+       coalesce(c.source_revision, 0) + coalesce(p.restarts, 0) AS source_revision,
+       CASE WHEN coalesce(p.restarts, 0) > 0 THEN coalesce(c.source_revision, 0) + p.restarts
+            ELSE coalesce(c.indexed_revision, 0) END AS indexed_revision,
+       CASE WHEN (CASE WHEN coalesce(p.restarts, 0) > 0 THEN coalesce(c.source_revision, 0) + p.restarts
+                       ELSE coalesce(c.indexed_revision, 0) END)
+                 < coalesce(c.source_revision, 0) + coalesce(p.restarts, 0)
+            THEN 'building' ELSE 'ready' END AS ingest_status,
+       coalesce(q.paused, false) AS paused
+FROM ingest_checkpoints c
+FULL JOIN per p USING (source_id)
+LEFT JOIN sizes z ON z.source_path = source_id
+LEFT JOIN pauses q USING (source_id)
+"""

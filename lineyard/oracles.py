@@ -23,4 +23,5 @@ def oracle_queries() -> dict[str, str]:
         "stale_count_snapshots": search.STALE_COUNT_SNAPSHOTS_SQL,
         "source_stats": state.SOURCE_STATS_SQL,
         "ingest_size_display": state.INGEST_SIZE_DISPLAY_SQL,
+        "admin_state": state.ADMIN_STATE_SQL,
     }
