@@ -1,0 +1 @@
+"""Column expressions (text, timestamps, display) and the per-document JSON helper."""

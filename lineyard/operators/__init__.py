@@ -1,0 +1 @@
+"""Reusable DataFrame operators: blocked running totals, filter matching, document members."""

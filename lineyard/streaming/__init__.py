@@ -1,0 +1 @@
+"""Structured Streaming queries over landed records and file writes."""
