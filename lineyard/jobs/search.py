@@ -16,8 +16,8 @@ from lineyard.sources.entries import LogStore
 SNIPPET_CHARS = 500
 DEFAULT_PAGE_LIMIT = 10
 MAX_PAGE_LIMIT = 500
-# Most distinct search strings evaluated as one literal list on every entry.
-MAX_INLINE_QUERIES = 10_000
+# Distinct search strings evaluated together as one literal list per pass.
+MAX_INLINE_QUERIES = 2_000
 # Rank block for numbering all matches of a request.
 RANK_BLOCK = 1 << 16
 
@@ -92,35 +92,51 @@ def full_text_search_store_parity(spark: SparkSession, tables_dir: str) -> DataF
         F.count(F.lit(1)).alias("match_count"))
 
 
-def _inline_queries(queries: DataFrame) -> list[str]:
-    """The distinct search strings, collected only under a checked bound."""
-    rows = queries.limit(MAX_INLINE_QUERIES + 1).collect()
-    if len(rows) > MAX_INLINE_QUERIES:
-        raise ValueError(f"more than {MAX_INLINE_QUERIES} distinct substring queries")
-    return sorted(r["query"] for r in rows)
+def _query_chunks(queries: DataFrame) -> list[list[str]]:
+    """The distinct search strings in chunks of at most ``MAX_INLINE_QUERIES``.
 
-
-def substring_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per asked-for text query and source: entries whose document text contains it.
-
-    The distinct queries (a bounded parameter list) are evaluated together on each
-    entry in one expression; unparsed entries match every query.
+    The strings are streamed to the driver partition by partition; each chunk
+    becomes one literal list evaluated on every entry, so any number of queries
+    is handled, one pass over the entries per chunk.
     """
-    store = LogStore.of(spark, tables_dir)
-    queries = _inline_queries(_text_queries(store))
-    schema = "source_id string, query string, match_count long"
-    if not queries:
-        return spark.createDataFrame([], schema)
+    chunks, chunk = [], []
+    for row in queries.orderBy("query").toLocalIterator():
+        chunk.append(row["query"])
+        if len(chunk) == MAX_INLINE_QUERIES:
+            chunks.append(chunk)
+            chunk = []
+    if chunk:
+        chunks.append(chunk)
+    return chunks
+
+
+def _substring_counts(entries: DataFrame, queries: list[str]) -> DataFrame:
     qs = F.array(*[F.lit(q) for q in queries])
-    entries = store.entries()
     parsed = entries.filter("is_parsed").select(
         "source_id",
         F.explode(F.filter(qs, lambda q: F.contains(F.lower("cleaned_json"), F.lower(q)))).alias("query"),
     ).groupBy("source_id", "query").agg(F.count(F.lit(1)).alias("n"))
     unparsed = entries.filter(~F.col("is_parsed")).groupBy("source_id").agg(
         F.count(F.lit(1)).alias("n")).select("source_id", F.explode(qs).alias("query"), "n")
-    return parsed.unionByName(unparsed).groupBy("source_id", "query").agg(
-        F.sum("n").cast("long").alias("match_count"))
+    return parsed.unionByName(unparsed)
+
+
+def substring_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per asked-for text query and source: entries whose document text contains it.
+
+    The distinct queries are evaluated together on each entry, a chunk of them
+    per pass, in one expression; unparsed entries match every query.
+    """
+    store = LogStore.of(spark, tables_dir)
+    chunks = _query_chunks(_text_queries(store))
+    if not chunks:
+        return spark.createDataFrame([], "source_id string, query string, match_count long")
+    entries = store.entries()
+    counts = [_substring_counts(entries, chunk) for chunk in chunks]
+    combined = counts[0]
+    for more in counts[1:]:
+        combined = combined.unionByName(more)
+    return combined.groupBy("source_id", "query").agg(F.sum("n").cast("long").alias("match_count"))
 
 
 # --- request answering ---------------------------------------------------------

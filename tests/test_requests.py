@@ -112,3 +112,11 @@ def test_next_cursor(spark, case):
     want = sorted((rid, direction[rid], rows[-1][1]) for rid, rows in pages.items() if rows and rows[-1][2])
     got = sorted(tuple(r) for r in search.preview_next_cursor(spark, folder).collect())
     assert got == want
+
+
+def test_substring_search_in_chunks(spark, monkeypatch):
+    folder = data_dir("sf0.001")
+    whole = sorted(tuple(r) for r in search.substring_search(spark, folder).collect())
+    monkeypatch.setattr(search, "MAX_INLINE_QUERIES", 2)
+    chunked = sorted(tuple(r) for r in search.substring_search(spark, folder).collect())
+    assert chunked == whole and whole
