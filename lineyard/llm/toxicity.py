@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lineyard.llm.hashing import FACTOR, Slices, mixed
 from lineyard.llm.tables import Batches, held_out, read
 from lineyard.llm.training import labelled_sample
 
@@ -20,35 +21,17 @@ BUCKETS = 1 << 20
 TEXTS_PER_CLASS = 8000
 PASSES = 5
 
-_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(int(_FACTOR), -1, 1 << 64))
 _WORD_BYTES = np.array([chr(b).isalnum() or b > 127 for b in range(256)])
 
 
-class _Powers:
-    """Powers of the hash factor and of its inverse, as far as the longest text needs."""
-
-    up = down = np.ones(1, np.uint64)
-
-    @classmethod
-    def to(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(cls.up) < n:
-            size = max(n, 2 * len(cls.up), 1 << 16)
-            cls.up, cls.down = (np.concatenate([[np.uint64(1)], np.multiply.accumulate(np.full(size, f))])
-                                for f in (_FACTOR, _INVERSE))
-        return cls.up, cls.down
-
-
 def word_hashes(text: str) -> np.ndarray:
     """A 64-bit hash of each word (letters and digits, in lower case) of a text."""
     data = np.frombuffer(text.lower().encode(), np.uint8)
     if not len(data):
         return np.zeros(0, np.uint64)
-    up, down = _Powers.to(len(data) + 1)
     inside = np.concatenate([[False], _WORD_BYTES[data], [False]])
     start, end = np.flatnonzero(np.diff(inside.astype(np.int8))).reshape(-1, 2).T
-    sums = np.concatenate([[np.uint64(0)], np.cumsum((data + np.uint64(1)) * up[:len(data)])])
-    return (sums[end] - sums[start]) * down[start]
+    return Slices(data)(start, end)
 
 
 def features(text: str) -> np.ndarray:
@@ -57,8 +40,7 @@ def features(text: str) -> np.ndarray:
     grams = np.concatenate([
         word, word[:-1] * np.uint64(3) + word[1:] * np.uint64(5) + np.uint64(1),
         word[:-2] * np.uint64(7) + word[2:] * np.uint64(11) + np.uint64(2)])
-    grams = (grams ^ (grams >> np.uint64(31))) * _FACTOR
-    return np.unique(grams >> np.uint64(64 - 20)).astype(np.int32)
+    return np.unique(mixed(grams) >> np.uint64(64 - 20)).astype(np.int32)
 
 
 def train(examples: list[tuple[np.ndarray, int]], passes: int = PASSES, rate: float = 1.0, smooth: float = 1.0,
@@ -71,7 +53,7 @@ def train(examples: list[tuple[np.ndarray, int]], passes: int = PASSES, rate: fl
         return -pull / ((smooth + np.sqrt(n[i])) / rate + l2)
 
     for turn in range(passes):
-        for k in np.argsort(np.arange(1, len(examples) + 1, dtype=np.uint64) * (_FACTOR << np.uint64(turn))):
+        for k in np.argsort(np.arange(1, len(examples) + 1, dtype=np.uint64) * (FACTOR << np.uint64(turn))):
             i, label = examples[k]
             i = np.append(i, BUCKETS)
             w = weights(i)
