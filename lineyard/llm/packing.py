@@ -192,8 +192,13 @@ def pack(pieces: DataFrame, length: int = SEQUENCE_TOKENS) -> DataFrame:
         "_size", "_rank", "_from", "_to", "_each", "_first")
 
 
-def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pack all documents into sequences; each piece with a checksum of its ids."""
-    pieces = token_pieces(read(spark, tables_dir, "documents"), default_tokenizer())
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
+def packed(docs: DataFrame) -> DataFrame:
+    """Tokenise and pack documents; each piece with a checksum of its ids in their place."""
+    pieces = token_pieces(docs, default_tokenizer()).withColumn("ids_crc32", F.crc32("ids"))
+    return pack(pieces.drop("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack all documents into sequences."""
+    return packed(read(spark, tables_dir, "documents"))

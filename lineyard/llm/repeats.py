@@ -215,12 +215,14 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     A character that is cut in two by the edge of a passage goes with it. Null texts
     stay null; a document of which nothing is left has an empty text.
     """
+    columns = docs.columns
+
     def run(batches: Batches) -> Batches:
         for batch in batches:
             spans = batch.column("_repeats").to_pylist()
             texts = [kept(t, s)[0].decode("utf-8", "ignore") if s else text for t, s, text in zip(
                 texts_of(batch), spans, batch.column("text").to_pylist())]
-            yield with_text(batch.select(docs.columns), texts)
+            yield with_text(batch.select(columns), texts)
 
     return with_repeats(docs).mapInArrow(run, docs.schema)
 
