@@ -4,7 +4,7 @@ A byte goes if a string of ``WINDOW`` bytes that covers it also starts earlier:
 document with a smaller id, or further up in the same one. The corpus never meets in
 one place:
 
-1. Every window is filed under an anchor, the 32 bytes in it whose hash is smallest, so
+1. Every window is filed under an anchor, the 20 bytes in it whose hash is smallest, so
    that equal windows have equal anchors. Neighbouring windows mostly share theirs and
    form one stretch of text.
 2. Of equal stretches within a batch only the first goes on; the others repeat it.
@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ from lineyard.llm.induced_sort import suffix_order
 from lineyard.llm.tables import Batches, read, stored, texts_of, with_text
 
 WINDOW = 100
-ANCHOR = 32
+ANCHOR = 20
 # Bytes of text that are suffix-sorted together; only equal anchors can make it more.
 SHARD_BYTES = 4_000_000
 NO_ID = (1 << 63) - 1
@@ -107,6 +108,32 @@ def _anchored(batches: Batches) -> Batches:
         yield pa.RecordBatch.from_pydict({**{c: batch.column(c).take(pa.array(rows)) for c in KEY}, **columns})
 
 
+def _shared(batches: Batches) -> Batches:
+    """Of stretches in anchor order those whose anchor also stands elsewhere, and all rows without one.
+
+    Copies of a whole text have the same anchors in the same places; those alone don't
+    count. Only the rows of an anchor not yet known to be shared are held back.
+    """
+    held, known = None, None
+    for batch in batches:
+        repeats = batch.column("anchor").is_null()
+        yield batch.filter(repeats)
+        batch = batch.filter(pc.invert(repeats))
+        if held is not None:
+            batch = pa.concat_batches([held, batch])
+        if not batch.num_rows:
+            continue
+        anchor, text_hash, start = (batch.column(c).to_numpy() for c in ("anchor", "_text_hash", "start"))
+        group = np.concatenate([[0], np.flatnonzero(np.diff(anchor)) + 1])
+        rows = np.diff(np.append(group, len(anchor)))
+        first = np.repeat(group, rows)
+        shared = np.logical_or.reduceat((text_hash != text_hash[first]) | (start != start[first]), group)
+        shared[0] |= anchor[0] == known
+        yield batch.filter(pa.array(np.repeat(shared, rows)))
+        known = anchor[-1] if shared[-1] else None
+        held = None if shared[-1] else batch.slice(int(group[-1]))
+
+
 def _cut_out(batches: Batches) -> Batches:
     """The bytes of each document's stretches."""
     for batch in batches:
@@ -179,17 +206,17 @@ def with_repeats(docs: DataFrame) -> DataFrame:
     marked = keyed(docs)
     texts = marked.select(*KEY, F.col("text").cast("string"))
     key = "_order long, _text_hash long"
-    found = stored(texts.mapInArrow(_anchored, f"{key}, anchor long, start long, end long"), "stretches")
-    place = F.struct("_text_hash", "start")
-    shared = found.filter("anchor is not null").groupBy("anchor").agg(
-        F.min(place).alias("low"), F.max(place).alias("high")).filter("low != high")
+    row = f"{key}, anchor long, start long, end long"
+    # The first step leaves at most one of equal stretches per batch, so that no anchor has many rows.
+    dealt = texts.mapInArrow(_anchored, row).repartition(F.coalesce("anchor", F.xxhash64(*KEY)))
+    found = stored(dealt.sortWithinPartitions("anchor").mapInArrow(_shared, row), "stretches")
     # Copies of a whole text have all their windows in the first one.
     copies = texts.filter(F.octet_length("text") >= WINDOW).select(*KEY, F.octet_length("text").cast("long").alias("end"))
     first_copy = copies.groupBy("_text_hash", "end").agg(F.min("_order").alias("first"), F.count("*").alias("n"))
     copies = copies.join(first_copy.filter("n > 1"), ["_text_hash", "end"]).filter("_order > first").select(
         *KEY, F.lit(0).cast("long").alias("start"), "end").distinct()
     copies = stored(copies, "copies")
-    wanted = found.join(shared.select("anchor"), "anchor").groupBy(*KEY).agg(
+    wanted = found.filter("anchor is not null").groupBy(*KEY).agg(
         F.collect_list(F.struct("anchor", "start", "end")).alias("_stretches")).join(copies, KEY, "left_anti")
     cut = texts.join(wanted.hint("shuffle_hash"), KEY).mapInArrow(
         _cut_out, f"{key}, anchor long, start long, data binary")
