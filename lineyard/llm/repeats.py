@@ -16,6 +16,7 @@ one place:
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,7 +32,7 @@ from lineyard.llm.tables import Batches, read, stored, texts_of, with_text
 WINDOW = 100
 ANCHOR = 20
 # Bytes of text that are suffix-sorted together; only equal anchors can make it more.
-SHARD_BYTES = 4_000_000
+SHARD_BYTES = 8_000_000
 NO_ID = (1 << 63) - 1
 
 KEY = ["_order", "_text_hash"]
@@ -145,9 +146,27 @@ def _cut_out(batches: Batches) -> Batches:
             "start": pa.array(start, pa.int64()), "data": pa.array(data, pa.binary())})
 
 
-def repeats_in(rows: list[tuple[int, int, int, bytes]]) -> list[tuple[int, int, int, int]]:
-    """Of stretches (order, text hash, start, bytes): the spans that repeat an earlier window."""
-    rows = sorted(set(rows))
+def repeats_in(rows: list[tuple[int, int, int, bytes, int]]) -> list[tuple[int, int, int, int]]:
+    """Of stretches (order, text hash, start, bytes, anchor): the spans that repeat an earlier window.
+
+    Equal stretches repeat the first of them as a whole. Windows of different ones are
+    compared by sorting, unless a stretch is the only one left with its anchor: two
+    equal windows never share one occurrence of it.
+    """
+    seen, different, spans = set(), [], []
+    for row in sorted(set(rows)):
+        if row[3] in seen:
+            spans.append((*row[:3], row[2] + len(row[3])))
+        else:
+            seen.add(row[3])
+            different.append(row)
+    per_anchor = Counter(row[4] for row in different)
+    rows = [row for row in different if per_anchor[row[4]] > 1]
+    return spans + _windows_again(rows) if rows else spans
+
+
+def _windows_again(rows: list[tuple[int, int, int, bytes, int]]) -> list[tuple[int, int, int, int]]:
+    """Suffix-sort stretches that are all different and come in corpus order."""
     sizes = np.fromiter((len(r[3]) for r in rows), np.int64, len(rows))
     data = np.frombuffer(b"\0".join(r[3] for r in rows) + b"\0" * 8, np.uint8)
     base = np.cumsum(sizes + 1) - sizes - 1
@@ -175,7 +194,7 @@ def repeats_in(rows: list[tuple[int, int, int, bytes]]) -> list[tuple[int, int,
             for r, a, b in zip((start >> 40).tolist(), start.tolist(), end.tolist())]
 
 
-def _shards(batches: Batches) -> Iterator[list[tuple[int, int, int, bytes]]]:
+def _shards(batches: Batches) -> Iterator[list[tuple[int, int, int, bytes, int]]]:
     """Stretches in anchor order, as many together as a shard may hold."""
     rows, size, current = [], 0, None
     for batch in batches:
@@ -183,7 +202,7 @@ def _shards(batches: Batches) -> Iterator[list[tuple[int, int, int, bytes]]]:
             if size >= SHARD_BYTES and anchor != current:
                 yield rows
                 rows, size = [], 0
-            rows.append(tuple(row))
+            rows.append((*row, anchor))
             size += len(row[3])
             current = anchor
     if rows:
