@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from lineyard.llm.tables import Batches, read, texts_of
+from lineyard.llm.tables import Batches, in_slices, read, texts_of
 from lineyard.llm.word_table import WordTable, take_runs
 
 
@@ -179,7 +179,7 @@ def encode(df: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids")
     """
     def run(batches: Batches) -> Batches:
         table = _encoder(tokenizer)[1]
-        for batch in batches:
+        for batch in in_slices(batches, text):
             flat, counts = table.encode(texts_of(batch, text))
             ends = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
             yield _append(batch, ids, pa.ListArray.from_arrays(ends, pa.array(flat, pa.int32())))

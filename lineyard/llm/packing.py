@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lineyard.llm.bpe import default_tokenizer
-from lineyard.llm.tables import Batches, read, stored, texts_of
+from lineyard.llm.tables import Batches, in_slices, read, stored, texts_of
 from lineyard.llm.word_table import WordTable
 from lineyard.operators.numbering import dense_numbers
 
@@ -45,7 +46,7 @@ def _words(path: str) -> WordTable:
     def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         counts = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter((i for one in ids for i in one), np.int32, int(counts.sum())), counts
+        return np.fromiter(chain.from_iterable(ids), np.int32, int(counts.sum())), counts
 
     return WordTable(encode)
 
@@ -58,7 +59,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS)
     alone. Repeated rows are documents of their own.
     """
     def run(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in in_slices(batches):
             flat, counts = _words(tokenizer).encode(texts_of(batch))
             ends = np.cumsum(counts)
             flat = np.insert(flat, ends, END_OF_DOCUMENT).astype("<i4")

@@ -2,16 +2,23 @@
 
 A tokenizer that drops white space gives every blank-separated word the same ids
 wherever it stands. A worker process therefore encodes each distinct word once
-and looks all other occurrences up, in numpy, for whole batches of texts.
+and looks all other occurrences up, in numpy, for whole batches of texts. The table is
+for tokenizers that also ignore case and never join letters or digits with marks, so
+that "Word," needs no entry besides "word" and ",".
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
 
+# A full stop or comma at a word's end that follows anything but a letter or digit, and
+# so may belong to a longer run of marks. Two-byte letters are those of Latin-1.
+_IN_RUN = re.compile(rb"(?<![a-z0-9])(?<!\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])[.,] ")
+
 # Words a worker remembers; the table starts again when it is full.
 MAX_WORDS = 600_000
 
@@ -31,6 +38,17 @@ class _Numbers(dict):
         return number
 
 
+def words_of(text: bytes) -> list[bytes]:
+    """The parts of a text that are encoded one by one."""
+    if b"<|" in text:  # special tokens are told by their case
+        return text.split()
+    text = text.lower()  # A-Z
+    if not _IN_RUN.search(text):
+        text = text.replace(b". ", b" . ").replace(b", ", b" , ")
+    # bytes.split() cuts at ASCII white space only, which never lies inside a token.
+    return text.split()
+
+
 class WordTable:
     """Ids of whole texts from ``encode_words(words) -> (ids, ids per word)``."""
 
@@ -47,8 +65,7 @@ class WordTable:
         """All ids of the texts one after another, and the number of ids of each text."""
         if len(self._numbers) > MAX_WORDS:
             self._clear()
-        # bytes.split() cuts at ASCII white space only, which never lies inside a token.
-        words = [text.split() for text in texts]
+        words = [words_of(text) for text in texts]
         per_text = np.fromiter(map(len, words), np.int64, len(words))
         known = len(self._numbers)
         number = np.fromiter(map(self._numbers.__getitem__, chain.from_iterable(words)),
