@@ -20,7 +20,7 @@ import numpy as np
 _IN_RUN = re.compile(rb"(?<![a-z0-9])(?<!\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])[.,] ")
 
 # Words a worker remembers; the table starts again when it is full.
-MAX_WORDS = 600_000
+MAX_WORDS = 1_000_000
 
 
 def take_runs(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray, runs: np.ndarray) -> np.ndarray:
