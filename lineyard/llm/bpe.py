@@ -50,9 +50,7 @@ class PairIndexEncoder:
         suffix = spec["model"]["end_of_word_suffix"] or ""
         self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._special_pattern = re.compile("(" + "|".join(map(re.escape, self._special)) + ")")
-        self.tokens = [""] * (max([*vocab.values(), *self._special.values()]) + 1)
-        for token, number in [*vocab.items(), *self._special.items()]:
-            self.tokens[number] = token
+        self._symbols = max(vocab.values()) + 1
         # Symbol of each character inside a word and at its end, by code point.
         letters = [c for c in vocab if len(c) == 1]
         self._inner, self._last = np.zeros((2, max(map(ord, letters)) + 1), np.int64)
@@ -68,7 +66,7 @@ class PairIndexEncoder:
         self._keys = keys[self._by_key]
 
     def _key(self, left, right):
-        return left * len(self.tokens) + right
+        return left * self._symbols + right
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Merge rank of each pair of symbols, -1 where they don't merge."""
@@ -155,10 +153,21 @@ def _apart(i: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def _encoder(path: str) -> tuple[PairIndexEncoder, WordTable]:
+def _table(path: str) -> WordTable:
     """One encoder per worker process and file; it keeps its words between tasks."""
-    encoder = PairIndexEncoder(path)
-    return encoder, WordTable(encoder.encode_words)
+    return WordTable(PairIndexEncoder(path).encode_words, max_words=400_000)
+
+
+@lru_cache(maxsize=2)
+def _tokens(path: str) -> pa.Array:
+    """The text of each token id, special ones included."""
+    with open(path, encoding="utf-8") as f:
+        spec = json.load(f)
+    ids = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
+    tokens = [""] * (max(ids.values()) + 1)
+    for token, number in ids.items():
+        tokens[number] = token
+    return pa.array(tokens, pa.string())
 
 
 def _with_field(df: DataFrame, name: str, kind) -> StructType:
@@ -178,7 +187,7 @@ def encode(df: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids")
     replaced; rows, repeated ones included, stay as they are.
     """
     def run(batches: Batches) -> Batches:
-        table = _encoder(tokenizer)[1]
+        table = _table(tokenizer)
         for batch in in_slices(batches, text):
             flat, counts = table.encode(texts_of(batch, text))
             ends = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
@@ -194,7 +203,7 @@ def decode(df: DataFrame, tokenizer: str, ids: str = "ids", text: str = "decoded
     gives null, an empty array an empty text.
     """
     def run(batches: Batches) -> Batches:
-        tokens = pa.array(_encoder(tokenizer)[0].tokens, pa.string())
+        tokens = _tokens(tokenizer)
         for batch in batches:
             lists = batch.column(ids)
             words = pa.ListArray.from_arrays(lists.offsets, tokens.take(lists.values), mask=lists.is_null()) \

@@ -52,8 +52,9 @@ def words_of(text: bytes) -> list[bytes]:
 class WordTable:
     """Ids of whole texts from ``encode_words(words) -> (ids, ids per word)``."""
 
-    def __init__(self, encode_words: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
+    def __init__(self, encode_words: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], max_words: int = MAX_WORDS):
         self._encode_words = encode_words
+        self._max_words = max_words
         self._clear()
 
     def _clear(self) -> None:
@@ -63,7 +64,7 @@ class WordTable:
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts one after another, and the number of ids of each text."""
-        if len(self._numbers) > MAX_WORDS:
+        if len(self._numbers) > self._max_words:
             self._clear()
         words = [words_of(text) for text in texts]
         per_text = np.fromiter(map(len, words), np.int64, len(words))
