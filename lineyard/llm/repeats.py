@@ -27,12 +27,12 @@ from pyspark.sql import functions as F
 
 from lineyard.llm.hashing import Slices, mixed
 from lineyard.llm.induced_sort import suffix_order
-from lineyard.llm.tables import Batches, read, stored, texts_of, with_text
+from lineyard.llm.tables import Batches, in_slices, read, stored, texts_of, with_text
 
 WINDOW = 100
 ANCHOR = 20
 # Bytes of text that are suffix-sorted together; only equal anchors can make it more.
-SHARD_BYTES = 8_000_000
+SHARD_BYTES = 3_000_000
 NO_ID = (1 << 63) - 1
 
 KEY = ["_order", "_text_hash"]
@@ -76,7 +76,7 @@ def runs(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _anchored(batches: Batches) -> Batches:
     """Stretches with their anchors, and, without an anchor, the spans that repeat another in the batch."""
-    for batch in batches:
+    for batch in in_slices(batches, most=16_000_000):
         texts = texts_of(batch)
         found = [(n, stretches(np.frombuffer(t, np.uint8))) for n, t in enumerate(texts) if len(t) >= WINDOW]
         if not found:
@@ -137,7 +137,7 @@ def _shared(batches: Batches) -> Batches:
 
 def _cut_out(batches: Batches) -> Batches:
     """The bytes of each document's stretches."""
-    for batch in batches:
+    for batch in in_slices(batches):
         rows = [(i, s["anchor"], s["start"], t[s["start"]:s["end"]])
                 for i, (t, wanted) in enumerate(zip(texts_of(batch), batch.column("_stretches").to_pylist())) for s in wanted]
         doc, anchor, start, data = zip(*rows) if rows else ((), (), (), ())
