@@ -31,6 +31,15 @@ LEAF_TYPE = T.StructType([
     T.StructField("is_empty", T.BooleanType()),
 ])
 
+EVENT_TYPE = T.StructType([
+    T.StructField("raw_timestamp", T.StringType()),
+    T.StructField("timestamp_text", T.StringType()),
+    T.StructField("user", T.StringType()),
+    T.StructField("action", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField("flag", T.BooleanType()),
+])
+
 ANALYSIS_FIELDS = [
     T.StructField("is_parsed", T.BooleanType()),
     T.StructField("parse_error", T.StringType()),
@@ -42,6 +51,7 @@ ANALYSIS_FIELDS = [
     T.StructField("replacements", T.LongType()),
     T.StructField("header_slots", T.ArrayType(SLOT_TYPE)),
     T.StructField("header_leaves", T.ArrayType(LEAF_TYPE)),
+    T.StructField("event", EVENT_TYPE),
 ]
 
 _SLOT_ARROW = pa.list_(pa.struct([(f.name, pa.string()) for f in SLOT_TYPE.fields]))
@@ -49,8 +59,9 @@ _LEAF_ARROW = pa.list_(pa.struct([
     ("field_path", pa.string()), ("field_key", pa.string()), ("value_type", pa.string()),
     ("value_text", pa.string()), ("is_null", pa.bool_()), ("is_empty", pa.bool_()),
 ]))
+_EVENT_ARROW = pa.struct(list(zip(EVENT_TYPE.names, [pa.string()] * 4 + [pa.float64(), pa.bool_()])))
 _ARROW_TYPES = [pa.bool_(), pa.string(), pa.string(), pa.string(), pa.int32(), pa.int64(),
-                pa.int64(), pa.int64(), _SLOT_ARROW, _LEAF_ARROW]
+                pa.int64(), pa.int64(), _SLOT_ARROW, _LEAF_ARROW, _EVENT_ARROW]
 
 _safe = jsondoc.storable
 
@@ -59,7 +70,7 @@ def analyze_text(text):
     """Analysis tuple of one trimmed line, in ``ANALYSIS_FIELDS`` order."""
     ok, error, doc = jsondoc.parse(text)
     if not ok:
-        return (False, error, None, None, None, None, None, None, None, None)
+        return (False, error) + (None,) * (len(ANALYSIS_FIELDS) - 2)
     doc, slots, changed, replaced = jsondoc.clean(doc)
     depth, leaves = jsondoc.depth_and_leaves(doc)
     slot_rows = [
@@ -71,15 +82,16 @@ def analyze_text(text):
          "value_text": _safe(v), "is_null": n, "is_empty": e}
         for p, k, t, v, n, e in jsondoc.header_leaves(doc)
     ]
+    event = dict(zip(EVENT_TYPE.names, (_safe(m) if isinstance(m, str) else m for m in jsondoc.event_members(doc))))
     return (True, None, jsondoc.dumps(doc), jsondoc.root_type(doc), depth, leaves,
-            changed, replaced, slot_rows, leaf_rows)
+            changed, replaced, slot_rows, leaf_rows, event)
 
 
 def _analyze_batches(text_col):
     def run(batches):
         for batch in batches:
             texts = batch.column(text_col).to_pylist()
-            results = [analyze_text(t) if t is not None else (None,) * 10 for t in texts]
+            results = [analyze_text(t) if t is not None else (None,) * len(ANALYSIS_FIELDS) for t in texts]
             columns = list(zip(*results)) if results else [[] for _ in _ARROW_TYPES]
             arrays = [pa.array(list(col), type=typ) for col, typ in zip(columns, _ARROW_TYPES)]
             yield pa.RecordBatch.from_arrays(

@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import json
 import re
+from json.decoder import scanstring
 from json.encoder import encode_basestring
 
 
@@ -54,12 +55,78 @@ def parse(text):
     characters inside strings are errors, as in a strict JSON reader.
     """
     try:
-        value, _ = _DECODER.raw_decode(text)
+        try:
+            value, _ = _DECODER.raw_decode(text)
+        except RecursionError:
+            value = _parse_nested(text)
         return True, None, value
-    except (ValueError, RecursionError) as exc:
+    except ValueError as exc:
         return False, f"invalid JSON: {exc}", None
 
 
+_BLANKS = re.compile(r"[ \t\n\r]*")
+_ATOM = re.compile(r'"|-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][-+]?\d+)?|true|false|null', re.ASCII)
+_LITERALS = {"true": True, "false": False, "null": None}
+
+
+def _parse_nested(text):
+    """The first value of a text whose nesting is too deep for the decoder.
+
+    Open containers are kept on a list, so that depth costs memory only.
+    """
+    at = 0
+    open_ = []  # containers around the current place, with the member name each waits to fill
+
+    def skip():
+        nonlocal at
+        at = _BLANKS.match(text, at).end()
+        return text[at:at + 1]
+
+    def name():
+        nonlocal at
+        if skip() != '"':
+            raise ValueError(f"expected a member name at {at}")
+        value, at = scanstring(text, at + 1, True)
+        if skip() != ":":
+            raise ValueError(f"expected ':' at {at}")
+        at += 1
+        return value
+
+    while True:
+        char = skip()
+        if char in ("{", "[") and char:
+            at += 1
+            container = JObject() if char == "{" else []
+            if skip() != ("}" if char == "{" else "]"):
+                open_.append((container, name() if char == "{" else None))
+                continue
+            at += 1
+            value = container
+        else:
+            atom = _ATOM.match(text, at)
+            if not atom:
+                raise ValueError(f"expected a value at {at}")
+            at = atom.end()
+            if atom[0] == '"':
+                value, at = scanstring(text, at, True)
+            else:
+                value = _LITERALS[atom[0]] if atom[0] in _LITERALS else RawNumber(atom[0])
+        while open_:  # the value is complete: put it where it belongs
+            container, member = open_.pop()
+            is_object = isinstance(container, JObject)
+            container.append((member, value) if is_object else value)
+            char = skip()
+            at += 1
+            if char == ",":
+                open_.append((container, name() if is_object else None))
+                break
+            if char != ("}" if is_object else "]"):
+                raise ValueError(f"expected ',' or an end at {at - 1}")
+            value = _object_pairs(container) if is_object else container
+        else:
+            return value
+
+
 # --- printable base64 ---------------------------------------------------------
 
 _B64_BODY = re.compile(r"[A-Za-z0-9+/]+={0,2}")
@@ -122,27 +189,21 @@ def storable(text):
     return _SURROGATE.sub("�", text)
 
 
-def _sanitize_tree(node, stats):
-    if isinstance(node, JObject):
-        for i, (name, value) in enumerate(node):
-            if isinstance(value, str) and not isinstance(value, RawNumber):
-                new, n = sanitize_text(value)
-                if n:
-                    node[i] = (name, new)
-                    stats[0] += 1
-                    stats[1] += n
-            elif isinstance(value, list):
-                _sanitize_tree(value, stats)
-    elif isinstance(node, list):
-        for i, value in enumerate(node):
-            if isinstance(value, str) and not isinstance(value, RawNumber):
+def _sanitize_tree(root, stats):
+    waiting = [root]
+    while waiting:
+        node = waiting.pop()
+        named = isinstance(node, JObject)
+        for i, item in enumerate(node):
+            value = item[1] if named else item
+            if isinstance(value, list):
+                waiting.append(value)
+            elif _is_text(value):
                 new, n = sanitize_text(value)
                 if n:
-                    node[i] = new
+                    node[i] = (item[0], new) if named else new
                     stats[0] += 1
                     stats[1] += n
-            elif isinstance(value, list):
-                _sanitize_tree(value, stats)
 
 
 def _is_text(value):
@@ -210,13 +271,35 @@ def _text(node):
     return "null"
 
 
+def _text_nested(root):
+    """As ``_text``, for documents nested too deeply for it."""
+    out, waiting = [], [root]
+    while waiting:
+        node = waiting.pop()
+        if type(node) is tuple:  # text that stands as it is
+            out.append(node[0])
+        elif isinstance(node, list) and node:
+            named = isinstance(node, JObject)
+            waiting.append(("}" if named else "]",))
+            for i in range(len(node) - 1, -1, -1):
+                waiting.append(node[i][1] if named else node[i])
+                waiting.append(("," * (i > 0) + (encode_basestring(node[i][0]) + ":" if named else ""),))
+            out.append("{" if named else "[")
+        else:
+            out.append(_text(node))
+    return "".join(out)
+
+
 def _escape_surrogate(match):
     return "\\u%04x" % ord(match.group())
 
 
 def dumps(node):
     """Compact JSON: no white space, numbers as written, minimal escaping."""
-    text = _text(node)
+    try:
+        text = _text(node)
+    except RecursionError:
+        text = _text_nested(node)
     if _SURROGATE.search(text):
         text = _SURROGATE.sub(_escape_surrogate, text)
     return text
@@ -238,18 +321,18 @@ def root_type(node):
 
 def depth_and_leaves(node):
     """Nesting depth (scalar 0, container 1 + deepest child) and scalar count."""
-    if isinstance(node, JObject):
-        children = [v for _, v in node]
-    elif isinstance(node, list):
-        children = node
-    else:
-        return 0, 1
-    depth, leaves = 0, 0
-    for child in children:
-        d, n = depth_and_leaves(child)
-        depth = max(depth, d)
-        leaves += n
-    return depth + 1, leaves
+    deepest, leaves = 0, 0
+    waiting = [(node, 0)]
+    while waiting:
+        node, depth = waiting.pop()
+        if isinstance(node, list):
+            depth += 1
+            children = [v for _, v in node] if isinstance(node, JObject) else node
+            waiting.extend((child, depth) for child in children)
+        else:
+            leaves += 1
+        deepest = max(deepest, depth)
+    return deepest, leaves
 
 
 def _scalar(value):
@@ -293,19 +376,32 @@ def annotate_base64(doc):
     and give array positions as ``[i]``.
     """
     rows = []
-
-    def walk(node, path, below):
+    waiting = [(doc, "", False)]
+    while waiting:
+        node, path, below = waiting.pop()
         if isinstance(node, JObject):
-            for name, value in node:
-                child = f"{path}.{name}" if path else name
-                walk(value, child, below or name.lower() in _AUTH_KEYS)
+            waiting.extend((value, f"{path}.{name}" if path else name, below or name.lower() in _AUTH_KEYS)
+                           for name, value in reversed(node))
         elif isinstance(node, list):
-            for i, value in enumerate(node):
-                walk(value, f"{path}[{i}]", below)
+            waiting.extend((node[i], f"{path}[{i}]", below) for i in range(len(node) - 1, -1, -1))
         elif below and _is_text(node):
             decoded = printable_base64(node)
             if decoded is not None:
                 rows.append((path, node, decoded))
-
-    walk(doc, "", False)
     return rows
+
+
+def event_members(doc):
+    """What jobs ask of an event: (timestamp as JSON, its text, user, action, value, flag).
+
+    Each is None where the member is missing or of another type; numbers keep the text
+    they were written with.
+    """
+    members = dict(doc) if isinstance(doc, JObject) else {}
+    details = members.get("details")
+    details = dict(details) if isinstance(details, JObject) else {}
+    time = members.get("timestamp")
+    value, flag = details.get("value"), details.get("flag")
+    return (dumps(time) if "timestamp" in members else None, str(time) if isinstance(time, str) else None,
+            *(members[name] if _is_text(members.get(name)) else None for name in ("user", "action")),
+            float(value) if isinstance(value, RawNumber) else None, flag if isinstance(flag, bool) else None)

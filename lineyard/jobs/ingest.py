@@ -200,9 +200,9 @@ def invalid_utf8_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     Validity is checked in the JVM; only the invalid values go through Python to
     locate the first bad sequence.
     """
-    records = topics.distinct_records(read_table(spark, tables_dir, "topic_records"))
+    records = read_table(spark, tables_dir, "topic_records")
     bad = records.filter(F.col("value").isNotNull() & ~F.is_valid_utf8(F.col("value").cast("string")))
-    shaped = bad.select("topic", "partition", "offset", "value",
+    shaped = topics.distinct_records(bad).select("topic", "partition", "offset", "value",
                         F.octet_length("value").cast("long").alias("value_bytes"))
     return shaped.mapInArrow(_first_bad_batches,
                              "topic string, partition int, offset long, value_bytes long, first_bad_byte long")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from lineyard.functions.text import code_points, document_store_terms, store_terms, trim_control
 from lineyard.operators import filters as flt
-from lineyard.operators.documents import document
 from lineyard.operators.numbering import dense_numbers
 from lineyard.plans.publish import publish_state, upsert
 from lineyard.session import new_shared_path, shared_dir
@@ -368,7 +367,7 @@ def answer_preview_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     chars = code_points(F.col("raw_line"))
     return out.select(
         "request_id", F.col("rank").cast("int").alias("rank"), "source_id", "line_no",
-        F.to_json(F.try_variant_get(document(F.col("cleaned_json")), "$.headers", "variant")).alias("headers_json"),
+        F.to_json(F.try_variant_get(F.try_parse_json("cleaned_json"), "$.headers", "variant")).alias("headers_json"),
         F.when(~F.col("is_parsed"), F.substring("raw_line", 1, SNIPPET_CHARS)).alias("raw_snippet"),
         F.when(~F.col("is_parsed"), chars > SNIPPET_CHARS).alias("raw_truncated"),
         (F.col("_rows") == F.col("page_size")).alias("page_full"),

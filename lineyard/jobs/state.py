@@ -9,7 +9,7 @@ from lineyard.functions.display import size_text
 from lineyard.functions.text import is_kafka_mode
 from lineyard.operators import filters as flt
 from lineyard.plans.admin import RESTARTS, recognised, replay_commands
-from lineyard.plans.publish import WRITE_SPREAD, publish_state
+from lineyard.plans.publish import publish_state, spread
 from lineyard.session import new_shared_path
 from lineyard.sources import files
 from lineyard.sources.entries import LogStore, field_index
@@ -253,7 +253,7 @@ def rebuild_indexes(spark: SparkSession, entries: DataFrame, checkpoints: DataFr
 
 def write_clustered_by_revision(rows: DataFrame, path: str) -> None:
     """Field-index rows under (source_id, indexed_revision), sorted by key in files."""
-    (rows.repartition(WRITE_SPREAD, "source_id", "field_key", "line_no")
+    (spread(rows, "source_id", "field_key", "line_no")
      .sortWithinPartitions("source_id", "field_key", "line_no")
      .write.mode("overwrite").partitionBy("source_id", "indexed_revision").parquet(path))
 

@@ -1,57 +1,21 @@
-"""Reading root members of cleaned documents with Spark's VARIANT functions."""
+"""Events: the members of a document that say who did what and when."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineyard.functions.timestamps import parse_event_time
 
 
-def document(cleaned_json: Column) -> Column:
-    """The cleaned document as a VARIANT (names are unique after cleaning)."""
-    return F.try_parse_json(cleaned_json)
-
-
-def member_type(doc: Column, path: str) -> Column:
-    """Variant type name of a member ('STRING', 'BOOLEAN', 'BIGINT', ...), or null."""
-    return F.schema_of_variant(F.try_variant_get(doc, path, "variant"))
-
-
-def string_member(doc: Column, path: str) -> Column:
-    """The member's value when it is a JSON string, else null."""
-    return F.when(member_type(doc, path) == "STRING", F.try_variant_get(doc, path, "string"))
-
-
-def number_member(doc: Column, path: str) -> Column:
-    """The member's value as double when it is a JSON number, else null."""
-    t = member_type(doc, path)
-    is_number = t.startswith("DECIMAL") | t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-    return F.when(is_number, F.try_variant_get(doc, path, "double"))
-
-
-def boolean_member(doc: Column, path: str) -> Column:
-    return F.when(member_type(doc, path) == "BOOLEAN", F.try_variant_get(doc, path, "boolean"))
-
-
-def timestamp_member_text(doc: Column) -> Column:
-    """Text of the root ``timestamp`` member when it is a string or a number."""
-    t = member_type(doc, "$.timestamp")
-    as_json = F.to_json(F.try_variant_get(doc, "$.timestamp", "variant"))
-    return (
-        F.when(t == "STRING", F.try_variant_get(doc, "$.timestamp", "string"))
-        .when(t.isin("BOOLEAN", "VOID") | t.startswith("OBJECT") | t.startswith("ARRAY"), F.lit(None))
-        .when(t.isNotNull(), as_json)
-    )
+def events(entries: DataFrame) -> DataFrame:
+    """Parsed object entries with their members: user, action, value, flag and event_ts."""
+    objects = entries.filter(F.col("is_parsed") & (F.col("root_type") == "object"))
+    return objects.select("source_id", "line_no", "header_slots", "event.*").withColumn(
+        "event_ts", parse_event_time(F.col("timestamp_text")))
 
 
 def event_timestamps(entries: DataFrame) -> DataFrame:
-    """Parsed object entries with a root ``timestamp``: raw text and instant."""
-    objs = entries.filter(F.col("is_parsed") & (F.col("root_type") == "object"))
-    with_doc = objs.select("source_id", "line_no", document(F.col("cleaned_json")).alias("doc"))
-    present = with_doc.filter(member_type(F.col("doc"), "$.timestamp").isNotNull())
-    return present.select(
-        "source_id", "line_no",
-        F.to_json(F.try_variant_get(F.col("doc"), "$.timestamp", "variant")).alias("raw_timestamp"),
-        parse_event_time(timestamp_member_text(F.col("doc"))).alias("event_ts"),
-    )
+    """Parsed object entries with a root ``timestamp``: its JSON as written, and the instant."""
+    return events(entries).filter(F.col("raw_timestamp").isNotNull()).select(
+        "source_id", "line_no", "raw_timestamp", "event_ts")

@@ -26,6 +26,13 @@ def _grouped(blk: list[str]) -> list[Column]:
     return [F.col(c) for c in blk[:-1]] + [F.floor(F.col(blk[-1]) / BLOCK_GROUP)]
 
 
+def _join_blocks(rows: DataFrame, totals: DataFrame, cols: list[str]) -> DataFrame:
+    """Add each block's totals to its rows; null is a block key like any other."""
+    other = {c: f"_of_{c}" for c in cols}
+    same = [F.col(c).eqNullSafe(F.col(o)) for c, o in other.items()]
+    return rows.join(totals.withColumnsRenamed(other), same).drop(*other.values())
+
+
 def blocked_running_sums(
     df: DataFrame,
     keys: Sequence[str],
@@ -78,7 +85,7 @@ def blocked_running_sums(
             *[F.coalesce(F.sum(f"_tot_{name}").over(before), F.lit(0)).alias(f"_start_{name}")
               for name in values],
         )
-    out = local.join(starts, [*keys, *blk])
+    out = _join_blocks(local, starts, [*keys, *blk])
     for name in values:
         total = F.col(f"_start_{name}") + F.col(f"_loc_{name}")
         if not inclusive:
@@ -140,5 +147,5 @@ def blocked_running_extreme(
     else:
         before = Window.partitionBy(*keys).orderBy(*blk).rowsBetween(Window.unboundedPreceding, -1)
         prior = ext.select(*keys, *blk, agg(xext).over(before).alias(xprior))
-    joined = local.join(prior, [*keys, *blk])
+    joined = _join_blocks(local, prior, [*keys, *blk])
     return joined.withColumn(out, pick(F.col(xloc), F.col(xprior))).drop(*blk, xv, xloc, xprior)

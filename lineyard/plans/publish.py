@@ -24,23 +24,21 @@ from pyspark.sql.utils import AnalysisException
 
 from lineyard.session import path_exists
 
-# Files per written table partition step: rows are hashed over this many tasks.
-WRITE_SPREAD = 64
 
-
-def _spread(df: DataFrame, *cols: str) -> DataFrame:
-    return df.repartition(WRITE_SPREAD, *[F.col(c) for c in cols])
+def spread(df: DataFrame, *cols: str) -> DataFrame:
+    """Rows hashed over as many tasks as their measured size asks for."""
+    return df.hint("rebalance", *cols)
 
 
 def write_entries(entries: DataFrame, path: str) -> None:
     """Entries partitioned by source, sorted by line number inside files."""
-    (_spread(entries, "source_id", "line_no").sortWithinPartitions("source_id", "line_no")
+    (spread(entries, "source_id", "line_no").sortWithinPartitions("source_id", "line_no")
      .write.mode("overwrite").partitionBy("source_id").parquet(path))
 
 
 def write_clustered(rows: DataFrame, path: str, key: str) -> None:
     """Index-like rows partitioned by source and sorted by ``key`` inside files."""
-    (_spread(rows, "source_id", key, "line_no").sortWithinPartitions("source_id", key, "line_no")
+    (spread(rows, "source_id", key, "line_no").sortWithinPartitions("source_id", key, "line_no")
      .write.mode("overwrite").partitionBy("source_id").parquet(path))
 
 

@@ -86,3 +86,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def folder_state(spark: SparkSession, path: str) -> list[tuple[str, int, int, int]]:
+    """Name, bytes, files and time of change of each table in a folder."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    tables = []
+    for status in fs.listStatus(hpath):
+        held = fs.getContentSummary(status.getPath())
+        tables.append((status.getPath().getName(), held.getLength(), held.getFileCount(), status.getModificationTime()))
+    return sorted(tables)

@@ -5,7 +5,7 @@ tables all jobs work on: topic and file entries, their union, the field index
 and the term postings. Within one session each derived table is built once,
 checkpointed to the shared folder and shared by every job over the same
 folder, the way a deployed ingest writes the entries table once and queries
-read it.
+read it. When tables of the folder have changed since, all is derived anew.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lineyard.functions.documents import analyze_documents
 from lineyard.operators.filters import text_postings
 from lineyard.sources import files, topics
-from lineyard.session import shared_dir
+from lineyard.session import folder_state, shared_dir
 from lineyard.sources.tables import read_table
 
 def topic_entries(records: DataFrame, registry: DataFrame, base: Column | None = None) -> DataFrame:
@@ -57,7 +57,7 @@ class LogStore:
     """Landed tables of one folder and the tables derived from them."""
 
     _lock = threading.Lock()
-    _stores: dict[tuple[str, str], "LogStore"] = {}
+    _stores: dict[tuple[str, str], tuple[list, "LogStore"]] = {}
 
     def __init__(self, spark: SparkSession, tables_dir: str, materialize: bool = True):
         self.spark = spark
@@ -69,12 +69,13 @@ class LogStore:
 
     @classmethod
     def of(cls, spark: SparkSession, tables_dir: str) -> "LogStore":
-        """The session's shared store for a folder."""
+        """The session's shared store for a folder, a new one when the folder has changed."""
         key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
+        state = folder_state(spark, key[1])
         with cls._lock:
-            if key not in cls._stores:
-                cls._stores[key] = cls(spark, tables_dir)
-            return cls._stores[key]
+            if key not in cls._stores or cls._stores[key][0] != state:
+                cls._stores[key] = state, cls(spark, tables_dir)
+            return cls._stores[key][1]
 
     @classmethod
     def attach(cls, spark: SparkSession, tables_dir: str, published_dir: str) -> "LogStore":

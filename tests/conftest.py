@@ -4,17 +4,13 @@ import tempfile
 
 import pytest
 
+from paths import data_dir
+
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 sys.path.insert(0, ROOT)
 os.environ["PYTHONPATH"] = ROOT + os.pathsep + os.environ.get("PYTHONPATH", "")
 
 
-def data_dir(name: str) -> str:
-    """A table folder under TEST_DATA_DIR (which must be set; no default)."""
-    base = os.environ["TEST_DATA_DIR"]
-    return os.path.join(base, name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from lineyard.session import build_session

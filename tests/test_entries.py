@@ -16,7 +16,7 @@ def rows(df, *cols):
 
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_entries_match_recomputation(spark, name):
-    from conftest import data_dir
+    from paths import data_dir
 
     folder = data_dir(name)
     t = brute.load(folder)

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 import brute
-from conftest import data_dir
+from paths import data_dir
 from lineyard.jobs import ingest
 from lineyard.plans.passes import plan_passes
 from lineyard.sources import files

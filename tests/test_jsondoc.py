@@ -1,6 +1,9 @@
 """The per-document parser, cleaner and describers on hand-written documents."""
 
+import pytest
+
 from lineyard.functions import jsondoc
+from lineyard.functions.documents import ANALYSIS_FIELDS, analyze_text
 
 
 def parsed(text):
@@ -59,18 +62,36 @@ def test_unicode_cleaning_counts_code_units():
     assert changed == 0
 
 
-def test_header_leaves_golden_case():
-    doc = parsed('{"header":{"s":"x","nested":{"status":200,"ok":true,"empty":"","nil":null,"arr":[1],"obj":{}},'
-                 '"arr":[],"obj":{}},"headers":{"name":"v","meta":{"n":1.5,"b":false},"blank":""},'
-                 '"root":1,"body":{"headers":{"x":"y"}}}')
-    rows = jsondoc.header_leaves(doc)
-    assert len(rows) == 9
-    by_path = {r[0]: r for r in rows}
-    assert by_path["header.nested.status"] == ("header.nested.status", "status", "number", "200", False, False)
-    assert by_path["header.nested.nil"][2:] == ("null", None, True, False)
-    assert by_path["header.nested.empty"][2:] == ("string", "", False, True)
-    assert by_path["headers.meta.b"][2:] == ("boolean", "false", False, False)
-    assert jsondoc.header_leaves(parsed('{"header":"x","headers":[1]}')) == []
+def test_leaves_come_from_the_two_header_objects_only():
+    doc = parsed('{"trace":{"id":7},"headers":{"lang":"fr","retry":[{"n":1}],"age":-2.50},'
+                 '"header":{"a":{"b":{"c":null}},"z":""}}')
+    assert jsondoc.header_leaves(doc) == [
+        ("headers.lang", "lang", "string", "fr", False, False),
+        ("headers.age", "age", "number", "-2.50", False, False),
+        ("header.a.b.c", "c", "null", None, True, False),
+        ("header.z", "z", "string", "", False, True)]
+    for root in ('"header"', '[{"header":{"a":1}}]', '{"headers":"plain"}', '{"Header":{"a":1}}'):
+        assert jsondoc.header_leaves(parsed(root)) == []
+
+
+@pytest.mark.parametrize("levels", [1_100, 20_000])
+def test_nesting_has_no_limit(levels):
+    text = '{"timestamp":5.0,"k":' + '[{"a":1.50,"b":' * levels + '"\\u0000"' + "}]" * levels + "} rest"
+    result = dict(zip([f.name for f in ANALYSIS_FIELDS], analyze_text(text)))
+    assert result["is_parsed"] and result["depth"] == 2 * levels + 1 and result["leaves"] == levels + 2
+    assert result["cleaned_json"] == text[:-5].replace("\\u0000", "\ufffd")
+    assert result["event"]["timestamp_text"] == "5.0"
+    assert not jsondoc.parse(text[:-9])[0]
+
+
+@pytest.mark.parametrize("text", ['{"a":[1,-2.5e3,true,null,"x\\n"],"b":{},"a":[]}', "[ ]", " 5", '[1,]', '{"a"}', '{"a":1', "[01]", "tru"])
+def test_both_parsers_agree(text):
+    try:
+        nested = jsondoc.dumps(jsondoc._parse_nested(text))
+    except ValueError:
+        nested = None
+    ok, _, doc = jsondoc.parse(text.lstrip())
+    assert nested == (jsondoc.dumps(doc) if ok else None)
 
 
 def test_depth_and_leaves():

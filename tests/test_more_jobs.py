@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 
 import brute
-from conftest import data_dir
+from paths import data_dir
 from lineyard.functions import jsondoc
 from lineyard.jobs import documents, ingest, profiles
 

@@ -4,7 +4,7 @@ import contextlib
 import io
 import re
 
-from conftest import data_dir
+from paths import data_dir
 from lineyard.jobs import ingest, state
 
 

@@ -1,6 +1,6 @@
 """Written engine tables read back give the same answers as derived ones."""
 
-from conftest import data_dir
+from paths import data_dir
 from lineyard.__main__ import ingest
 from lineyard.jobs import search, state
 from lineyard.plans.publish import latest_version

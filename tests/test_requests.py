@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 import brute
-from conftest import data_dir
+from paths import data_dir
 from lineyard.jobs import search
 from lineyard.operators.filters import like_regex
 

@@ -5,7 +5,7 @@ from collections import defaultdict
 import pytest
 
 import brute
-from conftest import data_dir
+from paths import data_dir
 from lineyard.jobs import state, streams
 
 
