@@ -179,6 +179,23 @@ def _append(batch: pa.RecordBatch, name: str, column: pa.Array) -> pa.RecordBatc
     return pa.RecordBatch.from_pydict({**kept, name: column})
 
 
+def _encoded(batches: Batches, tokenizer: str, text: str, ids: str) -> Batches:
+    table = _table(tokenizer)
+    for batch in in_slices(batches, text):
+        flat, counts = table.encode(texts_of(batch, text))
+        ends = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
+        yield _append(batch, ids, pa.ListArray.from_arrays(ends, pa.array(flat, pa.int32())))
+
+
+def _decoded(batches: Batches, tokenizer: str, ids: str, text: str) -> Batches:
+    tokens = _tokens(tokenizer)
+    for batch in batches:
+        lists = batch.column(ids)
+        mask = lists.is_null() if lists.null_count else None
+        words = pa.ListArray.from_arrays(lists.offsets, tokens.take(lists.values), mask=mask)
+        yield _append(batch, text, pc.binary_join(words, " "))
+
+
 def encode(df: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """Add the token ids of a text column as an array column.
 
@@ -186,14 +203,8 @@ def encode(df: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids")
     Null and blank texts give an empty array; a column already named ``ids`` is
     replaced; rows, repeated ones included, stay as they are.
     """
-    def run(batches: Batches) -> Batches:
-        table = _table(tokenizer)
-        for batch in in_slices(batches, text):
-            flat, counts = table.encode(texts_of(batch, text))
-            ends = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
-            yield _append(batch, ids, pa.ListArray.from_arrays(ends, pa.array(flat, pa.int32())))
-
-    return df.mapInArrow(run, _with_field(df, ids, ArrayType(IntegerType())))
+    return df.mapInArrow(lambda batches: _encoded(batches, tokenizer, text, ids),
+                         _with_field(df, ids, ArrayType(IntegerType())))
 
 
 def decode(df: DataFrame, tokenizer: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
@@ -202,22 +213,22 @@ def decode(df: DataFrame, tokenizer: str, ids: str = "ids", text: str = "decoded
     The tokenizer file has no decoder of its own, so word ends stay marked. Null
     gives null, an empty array an empty text.
     """
+    return df.mapInArrow(lambda batches: _decoded(batches, tokenizer, ids, text), _with_field(df, text, StringType()))
+
+
+def round_trip(df: DataFrame, tokenizer: str) -> DataFrame:
+    """(doc_id, ids, decoded) of documents: ``encode`` and ``decode`` in one pass of the texts."""
     def run(batches: Batches) -> Batches:
-        tokens = _tokens(tokenizer)
-        for batch in batches:
-            lists = batch.column(ids)
-            words = pa.ListArray.from_arrays(lists.offsets, tokens.take(lists.values), mask=lists.is_null()) \
-                if lists.null_count else pa.ListArray.from_arrays(lists.offsets, tokens.take(lists.values))
-            yield _append(batch, text, pc.binary_join(words, " "))
+        for batch in _decoded(_encoded(batches, tokenizer, "text", "ids"), tokenizer, "ids", "decoded"):
+            yield batch.select(["doc_id", "ids", "decoded"])
 
-    return df.mapInArrow(run, _with_field(df, text, StringType()))
+    return df.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+        run, "doc_id long, ids array<int>, decoded string")
 
 
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode and decode every document; return the counts and digests of both results."""
-    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
-    coded = decode(encode(docs, default_tokenizer()).drop("text"), default_tokenizer())
-    return coded.select(
+    return round_trip(read(spark, tables_dir, "documents"), default_tokenizer()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

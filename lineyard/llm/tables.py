@@ -25,7 +25,7 @@ def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     return [t or b"" for t in batch.column(column).cast(pa.binary()).to_pylist()]
 
 
-def in_slices(batches: Batches, column: str = "text", most: int = 8_000_000) -> Batches:
+def in_slices(batches: Batches, column: str = "text", most: int = 3_000_000) -> Batches:
     """The batches in slices of about ``most`` bytes of text; a longer text has one to itself."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)

@@ -20,7 +20,7 @@ import numpy as np
 _IN_RUN = re.compile(rb"(?<![a-z0-9])(?<!\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])[.,] ")
 
 # Words a worker remembers; the table starts again when it is full.
-MAX_WORDS = 1_000_000
+MAX_WORDS = 800_000
 
 
 def take_runs(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray, runs: np.ndarray) -> np.ndarray:
@@ -31,10 +31,14 @@ def take_runs(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray, runs: n
 
 
 class _Numbers(dict):
-    """Numbers words in the order in which they are first asked for."""
+    """Numbers words in the order in which they are first asked for; ``fresh`` lists the latest."""
+
+    def __init__(self):
+        self.fresh: list[bytes] = []
 
     def __missing__(self, word: bytes) -> int:
         number = self[word] = len(self)
+        self.fresh.append(word)
         return number
 
 
@@ -68,12 +72,12 @@ class WordTable:
             self._clear()
         words = [words_of(text) for text in texts]
         per_text = np.fromiter(map(len, words), np.int64, len(words))
-        known = len(self._numbers)
         number = np.fromiter(map(self._numbers.__getitem__, chain.from_iterable(words)),
                              np.int64, int(per_text.sum()))
         del words
-        if len(self._numbers) > known:
-            fresh = [w.decode("utf-8", "replace") for w in list(self._numbers)[known:]]
+        if self._numbers.fresh:
+            fresh = [w.decode("utf-8", "replace") for w in self._numbers.fresh]
+            self._numbers.fresh.clear()
             ids, counts = self._encode_words(fresh)
             self._ids = np.concatenate([self._ids, ids.astype(np.int32)])
             self._sizes = np.concatenate([self._sizes, counts])
