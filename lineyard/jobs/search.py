@@ -189,14 +189,18 @@ class _Answers:
         Payloads without a filter match every entry of their source.
         """
         payloads = payloads.select("source_id", "request_hash").distinct()
-        with_specs = self.req_specs.select("source_id", "request_hash").distinct()
-        unfiltered = payloads.join(with_specs, ["source_id", "request_hash"], "left_anti")
-        every = unfiltered.join(self.store.entries().select("source_id", "line_no"), "source_id")
-        valid = self.validity.filter("valid").select("source_id", "request_hash") \
-            .join(payloads, ["source_id", "request_hash"], "left_semi")
-        hits = self.hits.join(valid, ["source_id", "request_hash"], "left_semi")
+        every = self.unfiltered(payloads).join(self.store.entries().select("source_id", "line_no"), "source_id")
+        hits = self.filtered_lines().join(payloads, ["source_id", "request_hash"], "left_semi")
         return hits.unionByName(every.select("source_id", "request_hash", "line_no"))
 
+    def unfiltered(self, requests: DataFrame) -> DataFrame:
+        """The requests or payloads that have no filter."""
+        return requests.join(self.req_specs, ["source_id", "request_hash"], "left_anti")
+
+    def filtered_lines(self) -> DataFrame:
+        """(source_id, request_hash, line_no) of all matches of valid payloads with filters."""
+        return self.hits.join(self.validity.filter("valid"), ["source_id", "request_hash"], "left_semi")
+
     def payload_counts(self, approximate: bool = False) -> DataFrame:
         """(source_id, request_hash, match_count) of every payload, null if invalid."""
         if approximate not in self._counts:
@@ -350,18 +354,43 @@ def _after_cursor(df: DataFrame) -> DataFrame:
     return df.filter(F.col("cursor_line_no").isNull() | after)
 
 
+def line_pages(requests: DataFrame) -> DataFrame:
+    """One page of lines per request without filters, worked out from the line numbers alone.
+
+    A source's lines are numbered 1 to ``total`` without gaps, so no entry is read.
+    ``requests`` has request_id, source_id, direction, page_size, cursor_line_no and
+    total (null: no lines). Adds ``rank``, ``line_no`` and ``_rows``, the page's length;
+    requests with nothing after their cursor have no rows.
+    """
+    last = F.coalesce("total", F.lit(0))
+    ascending = F.col("direction") == "asc"
+    start = F.coalesce("cursor_line_no", F.when(ascending, F.lit(0)).otherwise(last + 1))
+    start = F.least(F.greatest(start, F.lit(0)), last + 1)
+    left = F.when(ascending, last - start).otherwise(start - 1)
+    pages = requests.withColumn("_start", start).withColumn("_rows", F.least(left, "page_size")).filter("_rows > 0")
+    step = F.when(ascending, F.col("rank")).otherwise(-F.col("rank"))
+    return pages.withColumn("rank", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_rows").cast("long")))) \
+        .withColumn("line_no", F.col("_start") + step) \
+        .select("request_id", "source_id", "line_no", "page_size", "rank", "_rows")
+
+
 def answer_preview_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One page of matches per valid preview request, in line order after its cursor."""
+    """One page of matches per valid preview request, in line order after its cursor.
+
+    Requests with filters rank the matches that ``_Answers`` holds; of the others only
+    the lines of the page itself are looked up.
+    """
     store = LogStore.of(spark, tables_dir)
     ans = _Answers.of(store)
     req = _preview_requests(ans)
-    lines = _preview_lines(ans)
-    candidates = _after_cursor(req.join(lines, ["source_id", "request_hash"]))
+    candidates = _after_cursor(req.join(ans.filtered_lines(), ["source_id", "request_hash"]))
     per_request = Window.partitionBy("request_id")
     rank = F.row_number().over(per_request.orderBy(_sort_key(F.col("direction"))))
     page = candidates.withColumn("rank", rank).filter(F.col("rank") <= MAX_PAGE_LIMIT) \
         .filter(F.col("rank") <= F.col("page_size")) \
-        .withColumn("_rows", F.count(F.lit(1)).over(per_request))
+        .withColumn("_rows", F.count(F.lit(1)).over(per_request)) \
+        .select("request_id", "source_id", "line_no", "page_size", "rank", "_rows")
+    page = page.unionByName(line_pages(ans.unfiltered(req).join(ans.totals, "source_id", "left")))
     entries = store.entries().select("source_id", "line_no", "is_parsed", "raw_line", "cleaned_json")
     out = page.join(entries, ["source_id", "line_no"])
     chars = code_points(F.col("raw_line"))

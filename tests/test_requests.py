@@ -120,3 +120,20 @@ def test_substring_search_in_chunks(spark, monkeypatch):
     monkeypatch.setattr(search, "MAX_INLINE_QUERIES", 2)
     chunked = sorted(tuple(r) for r in search.substring_search(spark, folder).collect())
     assert chunked == whole and whole
+
+
+def test_pages_without_filters_follow_line_numbers(spark):
+    sizes = {"full": 5, "none": None}
+    cursors = [None, -3, 0, 1, 3, 5, 6, 2 ** 63 - 1, -2 ** 63]
+    rows = [(i, source, way, size, cursor, sizes[source]) for i, (source, way, size, cursor) in enumerate(
+        (s, w, n, c) for s in sizes for w in ("asc", "desc") for n in (1, 2, 10) for c in cursors)]
+    asked = spark.createDataFrame(
+        rows, "request_id long, source_id string, direction string, page_size int, cursor_line_no long, total long")
+    want = []
+    for i, _, way, size, cursor, total in rows:
+        lines = [n for n in range(1, (total or 0) + 1)
+                 if cursor is None or (n > cursor if way == "asc" else n < cursor)]
+        page = (lines if way == "asc" else lines[::-1])[:size]
+        want += [(i, rank, n, len(page)) for rank, n in enumerate(page, 1)]
+    got = search.line_pages(asked).select("request_id", "rank", "line_no", "_rows").collect()
+    assert sorted(tuple(r) for r in got) == want
