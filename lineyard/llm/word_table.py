@@ -10,7 +10,7 @@ that "Word," needs no entry besides "word" and ",".
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -19,6 +19,9 @@ import numpy as np
 # so may belong to a longer run of marks. Two-byte letters are those of Latin-1.
 _IN_RUN = re.compile(rb"(?<![a-z0-9])(?<!\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])[.,] ")
 
+# Bytes of text that are split into words at a time.
+PORTION_BYTES = 1_000_000
+
 # Words a worker remembers; the table starts again when it is full.
 MAX_WORDS = 800_000
 
@@ -53,6 +56,30 @@ def words_of(text: bytes) -> list[bytes]:
     return text.split()
 
 
+def portions(texts: list[bytes], most: int = PORTION_BYTES) -> Iterator[tuple[list[bytes], list[int]]]:
+    """The texts in groups of about ``most`` bytes, and which text each part is of.
+
+    Longer texts are cut at a blank, where no token is lost; one without blanks stays whole.
+    """
+    parts, owners, held = [], [], 0
+    for n, text in enumerate(texts):
+        start = 0
+        while True:
+            end = text.find(b" ", start + most) if len(text) - start > most else -1
+            part = text[start:] if end < 0 else text[start:end]
+            parts.append(part)
+            owners.append(n)
+            held += len(part)
+            if held >= most:
+                yield parts, owners
+                parts, owners, held = [], [], 0
+            if end < 0:
+                break
+            start = end
+    if parts:
+        yield parts, owners
+
+
 class WordTable:
     """Ids of whole texts from ``encode_words(words) -> (ids, ids per word)``."""
 
@@ -68,6 +95,14 @@ class WordTable:
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts one after another, and the number of ids of each text."""
+        found, total = [np.zeros(0, np.int32)], np.zeros(len(texts), np.int64)
+        for parts, owners in portions(texts):
+            ids, counts = self._encode(parts)
+            found.append(ids)
+            np.add.at(total, owners, counts)
+        return np.concatenate(found), total
+
+    def _encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         if len(self._numbers) > self._max_words:
             self._clear()
         words = [words_of(text) for text in texts]
