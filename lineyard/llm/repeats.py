@@ -11,6 +11,8 @@ one place:
 3. Stretches whose anchor occurs in no other stretch can't repeat. The rest is dealt out
    by anchor, and each shard is suffix-sorted with disk-backed queues; equal windows
    are then neighbours, and all but the first in document order are repeats.
+4. An anchor can have more different stretches than a shard holds: a common phrase with
+   changing text around it. Their windows are dealt out one by one, by digest.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from __future__ import annotations
 import hashlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +34,7 @@ from lineyard.llm.tables import Batches, in_slices, read, stored, texts_of, with
 
 WINDOW = 100
 ANCHOR = 20
-# Bytes of text that are suffix-sorted together; only equal anchors can make it more.
+# Bytes of text that are suffix-sorted together, and the most that one anchor may add to them.
 SHARD_BYTES = 3_000_000
 NO_ID = (1 << 63) - 1
 
@@ -113,56 +116,83 @@ def _shared(batches: Batches) -> Batches:
     """Of stretches in anchor order those whose anchor also stands elsewhere, and all rows without one.
 
     Copies of a whole text have the same anchors in the same places; those alone don't
-    count. Only the rows of an anchor not yet known to be shared are held back.
+    count. ``common`` says that an anchor has more text than a shard may hold. The rows of
+    an anchor are held back until that is known, so never more than a shard's.
     """
     held, known = None, None
-    for batch in batches:
-        repeats = batch.column("anchor").is_null()
-        yield batch.filter(repeats)
-        batch = batch.filter(pc.invert(repeats))
+    for batch in chain(batches, [None]):
+        at_end = batch is None
+        if not at_end:
+            repeats = batch.column("anchor").is_null()
+            settled = batch.filter(repeats)
+            yield settled.append_column("common", pa.array(np.zeros(settled.num_rows, bool)))
+            batch = batch.filter(pc.invert(repeats))
         if held is not None:
-            batch = pa.concat_batches([held, batch])
-        if not batch.num_rows:
+            batch = held if at_end else pa.concat_batches([held, batch])
+        if batch is None or not batch.num_rows:
             continue
-        anchor, text_hash, start = (batch.column(c).to_numpy() for c in ("anchor", "_text_hash", "start"))
+        anchor, text_hash, start, end = (batch.column(c).to_numpy() for c in ("anchor", "_text_hash", "start", "end"))
         group = np.concatenate([[0], np.flatnonzero(np.diff(anchor)) + 1])
         rows = np.diff(np.append(group, len(anchor)))
         first = np.repeat(group, rows)
-        shared = np.logical_or.reduceat((text_hash != text_hash[first]) | (start != start[first]), group)
-        shared[0] |= anchor[0] == known
-        yield batch.filter(pa.array(np.repeat(shared, rows)))
-        known = anchor[-1] if shared[-1] else None
-        held = None if shared[-1] else batch.slice(int(group[-1]))
+        common = np.add.reduceat(end - start, group) > SHARD_BYTES
+        common[0] |= anchor[0] == known
+        shared = common | np.logical_or.reduceat((text_hash != text_hash[first]) | (start != start[first]), group)
+        known = anchor[-1] if common[-1] else None
+        done = len(anchor) if at_end or common[-1] else int(group[-1])
+        goes_on = np.repeat(shared, rows)[:done]
+        yield batch.slice(0, done).filter(pa.array(goes_on)).append_column(
+            "common", pa.array(np.repeat(common, rows)[:done][goes_on]))
+        held = batch.slice(done) if done < len(anchor) else None
+
+
+def _single_windows(places: list[tuple[int, int, int, int]], texts: list[bytes]) -> Iterator[tuple]:
+    """Each window once, as (row, digest's first bytes, start, end, digest), and without a digest the spans that repeat one.
+
+    ``places`` are (order, text hash, start, row) of windows.
+    """
+    first, again = {}, []
+    for *place, row in sorted(places):
+        start = place[2]
+        digest = hashlib.blake2b(texts[row][start:start + WINDOW], digest_size=16).digest()
+        if digest not in first:
+            first[digest] = place
+            yield row, int.from_bytes(digest[:8], "little", signed=True), start, start + WINDOW, digest
+        elif first[digest] != place:  # a repeated row doesn't repeat itself
+            again.append(row * (1 << 40) + start)
+    again = np.array(sorted(again), np.int64)
+    for start, end in zip(*(x.tolist() for x in runs(again, again + WINDOW))):
+        row = start >> 40
+        yield row, None, start - (row << 40), end - (row << 40), None
 
 
 def _cut_out(batches: Batches) -> Batches:
-    """The bytes of each document's stretches."""
+    """The bytes of each document's stretches; of those with a common anchor the digests of their windows."""
     for batch in in_slices(batches):
-        rows = [(i, s["anchor"], s["start"], t[s["start"]:s["end"]])
-                for i, (t, wanted) in enumerate(zip(texts_of(batch), batch.column("_stretches").to_pylist())) for s in wanted]
-        doc, anchor, start, data = zip(*rows) if rows else ((), (), (), ())
+        texts, rows, places = texts_of(batch), [], []
+        keys = list(zip(*(batch.column(c).to_pylist() for c in KEY)))
+        for i, (t, wanted) in enumerate(zip(texts, batch.column("_stretches").to_pylist())):
+            for s in wanted:
+                if s["common"]:
+                    places += [(*keys[i], at, i) for at in range(s["start"], s["end"] - WINDOW + 1)]
+                else:
+                    rows.append((i, s["anchor"], s["start"], s["end"], t[s["start"]:s["end"]]))
+        rows += _single_windows(places, texts)
+        doc, anchor, start, end, data = zip(*rows) if rows else ((),) * 5
         yield pa.RecordBatch.from_pydict({
             **{c: batch.column(c).take(pa.array(doc, pa.int64())) for c in KEY}, "anchor": pa.array(anchor, pa.int64()),
-            "start": pa.array(start, pa.int64()), "data": pa.array(data, pa.binary())})
+            "start": pa.array(start, pa.int64()), "end": pa.array(end, pa.int64()), "data": pa.array(data, pa.binary())})
 
 
 def repeats_in(rows: list[tuple[int, int, int, bytes, int]]) -> list[tuple[int, int, int, int]]:
-    """Of stretches (order, text hash, start, bytes, anchor): the spans that repeat an earlier window.
+    """Of different stretches (order, text hash, start, bytes, anchor): the spans that repeat an earlier window.
 
-    Equal stretches repeat the first of them as a whole. Windows of different ones are
-    compared by sorting, unless a stretch is the only one left with its anchor: two
-    equal windows never share one occurrence of it.
+    A stretch that is the only one with its anchor is left out: two equal windows never
+    share one occurrence of it. So are digests, which stand for one window each.
     """
-    seen, different, spans = set(), [], []
-    for row in sorted(set(rows)):
-        if row[3] in seen:
-            spans.append((*row[:3], row[2] + len(row[3])))
-        else:
-            seen.add(row[3])
-            different.append(row)
-    per_anchor = Counter(row[4] for row in different)
-    rows = [row for row in different if per_anchor[row[4]] > 1]
-    return spans + _windows_again(rows) if rows else spans
+    per_anchor = Counter(row[4] for row in rows)
+    rows = sorted(row for row in rows if per_anchor[row[4]] > 1 and len(row[3]) >= WINDOW)
+    return _windows_again(rows) if rows else []
 
 
 def _windows_again(rows: list[tuple[int, int, int, bytes, int]]) -> list[tuple[int, int, int, int]]:
@@ -194,26 +224,36 @@ def _windows_again(rows: list[tuple[int, int, int, bytes, int]]) -> list[tuple[i
             for r, a, b in zip((start >> 40).tolist(), start.tolist(), end.tolist())]
 
 
-def _shards(batches: Batches) -> Iterator[list[tuple[int, int, int, bytes, int]]]:
-    """Stretches in anchor order, as many together as a shard may hold."""
-    rows, size, current = [], 0, None
-    for batch in batches:
-        for anchor, *row in zip(*(batch.column(c).to_pylist() for c in ("anchor", *KEY, "start", "data"))):
-            if size >= SHARD_BYTES and anchor != current:
-                yield rows
-                rows, size = [], 0
-            rows.append((*row, anchor))
-            size += len(row[3])
-            current = anchor
-    if rows:
-        yield rows
+def _sorted_repeats(batches: Batches) -> Batches:
+    """The spans that repeat an earlier window, given stretches in anchor and corpus order.
 
+    Equal stretches, and windows of equal digest, repeat the first of them as a whole.
+    The different ones are sorted, as many together as a shard may hold.
+    """
+    def spans(found: list[tuple[int, int, int, int]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({
+            name: pa.array(values, pa.int64()) for name, values in zip((*KEY, "start", "end"), list(zip(*found)) or [()] * 4)})
 
-def _sorted_repeats(batches: Batches) -> Batches:
-    for rows in _shards(batches):
-        found = list(zip(*repeats_in(rows))) or [()] * 4
-        yield pa.RecordBatch.from_pydict({
-            name: pa.array(values, pa.int64()) for name, values in zip((*KEY, "start", "end"), found)})
+    rows, size, current, first = [], 0, None, {}
+    for batch in batches:
+        again = []
+        for anchor, *place, end, data in zip(*(batch.column(c).to_pylist() for c in ("anchor", *KEY, "start", "end", "data"))):
+            if anchor is None:
+                again.append((*place, end))
+                continue
+            if anchor != current:
+                if size >= SHARD_BYTES:
+                    yield spans(repeats_in(rows))
+                    rows, size = [], 0
+                current, first = anchor, {}
+            if data not in first:
+                first[data] = place
+                rows.append((*place, data, anchor))
+                size += max(len(data), WINDOW)
+            elif first[data] != place:
+                again.append((*place, end))
+        yield spans(again)
+    yield spans(repeats_in(rows))
 
 
 def with_repeats(docs: DataFrame) -> DataFrame:
@@ -226,9 +266,9 @@ def with_repeats(docs: DataFrame) -> DataFrame:
     texts = marked.select(*KEY, F.col("text").cast("string"))
     key = "_order long, _text_hash long"
     row = f"{key}, anchor long, start long, end long"
-    # The first step leaves at most one of equal stretches per batch, so that no anchor has many rows.
+    # The first step leaves at most one of equal stretches per batch.
     dealt = texts.mapInArrow(_anchored, row).repartition(F.coalesce("anchor", F.xxhash64(*KEY)))
-    found = stored(dealt.sortWithinPartitions("anchor").mapInArrow(_shared, row), "stretches")
+    found = stored(dealt.sortWithinPartitions("anchor").mapInArrow(_shared, f"{row}, common boolean"), "stretches")
     # Copies of a whole text have all their windows in the first one.
     copies = texts.filter(F.octet_length("text") >= WINDOW).select(*KEY, F.octet_length("text").cast("long").alias("end"))
     first_copy = copies.groupBy("_text_hash", "end").agg(F.min("_order").alias("first"), F.count("*").alias("n"))
@@ -236,10 +276,10 @@ def with_repeats(docs: DataFrame) -> DataFrame:
         *KEY, F.lit(0).cast("long").alias("start"), "end").distinct()
     copies = stored(copies, "copies")
     wanted = found.filter("anchor is not null").groupBy(*KEY).agg(
-        F.collect_list(F.struct("anchor", "start", "end")).alias("_stretches")).join(copies, KEY, "left_anti")
+        F.collect_list(F.struct("anchor", "start", "end", "common")).alias("_stretches")).join(copies, KEY, "left_anti")
     cut = texts.join(wanted.hint("shuffle_hash"), KEY).mapInArrow(
-        _cut_out, f"{key}, anchor long, start long, data binary")
-    spans = cut.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+        _cut_out, f"{row}, data binary")
+    spans = cut.repartition(F.coalesce("anchor", F.xxhash64(*KEY))).sortWithinPartitions("anchor", *KEY, "start").mapInArrow(
         _sorted_repeats, f"{key}, start long, end long")
     spans = spans.union(found.filter("anchor is null").select(*KEY, "start", "end")).union(copies)
     spans = spans.groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("_repeats"))

@@ -5,6 +5,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lineyard.llm import archives, neighbours, repeats, simhash, topk
@@ -85,6 +86,41 @@ def test_repeated_passages_equal_brute_force(make):
     assert kept == {i: k.decode("utf-8", "ignore").encode() for i, k in _plainly_kept(docs).items()}
 
 
+def test_a_common_phrase_in_changing_text_fits_its_shards(make, monkeypatch):
+    """Made-up notices that differ in a name: one phrase with more text around it than a shard may hold."""
+    rng = random.Random(6)
+    line = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    phrase, ends = line(60), [line(70) for _ in range(12)]
+    docs = [(i, line(70) + phrase + rng.choice(ends)) for i in range(120)]
+    docs += [(i, docs[i - 120][1][10:180] + line(9)) for i in range(120, 160)] + [docs[3], (0, docs[7][1])]
+    sorted_bytes = []
+    plain = repeats._windows_again
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 2000)
+    monkeypatch.setattr(repeats, "_windows_again", lambda rows: sorted_bytes.append(sum(len(r[3]) for r in rows)) or plain(rows))
+    rows = [(i, n, t.encode()) for n, (i, t) in enumerate(docs)]
+    rows[160] = rows[3]
+    batch = lambda part: pa.RecordBatch.from_pydict({
+        "_order": [r[0] for r in part], "_text_hash": [r[1] for r in part], "text": pa.array([r[2] for r in part], pa.binary())})
+    by = lambda table, *columns: table.sort_by([(c, "ascending") for c in columns]).to_batches(max_chunksize=50)
+    found = pa.Table.from_batches(repeats._anchored(batch(rows[n::5]) for n in range(5)))
+    found = pa.Table.from_batches(repeats._shared(by(found, "anchor")))
+    spans, wanted = {}, {}
+    for s in found.to_pylist():
+        (spans if s["anchor"] is None else wanted).setdefault((s["_order"], s["_text_hash"]), []).append(s)
+    assert any(s["common"] for part in wanted.values() for s in part)
+    cut = pa.Table.from_batches(repeats._cut_out(
+        batch(part).append_column("_stretches", pa.array([wanted.get(r[:2], []) for r in part], pa.list_(pa.struct([
+            ("anchor", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("common", pa.bool_())]))))
+        for part in (rows[n::7] for n in range(7))))
+    for part in repeats._sorted_repeats(by(cut, "anchor", "_order", "_text_hash", "start")):
+        for s in part.to_pylist():
+            spans.setdefault((s["_order"], s["_text_hash"]), []).append(s)
+    rows = sorted(set(rows))
+    want = _plainly_kept([((i, n), t.decode()) for i, n, t in rows])
+    assert {r[:2]: repeats.kept(r[2], spans.get(r[:2]))[0] for r in rows} == want
+    assert max(sorted_bytes, default=0) <= 2 * repeats.SHARD_BYTES
+
+
 def test_a_repeated_row_does_not_repeat_itself(make):
     text = "".join(chr(97 + i * i % 23) for i in range(300))
     rows = repeats.without_repeats(make([(1, text), (1, text), (None, text)])).collect()
