@@ -29,15 +29,33 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
-# name = "literal", name: 'literal', "name" => "literal", name := other_name
+# name = "literal", name: 'literal', "name" => "literal", name: type = "literal", name=value
 _PAIR = re.compile(
-    r"""(?<![\w$.-])(?P<name>[A-Za-z_$][\w$.-]*+)["']?[ \t]*+(?::=|=>|=(?!=)|:(?!:))[ \t]*+"""
-    r"""(?:"(?P<double>(?:[^"\\\n]|\\.)*+)"|'(?P<single>(?:[^'\\\n]|\\.)*+)'|(?P<other>[A-Za-z_$][\w$.]*+))""")
+    r"""(?<![\w$.-])(?P<name>[A-Za-z_$][\w$.-]*+)["']?[ \t]*+"""
+    r"""(?::[ \t]*+[A-Za-z_][\w.]*+(?:\[[^\n=]{0,200}?\]|<[^\n=]{0,200}?>)?(?:[ \t]*\|[ \t]*\w++)*+\??(?:[ \t]+=(?![=>])|=(?=[ \t]*["']))"""
+    r"""|:=|=>|=(?!=)|:(?!:))[ \t]*+"""
+    r"""(?:[A-Za-z]{0,2}"(?P<double>(?:[^"\\\n]|\\.)*+)"|[A-Za-z]{0,2}'(?P<single>(?:[^'\\\n]|\\.)*+)'|(?P<bare>(?=[^\s"'])))""")
+# An unquoted value ends at a blank, or where the next pair begins.
+_WORD = re.compile(r"""(?:[^\s,;&]|[,;&](?!["']?[A-Za-z_][\w.-]*+["']?[:=]|\s|$))*+""")
+# The name of a constant as a whole value, and values that are more than a name.
+_OTHER = re.compile(r"\$?(?P<other>[A-Za-z_][\w$.]*+)(?=[\s,;)}]|$)")
+_VALUE = re.compile(r"[A-Za-z_]*+\d[^\s]{7}|[A-Za-z_]++\d")
+_LINE = re.compile(r"[^\r\n]*+")
+_COMMENT = re.compile(r"(?<![ \t])[ \t]++(?:(?:[#;]|//).*|$)")
+_MORE_WORDS = re.compile(r"[ \t]++(?![#;]|//)\S")
+_LINE_HEAD = re.compile(r"""[ \t]*(?:-[ \t]+)?(?:(?:export|set)[ \t]+)?["']?""")
+# Calls, elements and references: code that fetches a value.
+_EXPRESSION = re.compile(
+    r"(?:[A-Za-z_$][\w$.]*+(?:\([^\n]{0,200}?\)|\[[^\n]{0,200}?\]|\((?=\s*\n))|\$\w++|(?:self|this|os|process|config|settings)\.[\w.]++)"
+    r"(?=[\s.,;)\]}]|$)")
 # How much a part of a name says that its value is secret.
 SENSITIVE_NAMES = {
     "password": 3, "passwd": 3, "passphrase": 3, "pwd": 3, "secret": 3, "credential": 3, "privatekey": 3,
-    "apikey": 3, "accesskey": 3, "token": 2, "auth": 2, "signingkey": 2, "encryptionkey": 2, "salt": 1, "key": 1,
+    "apikey": 3, "accesskey": 3, "token": 2, "auth": 2, "signingkey": 2, "encryptionkey": 2,
+    "mnemonic": 3, "seedphrase": 3, "salt": 1, "key": 1,
 }
+# Names whose values may hold blanks.
+_PHRASES = re.compile(r"(?i)pass_?-?(?:phrase|word|wd)|pwd|mnemonic|seed_?-?phrase")
 # Values that stand where a secret will go.
 _PLACEHOLDER = re.compile(r"(?i)changeme|example|placeholder|your[_-]|^x+$|^\*+$|^<.*>$|[${]\{|^(true|false|null|none)$")
 MIN_SCORE = 4.0
@@ -52,28 +70,54 @@ def name_weight(name: str) -> int:
 def literal_score(name: str, literal: str) -> float:
     """Weight of the name plus bits per character of the literal; 0 if either says no."""
     weight = name_weight(name)
-    if not weight or len(literal) < 8 or " " in literal or _PLACEHOLDER.search(literal):
+    if not weight or len(literal) < 8 or " " in literal and not _PHRASES.search(name) or _PLACEHOLDER.search(literal):
         return 0.0
     bits = -sum(n / len(literal) * math.log2(n / len(literal)) for n in Counter(literal).values())
     return weight + bits
 
 
+def _unquoted(text: str, pair: re.Match, end: int) -> tuple[str, int, int] | None:
+    """The value that stands without quotes after a name; None if it is code or prose.
+
+    A line of its own is read to its end where the name allows blanks. Elsewhere a
+    value is one word, up to ``end``, and a word without digits before more words is prose.
+    """
+    start, name = pair.end(), pair["name"]
+    inner = _PAIR.match(text, start)
+    if inner and name_weight(inner["name"]) or _EXPRESSION.match(text, start):
+        return None  # a pair of its own is read next
+    if _PHRASES.search(name) and _LINE_HEAD.fullmatch(text, text.rfind("\n", 0, pair.start()) + 1, pair.start()):
+        line = _COMMENT.sub("", _LINE.match(text, start)[0])
+        return line, start, start + len(line)
+    word = text[start:end]
+    if _MORE_WORDS.match(text, end) and not re.search(r"\d", word):
+        return None
+    return word, start, end
+
+
 def assigned_literals(text: str) -> list[tuple[int, int]]:
     """Spans of literals that some assignment puts under a telling name, in text order."""
-    values: dict[str, tuple[str, int, int]] = {}
+    values: dict[str, tuple[str, int, int] | None] = {}
     found = set()
-    for pair in _PAIR.finditer(text):
-        kind = pair.lastgroup
-        if kind == "other":
-            value = values.get(pair["other"])
-            if value is None:
-                values.pop(pair["name"], None)  # it no longer holds what it held
-                continue
-        else:
+    at = word_end = 0
+    while pair := _PAIR.search(text, at):
+        at, name, kind = pair.end(), pair["name"], pair.lastgroup
+        if kind != "bare":
             value = (pair[kind], *pair.span(kind))
-        values[pair["name"]] = value
-        if value[1:] not in found and literal_score(pair["name"], value[0]) >= MIN_SCORE:
+        else:
+            other = _OTHER.match(text, at)
+            if other and other["other"] in values:
+                value = values[other["other"]]
+            elif name_weight(name) or _VALUE.match(text, at):
+                if word_end <= at:
+                    word_end = _WORD.match(text, at).end()
+                value = _unquoted(text, pair, word_end)
+            else:
+                value = None
+        values[name] = value  # None: it no longer holds a literal
+        if value and value[1:] not in found and literal_score(name, value[0]) >= MIN_SCORE:
             found.add(value[1:])
+            at = max(at, value[2])
     return sorted(found)
 
 
