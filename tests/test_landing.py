@@ -52,6 +52,12 @@ def test_numbers_are_taken_as_written(spark, land):
     assert {(r.raw_timestamp, r.event_ts) for r in times} == {("1772500000.0", None)}
 
 
+def test_small_numbers_are_told_apart(spark, land):
+    values = ("1e-12", "2e-12", "0.000000000001", "1.23456789e-05", "1.23456788e-05", "-1E-12", "0e5", "1e400", "10e399", "1e401")
+    folder = land(*[b'{"header":{"n":%s}}' % v.encode() for v in values])
+    assert [r.distinct_values for r in mine(profiles.field_key_profile(spark, folder))] == [8]
+
+
 def test_later_records_are_seen(spark, land):
     total = lambda folder: [r.total_count for r in mine(state.source_counters(spark, folder))]
     assert total(land(b"1", b"2")) == [2]
