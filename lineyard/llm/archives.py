@@ -28,6 +28,8 @@ ARC_FIELDS = {
     b"2": ("url", "ip", "date", "type", "status", "checksum", "location", "offset", "file", "length"),
 }
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+# The address of bytes that belong to no capture.
+UNREAD = "urn:arc:unread"
 # Payloads below this size are always written in full.
 REVISIT_BYTES = 100
 RECORDS_PER_FILE = 5000
@@ -39,26 +41,74 @@ def _opened(content: bytes) -> io.BufferedIOBase:
     return gzip.GzipFile(fileobj=io.BytesIO(content)) if content[:2] == b"\x1f\x8b" else io.BytesIO(content)
 
 
+def _time(date: str) -> str | None:
+    """An ARC date as WARC writes it; None if it is none."""
+    try:
+        return datetime.strptime(date[:14], "%Y%m%d%H%M%S").isoformat() + "Z"
+    except ValueError:
+        return None
+
+
+def _capture_line(line: bytes, fields: tuple[str, ...]) -> dict[str, str] | None:
+    """The fields of a capture line; None if the line is none."""
+    parts = line.rstrip(b"\r\n").split(b" ")
+    if len(parts) < len(fields) or not parts[-1].isdigit():
+        return None
+    # A type may hold blanks, so the fields after it are counted from the end.
+    after = len(fields) - 4
+    values = [*parts[:3], b" ".join(parts[3:-after]), *parts[-after:]]
+    found = dict(zip(fields, (v.decode("utf-8", "replace") for v in values)))
+    return found if _time(found["date"]) else None
+
+
+def _next_capture(data: bytes, at: int, end: int, fields: tuple[str, ...]) -> int:
+    """Where the next capture line from ``at`` on starts; ``end`` if there is none before it."""
+    while at < end:
+        after = data.find(b"\n", at) + 1 or len(data)
+        if _capture_line(data[at:after], fields):
+            return at
+        at = after
+    return end
+
+
+def _block_end(data: bytes, start: int, length: int, fields: tuple[str, ...]) -> int:
+    """Where a block ends: after its length if a record or nothing follows, else before the next capture in it."""
+    end = follows = start + length
+    while data[follows:follows + 1] in (b"\r", b"\n"):
+        follows += 1
+    line = data[follows:data.find(b"\n", follows) + 1 or len(data)]
+    if end <= len(data) and (not line or line.startswith(b"filedesc:") or _capture_line(line, fields)):
+        return end
+    # What stands in the block's first line can't be the next capture.
+    return _next_capture(data, data.find(b"\n", start) + 1 or len(data), min(end, len(data)), fields)
+
+
 def arc_captures(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """The fields and the bytes of each capture in an ARC file.
 
-    Lines that name no length end the file: what follows can't be told apart.
+    Bytes that belong to no capture, after a damaged line or a wrong length, come as
+    captures of ``UNREAD`` with the time of the one before. A length that leads past the
+    next capture, to a place where none starts, is cut there.
     """
-    stream, fields = _opened(content), ARC_FIELDS[b"1"]
-    while line := stream.readline():
+    data, fields, date, at = _opened(content).read(), ARC_FIELDS[b"1"], "19700101000000", 0
+    while at < len(data):
+        after = data.find(b"\n", at) + 1 or len(data)
+        line = data[at:after]
         if not line.strip():
+            at = after
+            continue
+        last = line.split(b" ")[-1].strip()
+        if line.startswith(b"filedesc:") and last.isdigit():
+            fields = ARC_FIELDS.get(data[after:after + 2].split(b" ", 1)[0], fields)
+            at = _block_end(data, after, int(last), fields)
             continue
-        parts = line.rstrip(b"\r\n").split(b" ")
-        if parts[0].startswith(b"filedesc:") and parts[-1].isdigit():
-            about = stream.read(int(parts[-1]))
-            fields = ARC_FIELDS.get(about.split(b" ", 1)[0], fields)
+        found = _capture_line(line, fields)
+        if found is None:
+            at, start = _next_capture(data, after, len(data), fields), at
+            yield {"url": UNREAD, "ip": "0.0.0.0", "date": date}, data[start:at]
             continue
-        # A type may hold blanks, so the fields after it are counted from the end.
-        after = len(fields) - 4
-        if len(parts) < len(fields) or not parts[-1].isdigit():
-            return
-        values = [*parts[:3], b" ".join(parts[3:-after]), *parts[-after:]]
-        yield dict(zip(fields, (v.decode("utf-8", "replace") for v in values))), stream.read(int(parts[-1]))
+        date, at = found["date"], _block_end(data, after, int(found["length"]), fields)
+        yield found, data[after:at]
 
 
 def _payload_start(block: bytes) -> int:
@@ -77,8 +127,7 @@ def captures(files: DataFrame, with_block: bool = True) -> DataFrame:
                     payload = memoryview(block)[_payload_start(block):]
                     digest = hashlib.sha256(payload).hexdigest()
                     name = uuid.UUID(hashlib.sha256("\n".join((fields["url"], fields["date"], digest)).encode()).hexdigest()[:32])
-                    date = datetime.strptime(fields["date"][:14], "%Y%m%d%H%M%S").isoformat() + "Z"
-                    rows.append((f"<urn:uuid:{name}>", fields["url"], fields["ip"], date, digest, len(payload),
+                    rows.append((f"<urn:uuid:{name}>", fields["url"], fields["ip"], _time(fields["date"]), digest, len(payload),
                                  *[block] * with_block))
                 columns = list(zip(*rows)) or [()] * (6 + with_block)
                 names = ["record_id", "url", "ip", "date", "payload_digest", "payload_bytes", "block"][:len(columns)]

@@ -161,6 +161,28 @@ def _arc(version, captures):
     return b"".join(parts)
 
 
+@pytest.mark.parametrize("version", [1, 2])
+def test_damaged_archives_are_read_to_the_end(version):
+    """Made-up archives with a damaged line, a length too short and one too long."""
+    arc = _arc(version, [(f"http://{x}", 20010101000000 + i, x.encode() * 50) for i, x in enumerate("abcd")])
+    read = lambda data: [(f["url"], block[-50:]) for f, block in archives.arc_captures(data)]
+    whole = [(f"http://{x}", x.encode() * 50) for x in "abcd"]
+    assert read(arc) == whole
+    nested = _arc(version, [("http://x", 20010101000000, arc), ("http://y", 20010101000000, arc)])
+    assert [b[-len(arc):] for _, b in archives.arc_captures(nested)] == [arc, arc]
+    length = b" %d\n" % len(next(archives.arc_captures(arc))[1])
+    second = arc.index(b"http://b")
+    with_length = lambda n: arc[:second] + arc[second:].replace(length, b" %d\n" % n, 1)
+    damaged = read(with_length(0).replace(b" 0\n", b" ?\n"))
+    assert damaged == [whole[0], (archives.UNREAD, b"b" * 49 + b"\n"), *whole[2:]]
+    short = read(with_length(int(length) - 20))
+    assert [u for u, _ in short] == ["http://a", "http://b", archives.UNREAD, "http://c", "http://d"]
+    assert short[2][1] == b"b" * 20 + b"\n"
+    for more in (30, 150, 10_000):
+        got = read(with_length(int(length) + more))
+        assert [u for u, _ in got] == ["http://a", "http://b", "http://c", "http://d"] and got[2:] == whole[2:]
+
+
 def test_archives_come_back_whole(spark, make, tmp_path):
     page = b"<p>\r\n\r\nWARC/1.1\r\n" + "é".encode() * 60
     files = [_arc(1, [("http://a", 20010101000000, page), ("http://b", 20010101000001, b"")]),
