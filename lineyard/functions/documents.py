@@ -38,6 +38,7 @@ EVENT_TYPE = T.StructType([
     T.StructField("action", T.StringType()),
     T.StructField("value", T.DoubleType()),
     T.StructField("flag", T.BooleanType()),
+    T.StructField("headers", T.StringType()),
 ])
 
 ANALYSIS_FIELDS = [
@@ -59,7 +60,7 @@ _LEAF_ARROW = pa.list_(pa.struct([
     ("field_path", pa.string()), ("field_key", pa.string()), ("value_type", pa.string()),
     ("value_text", pa.string()), ("is_null", pa.bool_()), ("is_empty", pa.bool_()),
 ]))
-_EVENT_ARROW = pa.struct(list(zip(EVENT_TYPE.names, [pa.string()] * 4 + [pa.float64(), pa.bool_()])))
+_EVENT_ARROW = pa.struct(list(zip(EVENT_TYPE.names, [pa.string()] * 4 + [pa.float64(), pa.bool_(), pa.string()])))
 _ARROW_TYPES = [pa.bool_(), pa.string(), pa.string(), pa.string(), pa.int32(), pa.int64(),
                 pa.int64(), pa.int64(), _SLOT_ARROW, _LEAF_ARROW, _EVENT_ARROW]
 

@@ -392,7 +392,7 @@ def annotate_base64(doc):
 
 
 def event_members(doc):
-    """What jobs ask of an event: (timestamp as JSON, its text, user, action, value, flag).
+    """What jobs ask of an event: (timestamp as JSON, its text, user, action, value, flag, headers as JSON).
 
     Each is None where the member is missing or of another type; numbers keep the text
     they were written with.
@@ -404,4 +404,5 @@ def event_members(doc):
     value, flag = details.get("value"), details.get("flag")
     return (dumps(time) if "timestamp" in members else None, str(time) if isinstance(time, str) else None,
             *(members[name] if _is_text(members.get(name)) else None for name in ("user", "action")),
-            float(value) if isinstance(value, RawNumber) else None, flag if isinstance(flag, bool) else None)
+            float(value) if isinstance(value, RawNumber) else None, flag if isinstance(flag, bool) else None,
+            dumps(members["headers"]) if "headers" in members else None)

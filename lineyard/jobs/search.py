@@ -391,12 +391,13 @@ def answer_preview_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
         .withColumn("_rows", F.count(F.lit(1)).over(per_request)) \
         .select("request_id", "source_id", "line_no", "page_size", "rank", "_rows")
     page = page.unionByName(line_pages(ans.unfiltered(req).join(ans.totals, "source_id", "left")))
-    entries = store.entries().select("source_id", "line_no", "is_parsed", "raw_line", "cleaned_json")
+    entries = store.entries().select("source_id", "line_no", "is_parsed", "raw_line", "event.headers")
     out = page.join(entries, ["source_id", "line_no"])
     chars = code_points(F.col("raw_line"))
     return out.select(
         "request_id", F.col("rank").cast("int").alias("rank"), "source_id", "line_no",
-        F.to_json(F.try_variant_get(F.try_parse_json("cleaned_json"), "$.headers", "variant")).alias("headers_json"),
+        # Headers nested too deeply for a variant stay as the document has them.
+        F.coalesce(F.to_json(F.try_parse_json("headers")), "headers").alias("headers_json"),
         F.when(~F.col("is_parsed"), F.substring("raw_line", 1, SNIPPET_CHARS)).alias("raw_snippet"),
         F.when(~F.col("is_parsed"), chars > SNIPPET_CHARS).alias("raw_truncated"),
         (F.col("_rows") == F.col("page_size")).alias("page_full"),
