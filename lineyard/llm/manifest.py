@@ -62,13 +62,13 @@ def _build_segment(table: pa.Table) -> pa.Table:
 
 
 def build(leaves: DataFrame) -> list[DataFrame]:
-    """The records of trees over (tree, rank, digest), lowest segments first.
+    """The records of trees over (tree, rank, digest, size), lowest segments first.
 
-    Ranks count from 0 in each tree. The last table holds one row for each tree, with its root.
+    Ranks count from 0 in each tree, which has ``size`` leaves. The last table holds one
+    row for each tree, with its root.
     """
-    sizes = leaves.groupBy("tree").agg(F.count("*").alias("size"))
-    largest = sizes.agg(F.max("size")).first()[0] or 0
-    nodes, rounds = leaves.select("tree", "rank", "digest").join(sizes, "tree"), []
+    nodes, rounds = leaves.select("tree", "rank", "digest", "size"), []
+    largest = leaves.agg(F.max("size")).first()[0] or 0
     while not rounds or largest > 1:
         of_segment = nodes.withColumn("segment", F.floor(F.col("rank") / SEGMENT)).groupBy("tree", "segment")
         rounds.append(stored(of_segment.applyInArrow(
@@ -150,14 +150,16 @@ def audit(rows: DataFrame) -> DataFrame:
     folded_root (that the claim leads to) and verified. An empty table gives no rows.
     """
     placed = numbered(rows.select("doc_id", "group", "leaf", "claim"), F.asc("group"), F.asc("doc_id"), F.asc("leaf"))
-    groups = numbered(placed.groupBy("group").agg(F.min("position").alias("first")), F.asc("group"), name="tree")
-    tree_of = groups.select(F.col("group").alias("_group"), "first", "tree")
+    groups = numbered(placed.groupBy("group").agg(F.min("position").alias("first"), F.count("*").alias("size")),
+                      F.asc("group"), name="tree")
+    tree_of = groups.select(F.col("group").alias("_group"), "first", "tree", "size")
     leaves = placed.join(tree_of, F.col("group").eqNullSafe(F.col("_group"))).select(
-        "doc_id", "tree", (F.col("position") - F.col("first")).alias("rank"), "leaf", "claim")
+        "doc_id", "tree", (F.col("position") - F.col("first")).alias("rank"), "leaf", "claim", "size")
 
-    rounds = build(leaves.select("tree", "rank", F.col("leaf").alias("digest")))
+    rounds = build(leaves.withColumnRenamed("leaf", "digest"))
     subroots = rounds[-1].select("tree", F.col("digest").alias("subroot"))
-    top = build(subroots.select(F.lit(0).cast("long").alias("tree"), F.col("tree").alias("rank"), F.col("subroot").alias("digest")))
+    top = build(subroots.select(F.lit(0).cast("long").alias("tree"), F.col("tree").alias("rank"), F.col("subroot").alias("digest"),
+                                F.lit(groups.count()).alias("size")))
     start = top[-1].select("tree", "rank", F.expr(f"cast(array() as {_PATH})").alias("path"))
     to_trees = paths(top, start).select(F.col("rank").alias("tree"), F.lit(0).cast("long").alias("rank"), "path")
 
