@@ -169,7 +169,8 @@ class _Answers:
         filters = self.requests.select(
             "source_id", "request_hash", F.col("connective").alias("filters_op"),
             F.posexplode("effective").alias("_pos", "f"),
-        ).select("source_id", "request_hash", "filters_op", "_pos", "f.*")
+        ).select("source_id", "request_hash", "filters_op", "_pos", "f.*") \
+            .filter(~flt.names_no_field(F.col("type"), F.col("field_path")))
         self.req_specs = _kept(flt.request_specs(filters))
         self.specs = _kept(flt.filter_specs(filters.select(
             "source_id", "type", "field_path", "op", "value_contains", "query")))
@@ -194,7 +195,7 @@ class _Answers:
         return hits.unionByName(every.select("source_id", "request_hash", "line_no"))
 
     def unfiltered(self, requests: DataFrame) -> DataFrame:
-        """The requests or payloads that have no filter."""
+        """The requests or payloads that have no filter to apply."""
         return requests.join(self.req_specs, ["source_id", "request_hash"], "left_anti")
 
     def filtered_lines(self) -> DataFrame:
@@ -274,7 +275,11 @@ def estimate_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def combined_filter_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per count request and effective filter: its own count, AND and OR counts."""
+    """Per count request and effective filter: its own count, AND and OR counts.
+
+    A field filter without a path is skipped in the combined counts; alone it leaves
+    every entry of the source.
+    """
     ans = _Answers.of(LogStore.of(spark, tables_dir))
     spec_counts = ans.matches.groupBy(*flt.SPEC_KEY).agg(F.count(F.lit(1)).alias("_spec_n"))
     # Per payload: lines hit by any spec (OR) and by all of them (AND).
@@ -294,6 +299,7 @@ def combined_filter_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when((F.lower("f.type") == "field") & (F.col("f.op") == "contains"),
                F.coalesce("f.value_contains", F.lit(""))).otherwise(F.lit("")).alias("value"),
         F.when(F.lower("f.type") == "text", F.col("f.query")).otherwise(F.lit("")).alias("query"),
+        flt.names_no_field(F.col("f.type"), F.col("f.field_path")).alias("_skipped"),
     )
     joined = (
         per_filter.join(spec_counts, flt.SPEC_KEY, "left")
@@ -305,7 +311,7 @@ def combined_filter_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     total = F.coalesce("total", F.lit(0))
     valid = F.coalesce("valid", F.lit(True))
     no_specs = F.col("_k").isNull()
-    filter_n = F.when(~valid, None).otherwise(F.coalesce("_spec_n", F.lit(0)))
+    filter_n = F.when(~valid, None).when(F.col("_skipped"), total).otherwise(F.coalesce("_spec_n", F.lit(0)))
     all_n = F.when(~valid, None).when(no_specs, total).otherwise(F.coalesce("_all", F.lit(0)))
     any_n = F.when(~valid, None).when(no_specs, total).otherwise(F.coalesce("_any", F.lit(0)))
     return joined.select(

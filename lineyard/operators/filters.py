@@ -130,8 +130,7 @@ def filter_specs(filters: DataFrame) -> DataFrame:
     """Distinct matchable specs of exploded filters.
 
     Columns: ``source_id, spec_kind`` ('field' or 'text'), ``field_key, op, value,
-    query, pattern, valid``. A field spec with a blank key is kept (its pattern
-    is still checked) but never matched.
+    query, pattern, valid``.
     """
     kind = F.lower(F.col("type"))
     key = F.coalesce(trim_control(F.col("field_path")), F.lit(""))
@@ -167,7 +166,7 @@ def field_predicate(op: Column, pattern: Column) -> Column:
 
 def match_field_specs(field_index: DataFrame, specs: DataFrame) -> DataFrame:
     """(spec key, line_no) for every entry some index row of the key satisfies."""
-    fs = specs.filter((F.col("spec_kind") == "field") & F.col("valid") & (F.col("field_key") != ""))
+    fs = specs.filter((F.col("spec_kind") == "field") & F.col("valid"))
     fs = broadcast_if_small(fs)
     joined = field_index.join(fs, ["source_id", "field_key"])
     hits = joined.filter(field_predicate(F.col("op"), F.col("pattern")))
@@ -209,12 +208,14 @@ def spec_matches(entries: DataFrame, field_index: DataFrame, specs: DataFrame,
 
 # --- request answers ----------------------------------------------------------
 
-def request_specs(filters: DataFrame) -> DataFrame:
-    """Per (source_id, request_hash): its distinct filter specs.
+def names_no_field(ftype: Column, field_path: Column) -> Column:
+    """Whether a field filter has a null or blank path. It is part of its request's
+    fingerprint, but skipped when the request is answered."""
+    return (F.lower(ftype) == "field") & (F.coalesce(trim_control(field_path), F.lit("")) == "")
 
-    A field filter with a blank key stays a filter of its request; it matches no
-    entry (no index row has a blank key to match on).
-    """
+
+def request_specs(filters: DataFrame) -> DataFrame:
+    """Per (source_id, request_hash): its distinct filter specs."""
     kind = F.lower(F.col("type"))
     key = F.coalesce(trim_control(F.col("field_path")), F.lit(""))
     value = F.coalesce(F.col("value_contains"), F.lit(""))

@@ -226,17 +226,17 @@ def answer(entries_of_source, op, filters):
     for ftype, path, fop, value, query in filters:
         if ftype.lower() == "field":
             key = trim(path or "")
+            if not key:
+                continue
             if fop == "contains" and like("", value or "") is None:
                 return None
-            active.append(("field", key, fop, value) if key else ("nothing",))
+            active.append(("field", key, fop, value))
         else:
             active.append(("text", query))
     if not active:
         return list(entries_of_source)
 
     def hit(e, f):
-        if f[0] == "nothing":
-            return False
         return field_match(e, *f[1:]) if f[0] == "field" else text_match(e, f[1])
 
     combine = any if op == "or" else all
@@ -262,6 +262,19 @@ def count_answers(t, es):
     return out
 
 
+def combined_counts(t, es):
+    """(request_id, position) -> matches of the filter alone, of all and of any filter."""
+    src, out = by_source(es), {}
+    for r in t["count_requests"]:
+        if r["kind"] == "count":
+            mine, filters = src.get(r["source_id"], []), normalize(r)[1]
+            both = [answer(mine, op, filters) for op in ("and", "or")]
+            for i, f in enumerate(filters):
+                counts = [answer(mine, "and", [f]), *both]
+                out[r["request_id"], i + 1] = tuple(None if None in both else len(c) for c in counts)
+    return out
+
+
 def preview_answers(t, es):
     """request_id -> list of (rank, line_no, page_full) and page totals."""
     src = by_source(es)

@@ -42,6 +42,13 @@ def test_count_answers(spark, case):
     assert got == brute.count_answers(t, es)
 
 
+def test_combined_counts(spark, case):
+    folder, t, es = case
+    got = {(r.request_id, r.position): (r.filter_matches, r.all_matches, r.any_matches)
+           for r in search.combined_filter_counts(spark, folder).collect()}
+    assert got == brute.combined_counts(t, es)
+
+
 def test_estimates_are_close(spark, case):
     folder, t, es = case
     exact = brute.count_answers(t, es)
