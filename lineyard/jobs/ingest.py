@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 from lineyard.functions.documents import analyze_documents
 from lineyard.functions.text import trim_control
 from lineyard.operators.numbering import blocked_running_extreme
+from lineyard.plans import resume
+from lineyard.plans.catch_up import catch_up
 from lineyard.plans.passes import plan_passes
+from lineyard.plans.table_set import TableSet
+from lineyard.session import new_shared_path
 from lineyard.sources import files, topics
 from lineyard.sources.entries import LogStore
 from lineyard.sources.tables import read_table
@@ -55,19 +59,10 @@ def plan_ingest_passes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan_passes(spark, store.file_lines(), store.table("source_registry"))
 
 
-def _file_state(store: LogStore) -> DataFrame:
-    """Per file path seen in appends: kept size and checkpoint offset/line."""
-    paths = store.table("file_appends").select("source_path").distinct()
-    sizes = files.content_sizes(store.table("file_appends"))
-    ckpt = store.table("ingest_checkpoints").select(
-        F.col("source_id").alias("source_path"), "byte_offset", F.col("line_no").alias("stored_line_no"))
-    return paths.join(sizes, "source_path", "left").join(ckpt, "source_path", "left") \
-        .withColumn("size", F.coalesce("size", F.lit(0)).cast("long"))
-
-
 def detect_truncated_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """File sources whose content shrank below the stored ingest offset."""
-    state = _file_state(LogStore.of(spark, tables_dir))
+    store = LogStore.of(spark, tables_dir)
+    state = resume.file_state(store.table("file_appends"), store.table("ingest_checkpoints"))
     return state.filter(F.col("byte_offset") > F.col("size")).select(
         "source_path", F.col("byte_offset").alias("stored_offset"),
         F.col("size").alias("current_size"), "stored_line_no")
@@ -76,15 +71,7 @@ def detect_truncated_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resume_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New entries of each file from its stored offset (byte 0 after a shrink)."""
     store = LogStore.of(spark, tables_dir)
-    state = _file_state(store)
-    restarted = F.coalesce(F.col("byte_offset") > F.col("size"), F.lit(False))
-    plan = state.select(
-        "source_path", restarted.alias("restarted"),
-        F.when(restarted, 0).otherwise(F.coalesce("byte_offset", F.lit(0))).cast("long").alias("_start"),
-        F.when(restarted, 0).otherwise(F.coalesce("stored_line_no", F.lit(0))).cast("long").alias("_base"),
-    )
-    lines = store.file_lines().join(plan, "source_path")
-    cut = files.lines_from_offset(lines, F.col("_start"))
+    cut = resume.new_file_lines(store.file_lines(), store.table("file_appends"), store.table("ingest_checkpoints"))
     numbered = files.number_file_lines(cut, base=F.col("_base"))
     shaped = numbered.select(F.col("source_path").alias("source_id"), "line_no", "byte_start",
                              "raw_line", "restarted")
@@ -96,33 +83,25 @@ def _kafka_topics(store: LogStore) -> DataFrame:
     return topics.kafka_sources(store.table("source_registry"))
 
 
-def _committed(store: LogStore) -> DataFrame:
-    """One committed offset per topic partition (the largest if groups disagree)."""
-    return store.table("consumer_offsets").groupBy("topic", "partition").agg(
-        F.max("committed_offset").alias("committed_offset"))
-
-
 def resume_topic_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entries of records after the committed positions, numbered after the checkpoint."""
     store = LogStore.of(spark, tables_dir)
-    records = store.table("topic_records")
-    registry = store.table("source_registry")
-    start_rule = _kafka_topics(store).select(
-        "topic", (F.lower(trim_control(F.col("starting_offsets"))) == "earliest").alias("_earliest"))
-    positioned = records.join(_committed(store), ["topic", "partition"], "left") \
-        .join(start_rule, "topic", "left")
-    take = F.when(F.col("committed_offset").isNotNull(), F.col("offset") >= F.col("committed_offset")) \
-        .otherwise(F.coalesce("_earliest", F.lit(False)))
-    fresh = positioned.filter(take).select(*records.columns)
-    lines = topics.topic_lines(fresh, registry)
-    base = store.table("ingest_checkpoints").select("source_id", F.col("line_no").alias("_base"))
-    lines = lines.join(base, "source_id", "left").withColumn("_base", F.coalesce("_base", F.lit(0)))
-    numbered = topics.number_topic_lines(lines, base=F.col("_base"))
+    numbered = resume.new_topic_lines(store.table("topic_records"), store.table("source_registry"),
+                                      store.table("consumer_offsets"), store.table("ingest_checkpoints"))
     shaped = numbered.select("source_id", "line_no", "partition", "offset", "raw_line")
     return analyze_documents(shaped).select(
         "source_id", "line_no", "partition", "offset", "raw_line", "is_parsed")
 
 
+def publish_ingest_passes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take every file and topic from its stored position to its end, publish entries,
+    index rows and state together, and return the state after each pass."""
+    store = LogStore.of(spark, tables_dir)
+    return catch_up(TableSet(spark, new_shared_path(spark, "tables")), store.file_lines(),
+                    *map(store.table, ("file_appends", "topic_records", "source_registry", "ingest_checkpoints",
+                                       "consumer_offsets")))
+
+
 def kafka_reader_options(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream reader options of every registered Kafka source."""
     return topics.reader_options(read_table(spark, tables_dir, "source_registry"))
@@ -137,7 +116,8 @@ def kafka_resume_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     present = offsets.join(kafka, "topic", "left_semi")
     bounds = present.groupBy("topic", "partition").agg(
         F.min("offset").alias("_min"), F.max("offset").alias("_max"))
-    starts = bounds.join(kafka, "topic").join(_committed(store), ["topic", "partition"], "left").select(
+    starts = bounds.join(kafka, "topic").join(
+        resume.committed_positions(store.table("consumer_offsets")), ["topic", "partition"], "left").select(
         "topic", "partition",
         F.coalesce("committed_offset",
                    F.when(F.coalesce("_earliest", F.lit(False)), F.col("_min")).otherwise(F.col("_max") + 1))

@@ -14,11 +14,13 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lineyard.plans.publish import spread
 from lineyard.session import list_names, read_text, write_text_once
 
 EMPTIED = "emptied_sources"
@@ -67,26 +69,31 @@ class Change:
         self._manifest = tables.manifest(self._before)
         self.version = self._before + 1
 
-    def _write(self, name: str, rows: DataFrame) -> dict:
+    def _write(self, name: str, rows: DataFrame, sort: Sequence[str] = ()) -> dict:
         rows = rows.withColumn("_version", F.lit(self.version).cast("long"))
+        if sort:
+            rows = spread(rows, *sort).sortWithinPartitions(*sort)
         folder = f"{self._tables.root}/{name}/{uuid.uuid4().hex}"
         rows.write.parquet(folder)
         # Read back, every column can be null.
         return {"schema": json.loads(T.StructType([T.StructField(f.name, f.dataType) for f in rows.schema]).json()),
                 "folders": [folder]}
 
-    def add(self, name: str, rows: DataFrame) -> DataFrame:
-        """Append rows to a table; returns them as written."""
-        added = self._write(name, rows)
+    def add(self, name: str, rows: DataFrame, sort: Sequence[str] = ()) -> DataFrame:
+        """Append rows to a table; returns them as written.
+
+        Rows sorted by source first let readers of one source skip most row groups.
+        """
+        added = self._write(name, rows, sort)
         old = self._manifest.get(name)
         if old and old["schema"] != added["schema"]:
             raise ValueError(f"{name}: other columns than the table has")
         self._manifest[name] = {**added, "folders": (old["folders"] if old else []) + added["folders"]}
         return self._tables._folders(added).drop("_version")
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Put rows in place of a whole table, for small ones; returns them as written."""
-        self._manifest[name] = self._write(name, rows)
+    def replace(self, name: str, rows: DataFrame, sort: Sequence[str] = ()) -> DataFrame:
+        """Put rows in place of a whole table; returns them as written."""
+        self._manifest[name] = self._write(name, rows, sort)
         return self._tables._folders(self._manifest[name]).drop("_version")
 
     def empty(self, sources: DataFrame) -> None:
