@@ -11,6 +11,7 @@ from lineyard.functions.text import trim_control
 from lineyard.operators.numbering import blocked_running_extreme
 from lineyard.plans import resume
 from lineyard.plans.catch_up import catch_up
+from lineyard.plans.commanded import ingest_commanded
 from lineyard.plans.passes import plan_passes
 from lineyard.plans.table_set import TableSet
 from lineyard.session import new_shared_path
@@ -102,6 +103,15 @@ def publish_ingest_passes(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        "consumer_offsets")))
 
 
+def ingest_under_admin_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries that remain readable when pauses and restarts act on what had arrived by then."""
+    store = LogStore.of(spark, tables_dir)
+    return ingest_commanded(
+        TableSet(spark, new_shared_path(spark, "tables")),
+        *map(store.table, ("file_appends", "topic_records", "source_registry", "admin_actions"))).select(
+        "source_id", "line_no", "raw_line", "is_parsed")
+
+
 def kafka_reader_options(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream reader options of every registered Kafka source."""
     return topics.reader_options(read_table(spark, tables_dir, "source_registry"))
