@@ -45,10 +45,10 @@ def field_filter_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
         trim_control(F.col("field_path")).alias("field_key"), "op",
         F.coalesce("value_contains", F.lit("")).alias("value"),
     ).filter(F.col("field_key") != "").distinct()
-    params = params.withColumn("pattern", F.when(F.col("op") == "contains", flt.like_regex(F.col("value"))))
+    params = flt.with_pattern(params)
     params = params.filter((F.col("op") != "contains") | F.col("pattern").isNotNull())
     joined = store.field_index().join(flt.broadcast_if_small(params), "field_key")
-    hits = joined.filter(flt.field_predicate(F.col("op"), F.col("pattern")))
+    hits = joined.filter(flt.field_predicate())
     return hits.select("source_id", "field_key", "op", "value", "line_no").distinct() \
         .groupBy("source_id", "field_key", "op", "value").agg(F.count(F.lit(1)).alias("match_count"))
 

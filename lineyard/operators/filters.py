@@ -126,11 +126,18 @@ def like_regex(value: Column) -> Column:
     return F.when(invalid, F.lit(None)).otherwise(F.concat(F.lit("(?s)^.*"), body, F.lit(".*\\z")))
 
 
+def with_pattern(specs: DataFrame) -> DataFrame:
+    """Add what ``field_predicate`` needs for contains filters: ``pattern`` (null if invalid)
+    and ``plain``, set for values without wildcards, which need no regex."""
+    return specs.withColumn("pattern", F.when(F.col("op") == "contains", like_regex(F.col("value")))) \
+        .withColumn("plain", ~F.col("value").rlike(r"[%_\\]"))
+
+
 def filter_specs(filters: DataFrame) -> DataFrame:
     """Distinct matchable specs of exploded filters.
 
     Columns: ``source_id, spec_kind`` ('field' or 'text'), ``field_key, op, value,
-    query, pattern, valid``.
+    query, pattern, plain, valid``.
     """
     kind = F.lower(F.col("type"))
     key = F.coalesce(trim_control(F.col("field_path")), F.lit(""))
@@ -144,9 +151,7 @@ def filter_specs(filters: DataFrame) -> DataFrame:
         "source_id", F.lit("text").alias("spec_kind"), F.lit("").alias("field_key"),
         F.lit("").alias("op"), F.lit("").alias("value"), F.col("query"),
     )
-    specs = field.unionByName(text).distinct()
-    pattern = F.when(F.col("op") == "contains", like_regex(F.col("value")))
-    return specs.withColumn("pattern", pattern).withColumn(
+    return with_pattern(field.unionByName(text).distinct()).withColumn(
         "valid", (F.col("spec_kind") != "field") | (F.col("op") != "contains") | F.col("pattern").isNotNull()
     )
 
@@ -154,13 +159,16 @@ def filter_specs(filters: DataFrame) -> DataFrame:
 SPEC_KEY = ["source_id", "spec_kind", "field_key", "op", "value", "query"]
 
 
-def field_predicate(op: Column, pattern: Column) -> Column:
+def field_predicate() -> Column:
+    """Whether an index row satisfies the field filter beside it (``op, value, pattern, plain``)."""
+    op, text = F.col("op"), F.lower(F.col("value_text"))
     return (
         F.when(op == "null", F.col("is_null"))
         .when(op == "not_null", ~F.col("is_null"))
         .when(op == "empty", F.col("is_empty"))
         .when(op == "not_empty", ~F.col("is_empty") & ~F.col("is_null"))
-        .otherwise(F.col("value_text").isNotNull() & F.regexp_like(F.lower(F.col("value_text")), pattern))
+        .otherwise(F.col("value_text").isNotNull() & F.when(F.col("plain"), F.contains(text, F.lower(F.col("value"))))
+                   .otherwise(F.regexp_like(text, F.col("pattern"))))
     )
 
 
@@ -169,7 +177,7 @@ def match_field_specs(field_index: DataFrame, specs: DataFrame) -> DataFrame:
     fs = specs.filter((F.col("spec_kind") == "field") & F.col("valid"))
     fs = broadcast_if_small(fs)
     joined = field_index.join(fs, ["source_id", "field_key"])
-    hits = joined.filter(field_predicate(F.col("op"), F.col("pattern")))
+    hits = joined.filter(field_predicate())
     return hits.select(*SPEC_KEY, "line_no").distinct()
 
 
