@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from lineyard.functions.text import code_points, document_store_terms, store_terms, trim_control
 from lineyard.operators import filters as flt
 from lineyard.operators.numbering import dense_numbers
-from lineyard.plans.publish import publish_state, upsert
+from lineyard.plans.snapshots import update_snapshots
+from lineyard.plans.table_set import TableSet
 from lineyard.session import new_shared_path, shared_dir
 from lineyard.sources.entries import LogStore
 
@@ -227,24 +228,21 @@ class _Answers:
         return out.select("source_id", "request_hash", n.cast("long").alias("match_count"))
 
 
-def store_count_snapshots(spark: SparkSession, counts: DataFrame, filtered: DataFrame,
-                          checkpoints: DataFrame, snapshots: DataFrame, state_path: str) -> int:
-    """Upsert the computed counts of filtered payloads as ready snapshots.
+def _updated_snapshots(store: LogStore) -> DataFrame:
+    """Count snapshots after every count request with filters has a count at its source's revision."""
+    ans = _Answers.of(store)
+    tables = TableSet(store.spark, new_shared_path(store.spark, "count_snapshots"))
+    change = tables.change()
+    change.replace("count_snapshots", store.table("count_snapshots").dropDuplicates(["source_id", "request_hash"]))
+    change.replace("ingest_state", store.table("ingest_checkpoints"))
+    change.commit()
+    return update_snapshots(tables, ans.of_kind("count").filter(F.size("effective") > 0),
+                            lambda due: ans.payload_counts().join(due, ["source_id", "request_hash"], "left_semi"))
 
-    Snapshots are keyed by (source_id, request_hash) and stamped with the
-    source's current revision; the whole table is published as a new version.
-    Payloads without filters are answered from the counters and not stored.
-    """
-    revision = checkpoints.select("source_id", F.col("source_revision").alias("_rev"))
-    fresh = counts.join(filtered, ["source_id", "request_hash"], "left_semi") \
-        .filter(F.col("match_count").isNotNull()).join(revision, "source_id", "left").select(
-            "source_id", "request_hash",
-            F.coalesce("_rev", F.lit(0)).cast("long").alias("source_revision"),
-            F.coalesce("_rev", F.lit(0)).cast("long").alias("computed_revision"),
-            "match_count", F.lit("ready").alias("status"),
-            F.current_timestamp().alias("last_computed_at"))
-    current = snapshots.dropDuplicates(["source_id", "request_hash"])
-    return publish_state(spark, upsert(current, fresh, ["source_id", "request_hash"]), state_path)
+
+def count_snapshot_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored match counts once all count requests are answered."""
+    return _updated_snapshots(LogStore.of(spark, tables_dir))
 
 
 def answer_count_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -255,13 +253,9 @@ def answer_count_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     store = LogStore.of(spark, tables_dir)
     ans = _Answers.of(store)
-    counts = ans.payload_counts()
-    requests = ans.of_kind("count")
-    filtered = requests.filter(F.size("effective") > 0).select("source_id", "request_hash")
-    store_count_snapshots(spark, counts, filtered, store.table("ingest_checkpoints"),
-                          store.table("count_snapshots"), new_shared_path(spark, "count_snapshots"))
-    return requests.select("request_id", "source_id", "request_hash").join(
-        counts, ["source_id", "request_hash"], "left").select(
+    _updated_snapshots(store)
+    return ans.of_kind("count").select("request_id", "source_id", "request_hash").join(
+        ans.payload_counts(), ["source_id", "request_hash"], "left").select(
         "request_id", "source_id", "request_hash", "match_count")
 
 

@@ -10,6 +10,7 @@ from lineyard.functions.text import is_kafka_mode
 from lineyard.operators import filters as flt
 from lineyard.plans.admin import RESTARTS, recognised, replay_commands
 from lineyard.plans.publish import publish_state, spread
+from lineyard.plans.table_set import TableSet
 from lineyard.session import new_shared_path
 from lineyard.sources import files
 from lineyard.sources.entries import LogStore, field_index
@@ -266,6 +267,36 @@ def rebuild_pending_indexes(spark: SparkSession, tables_dir: str) -> DataFrame:
                            f"{root}/field_index", f"{root}/ingest_state")
 
 
+def source_revision_after_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh the state, rebuild the indexes that lag behind it, and report each source's revisions.
+
+    The refreshed state is published before the rebuild reads it; the rebuilt index rows
+    and the state that names them follow in one change.
+    """
+    store = LogStore.of(spark, tables_dir)
+    tables = TableSet(spark, new_shared_path(spark, "tables"))
+    change = tables.change()
+    change.replace("ingest_state", refresh_ingest_state(spark, tables_dir))
+    change.commit()
+    return reindex_pending(tables, store.entries()).select(
+        "source_id", "source_revision", "indexed_revision", "ingest_status", "rebuilt")
+
+
+def reindex_pending(tables: TableSet, entries: DataFrame) -> DataFrame:
+    """Replace the index rows of sources whose index lags their revision; the state after it, with ``rebuilt``."""
+    state = tables.read("ingest_state")
+    lags = F.col("indexed_revision") < F.col("source_revision")
+    pending = state.filter(lags).select("source_id")
+    change = tables.change()
+    change.empty(pending, "field_index")
+    change.add("field_index", field_index(entries.join(pending, "source_id", "left_semi")),
+               sort=("source_id", "field_key", "line_no"))
+    after = change.replace("ingest_state", state.withColumn("rebuilt", lags).withColumn(
+        "indexed_revision", F.greatest("indexed_revision", "source_revision")).withColumn("ingest_status", F.lit("ready")))
+    change.commit()
+    return after
+
+
 # DuckDB statements of the same results, read straight from the landed tables.
 APPLY_ADMIN_ACTIONS_SQL = """
 WITH a AS (

@@ -49,7 +49,8 @@ class TableSet:
             return None
         rows = self._folders(manifest[name])
         if EMPTIED in manifest and "source_id" in rows.columns and name != EMPTIED:
-            rows = rows.join(self._folders(manifest[EMPTIED]).drop("_version"), "source_id", "left") \
+            marks = self._folders(manifest[EMPTIED]).filter((F.col("_table") == "") | (F.col("_table") == name))
+            rows = rows.join(marks.groupBy("source_id").agg(F.max("_since").alias("_since")), "source_id", "left") \
                 .filter(F.col("_since").isNull() | (F.col("_version") >= F.col("_since"))).drop("_since")
         return rows.drop("_version")
 
@@ -96,15 +97,15 @@ class Change:
         self._manifest[name] = self._write(name, rows, sort)
         return self._tables._folders(self._manifest[name]).drop("_version")
 
-    def empty(self, sources: DataFrame) -> None:
-        """Let readers pass over what earlier changes wrote for these sources (source_id)."""
-        marks = sources.select("source_id", F.lit(self.version).cast("long").alias("_since")).distinct()
+    def empty(self, sources: DataFrame, table: str = "") -> None:
+        """Let readers pass over what earlier changes wrote for these sources (source_id), to one table or to all."""
+        marks = sources.select("source_id", F.lit(table).alias("_table"), F.lit(self.version).cast("long").alias("_since"))
         if EMPTIED in self._manifest:
             marks = self._tables._folders(self._manifest[EMPTIED]).drop("_version").unionByName(marks)
-        self.replace(EMPTIED, marks.groupBy("source_id").agg(F.max("_since").alias("_since")))
+        self.replace(EMPTIED, marks.groupBy("source_id", "_table").agg(F.max("_since").alias("_since")))
 
     def commit(self) -> int:
-        """Make the change readable; fails if another one was committed since it began."""
+        """Make the change readable; FileExistsError if another one was committed since it began."""
         write_text_once(self._tables.spark, f"{self._tables.root}/manifests/{self.version:012}.json",
                         json.dumps(self._manifest))
         return self.version

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,7 +111,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text_once(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file that appears whole or not at all; fails if the path is taken."""
+    """Write a small text file that appears whole or not at all; FileExistsError if the path is taken."""
     jvm = spark.sparkContext._jvm
     target, fs = _file_system(spark, path)
     draft = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}")
@@ -120,7 +121,13 @@ def write_text_once(spark: SparkSession, path: str, text: str) -> None:
     options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
     context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
         fs.makeQualified(target).toUri(), spark.sparkContext._jsc.hadoopConfiguration())
-    context.rename(fs.makeQualified(draft), fs.makeQualified(target), options)
+    try:
+        context.rename(fs.makeQualified(draft), fs.makeQualified(target), options)
+    except Py4JJavaError as e:
+        fs.delete(draft, False)
+        if "FileAlreadyExists" in str(e.java_exception):
+            raise FileExistsError(path) from None
+        raise
 
 
 def folder_state(spark: SparkSession, path: str) -> list[tuple[str, int, int, int]]:

@@ -1,7 +1,6 @@
 """Changes of several tables are readable as a whole or not at all."""
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from lineyard.plans.table_set import TableSet
@@ -33,6 +32,10 @@ def test_changes_are_whole(spark, tmp_path):
     assert read(tables, "entries") == [("7", 1), ("a", 1)]
     change.commit()
     assert read(tables, "entries") == [("7", 1), ("a", 2)] and read(tables, "state") == [("a", 2)]
+    change = tables.change()
+    change.empty(rows(spark, ("a", 0)), "entries")
+    change.commit()
+    assert read(tables, "entries") == [("7", 1)] and read(tables, "state") == [("a", 2)]
 
 
 def test_the_later_of_two_changes_fails(spark, tmp_path):
@@ -41,7 +44,7 @@ def test_the_later_of_two_changes_fails(spark, tmp_path):
     first.replace("state", rows(spark, ("a", 1)))
     second.replace("state", rows(spark, ("a", 2)))
     first.commit()
-    with pytest.raises(Py4JJavaError):
+    with pytest.raises(FileExistsError):
         second.commit()
     assert read(tables, "state") == [("a", 1)]
 
