@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,8 +57,10 @@ SENSITIVE_NAMES = {
 }
 # Names whose values may hold blanks.
 _PHRASES = re.compile(r"(?i)pass_?-?(?:phrase|word|wd)|pwd|mnemonic|seed_?-?phrase")
-# Values that stand where a secret will go.
-_PLACEHOLDER = re.compile(r"(?i)changeme|example|placeholder|your[_-]|^x+$|^\*+$|^<.*>$|[${]\{|^(true|false|null|none)$")
+# Values that stand where a secret will go: those that hold one of these, and some whole ones.
+_PLACEHOLDER = re.compile(r"(?i)(?=changeme|example|placeholder|your[_-]|[${]\{)")
+_WHOLE_PLACEHOLDER = re.compile(r"(?i)x+|\*+|<.*>")
+MIN_LENGTH = 8
 MIN_SCORE = 4.0
 
 
@@ -67,57 +70,90 @@ def name_weight(name: str) -> int:
     return max((weight for part, weight in SENSITIVE_NAMES.items() if part in plain), default=0)
 
 
-def literal_score(name: str, literal: str) -> float:
-    """Weight of the name plus bits per character of the literal; 0 if either says no."""
+class Literal(NamedTuple):
+    """Where a value stands, and what its letters say about it."""
+
+    start: int
+    end: int
+    bits: float  # per character
+    letters: frozenset[str]
+    placeholder: bool
+
+
+class _Word:
+    """A run of text that may hold many pairs, each of whose values reaches to its end.
+
+    The letters are counted once; as values start further on, those before them are taken off.
+    """
+
+    def __init__(self, text: str, start: int, end: int):
+        self._text, self._start, self.end = text, start, end
+        self._letters = Counter(text[start:end])
+        self._last_mark = max((m.start() for m in _PLACEHOLDER.finditer(text, start, end)), default=-1)
+
+    def literal(self, start: int) -> Literal:
+        """The value from ``start``, which never goes back."""
+        self._letters.subtract(Counter(self._text[self._start:start]))
+        self._letters, self._start = +self._letters, start
+        n = self.end - start
+        bits = -sum(k / n * math.log2(k / n) for k in self._letters.values()) if n else 0.0
+        few = len(self._letters) < 3 or self._text[start] == "<"
+        whole = few and _WHOLE_PLACEHOLDER.fullmatch(self._text, start, self.end)
+        return Literal(start, self.end, bits, frozenset(self._letters), start <= self._last_mark or bool(whole))
+
+
+def is_secret(name: str, literal: Literal) -> bool:
+    """Whether the name's weight and the literal's bits per character make a secret."""
     weight = name_weight(name)
-    if not weight or len(literal) < 8 or " " in literal and not _PHRASES.search(name) or _PLACEHOLDER.search(literal):
-        return 0.0
-    bits = -sum(n / len(literal) * math.log2(n / len(literal)) for n in Counter(literal).values())
-    return weight + bits
+    if not weight or literal.end - literal.start < MIN_LENGTH or literal.placeholder:
+        return False
+    return weight + literal.bits >= MIN_SCORE and (" " not in literal.letters or bool(_PHRASES.search(name)))
 
 
-def _unquoted(text: str, pair: re.Match, end: int) -> tuple[str, int, int] | None:
+def _unquoted(text: str, pair: re.Match, line_start: int, word: _Word) -> Literal | None:
     """The value that stands without quotes after a name; None if it is code or prose.
 
     A line of its own is read to its end where the name allows blanks. Elsewhere a
-    value is one word, up to ``end``, and a word without digits before more words is prose.
+    value is the rest of ``word``, and one without digits before more words is prose.
     """
     start, name = pair.end(), pair["name"]
     inner = _PAIR.match(text, start)
     if inner and name_weight(inner["name"]) or _EXPRESSION.match(text, start):
         return None  # a pair of its own is read next
-    if _PHRASES.search(name) and _LINE_HEAD.fullmatch(text, text.rfind("\n", 0, pair.start()) + 1, pair.start()):
+    if _PHRASES.search(name) and _LINE_HEAD.fullmatch(text, line_start, pair.start()):
         line = _COMMENT.sub("", _LINE.match(text, start)[0])
-        return line, start, start + len(line)
-    word = text[start:end]
-    if _MORE_WORDS.match(text, end) and not re.search(r"\d", word):
+        return _Word(text, start, start + len(line)).literal(start)
+    value = word.literal(start)
+    if _MORE_WORDS.match(text, word.end) and not any(c.isdecimal() for c in value.letters):
         return None
-    return word, start, end
+    return value
 
 
 def assigned_literals(text: str) -> list[tuple[int, int]]:
     """Spans of literals that some assignment puts under a telling name, in text order."""
-    values: dict[str, tuple[str, int, int] | None] = {}
+    values: dict[str, Literal | None] = {}
     found = set()
-    at = word_end = 0
+    at = seen = line_start = 0
+    word = None
     while pair := _PAIR.search(text, at):
+        line_start, seen = text.rfind("\n", seen, pair.start()) + 1 or line_start, pair.start()
         at, name, kind = pair.end(), pair["name"], pair.lastgroup
         if kind != "bare":
-            value = (pair[kind], *pair.span(kind))
+            value = _Word(text, *pair.span(kind)).literal(pair.start(kind))
         else:
             other = _OTHER.match(text, at)
             if other and other["other"] in values:
                 value = values[other["other"]]
             elif name_weight(name) or _VALUE.match(text, at):
-                if word_end <= at:
-                    word_end = _WORD.match(text, at).end()
-                value = _unquoted(text, pair, word_end)
+                if word is None or word.end <= at:
+                    word = _Word(text, at, _WORD.match(text, at).end())
+                value = _unquoted(text, pair, line_start, word)
             else:
                 value = None
         values[name] = value  # None: it no longer holds a literal
-        if value and value[1:] not in found and literal_score(name, value[0]) >= MIN_SCORE:
-            found.add(value[1:])
-            at = max(at, value[2])
+        if value and value[:2] not in found and is_secret(name, value):
+            found.add(value[:2])
+            at = max(at, value.end)
     return sorted(found)
 
 

@@ -22,8 +22,9 @@ _IN_RUN = re.compile(rb"(?<![a-z0-9])(?<!\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])[.,]
 # Bytes of text that are split into words at a time.
 PORTION_BYTES = 1_000_000
 
-# Words a worker remembers; the table starts again when it is full.
+# Words a worker remembers, and their bytes; the table starts again when it is full.
 MAX_WORDS = 800_000
+MAX_BYTES = 50_000_000
 
 
 def take_runs(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray, runs: np.ndarray) -> np.ndarray:
@@ -90,6 +91,7 @@ class WordTable:
 
     def _clear(self) -> None:
         self._numbers = _Numbers()
+        self._held = 0
         self._ids = np.zeros(0, np.int32)
         self._sizes = np.zeros(0, np.int64)
 
@@ -103,7 +105,7 @@ class WordTable:
         return np.concatenate(found), total
 
     def _encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._numbers) > self._max_words:
+        if len(self._numbers) > self._max_words or self._held > MAX_BYTES:
             self._clear()
         words = [words_of(text) for text in texts]
         per_text = np.fromiter(map(len, words), np.int64, len(words))
@@ -111,6 +113,7 @@ class WordTable:
                              np.int64, int(per_text.sum()))
         del words
         if self._numbers.fresh:
+            self._held += sum(map(len, self._numbers.fresh))
             fresh = [w.decode("utf-8", "replace") for w in self._numbers.fresh]
             self._numbers.fresh.clear()
             ids, counts = self._encode_words(fresh)
