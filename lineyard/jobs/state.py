@@ -9,7 +9,6 @@ from lineyard.functions.display import size_text
 from lineyard.functions.text import is_kafka_mode
 from lineyard.operators import filters as flt
 from lineyard.plans.admin import RESTARTS, recognised, replay_commands
-from lineyard.plans.publish import publish_state, spread
 from lineyard.plans.table_set import TableSet
 from lineyard.session import new_shared_path
 from lineyard.sources import files
@@ -223,48 +222,18 @@ def refresh_ingest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def rebuild_indexes(spark: SparkSession, entries: DataFrame, checkpoints: DataFrame, index_path: str,
-                    state_path: str) -> DataFrame:
-    """Rebuild the field index of every source whose index lags its revision.
-
-    The index is partitioned by (source_id, indexed_revision): a rebuild writes
-    the pending sources' rows under their new revision (old revisions are never
-    read again), and only then publishes the state with indexed_revision raised
-    and status 'ready'. Readers take each source's rows at its published
-    revision, so a rebuild that stops half way changes nothing they see.
-    """
-    pending = checkpoints.filter(F.col("indexed_revision") < F.col("source_revision"))
-    revision = pending.select("source_id", F.col("source_revision").alias("indexed_revision"))
-    rows = field_index(entries).join(revision, "source_id")
-    rebuilt = pending.withColumn("indexed_revision", F.col("source_revision")) \
-        .withColumn("ingest_status", F.lit("ready"))
-    out = rebuilt.withColumn("index_rows", F.lit(0).cast("long"))
-    if rows.limit(1).count() > 0:
-        write_clustered_by_revision(rows, index_path)
-        written = spark.read.parquet(index_path).join(revision, ["source_id", "indexed_revision"], "left_semi") \
-            .groupBy("source_id").agg(F.count(F.lit(1)).alias("index_rows"))
-        out = rebuilt.join(written, "source_id", "left")
-    unchanged = checkpoints.join(pending.select("source_id"), "source_id", "left_anti")
-    publish_state(spark, unchanged.unionByName(rebuilt), state_path)
-    return out.select(
-        "source_id", F.coalesce("index_rows", F.lit(0)).cast("long").alias("index_rows"),
-        "source_revision", "indexed_revision", "ingest_status",
-    )
-
-
-def write_clustered_by_revision(rows: DataFrame, path: str) -> None:
-    """Field-index rows under (source_id, indexed_revision), sorted by key in files."""
-    (spread(rows, "source_id", "field_key", "line_no")
-     .sortWithinPartitions("source_id", "field_key", "line_no")
-     .write.mode("overwrite").partitionBy("source_id", "indexed_revision").parquet(path))
-
-
 def rebuild_pending_indexes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the field index of lagging sources and report their new state."""
     store = LogStore.of(spark, tables_dir)
-    root = new_shared_path(spark, "rebuild")
-    return rebuild_indexes(spark, store.entries(), store.table("ingest_checkpoints"),
-                           f"{root}/field_index", f"{root}/ingest_state")
+    tables = TableSet(spark, new_shared_path(spark, "rebuild"))
+    change = tables.change()
+    change.replace("ingest_state", store.table("ingest_checkpoints"))
+    change.commit()
+    rebuilt = reindex_pending(tables, store.entries()).filter("rebuilt")
+    rows = tables.read("field_index").groupBy("source_id").agg(F.count(F.lit(1)).alias("index_rows"))
+    return rebuilt.join(rows, "source_id", "left").select(
+        "source_id", F.coalesce("index_rows", F.lit(0)).cast("long").alias("index_rows"),
+        "source_revision", "indexed_revision", "ingest_status")
 
 
 def source_revision_after_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from lineyard.functions.documents import analyze_documents
 from lineyard.operators.filters import text_postings
 from lineyard.sources import files, topics
+from lineyard.plans.table_set import TableSet
 from lineyard.session import folder_state, shared_dir
 from lineyard.sources.tables import read_table
 
@@ -79,15 +80,17 @@ class LogStore:
 
     @classmethod
     def attach(cls, spark: SparkSession, tables_dir: str, published_dir: str) -> "LogStore":
-        """Make jobs over ``tables_dir`` read the tables an ingest already wrote
-        below ``published_dir`` (``python -m lineyard ingest``) instead of
-        deriving them again."""
-        store = cls.of(spark, tables_dir)
-        root = published_dir.rstrip("/")
+        """Make jobs over ``tables_dir`` read the tables an ingest published below
+        ``published_dir`` (``python -m lineyard``) instead of deriving them again."""
+        store, tables = cls.of(spark, tables_dir), TableSet(spark, published_dir)
         store.shared.clear()
         store._cache.clear()
-        for name in ("topic_entries", "file_entries", "field_index", "postings"):
-            store._cache[name] = spark.read.parquet(f"{root}/{name}")
+        for name in ("entries", "field_index", "postings"):
+            rows = tables.read(name)
+            if rows is not None:
+                store._cache[name] = rows
+        for kind in ("topic", "file"):
+            store._cache[f"{kind}_entries"] = store.entries().filter(F.col("source_kind") == kind)
         return store
 
     def table(self, name: str) -> DataFrame:
@@ -115,6 +118,8 @@ class LogStore:
         return self._kept("file_entries", lambda: file_entries_from_lines(self.file_lines()))
 
     def entries(self) -> DataFrame:
+        if "entries" in self._cache:
+            return self._cache["entries"]
         return self.topic_entries().unionByName(self.file_entries())
 
     def field_index(self) -> DataFrame:

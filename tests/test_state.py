@@ -169,3 +169,14 @@ def test_hourly_entry_counts(spark, case):
     got = sorted((r.source_id, r.hour_start.replace(tzinfo=None), r.entries, r.parse_errors, r.records)
                  for r in streams.hourly_entry_counts(spark, folder).collect())
     assert got == want
+
+
+def test_rebuild_pending_indexes(spark, case):
+    folder, t, es = case
+    rows = defaultdict(int)
+    for e in es:
+        if e["is_parsed"]:
+            rows[e["source_id"]] += len(brute.leaves(e))
+    want = sorted((r["source_id"], rows[r["source_id"]], r["source_revision"], r["source_revision"], "ready")
+                  for r in t["ingest_checkpoints"] if r["indexed_revision"] < r["source_revision"])
+    assert sorted(map(tuple, state.rebuild_pending_indexes(spark, folder).collect())) == want and want
