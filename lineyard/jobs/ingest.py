@@ -57,7 +57,7 @@ def held_back_tails(spark: SparkSession, tables_dir: str) -> DataFrame:
 def plan_ingest_passes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bounded passes a tailing reader takes through each file."""
     store = LogStore.of(spark, tables_dir)
-    return plan_passes(spark, store.file_lines(), store.table("source_registry"))
+    return plan_passes(store.file_lines(), store.table("source_registry"))
 
 
 def detect_truncated_sources(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -57,7 +57,7 @@ def test_many_small_passes(spark):
         ("/a", "file", "/a", None, 9, 500, None, None, None, None, t0),
         ("/b", "file", "/b", None, 1, 500, None, None, None, None, t0),
     ], SOURCE_REGISTRY)
-    got = sorted(tuple(r) for r in plan_passes(spark, files.physical_lines(appends), registry).collect())
+    got = sorted(tuple(r) for r in plan_passes(files.physical_lines(appends), registry).collect())
     want = [("/a",) + p for p in brute.passes(text, 9)] + [("/b",) + p for p in brute.passes(text, 1)]
     assert got == sorted(want)
 
