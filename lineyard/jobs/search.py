@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lineyard.functions.text import code_points, document_store_terms, store_terms, trim_control
+from lineyard.jobs.profiles import plain_value
 from lineyard.operators import filters as flt
 from lineyard.operators.numbering import dense_numbers
 from lineyard.plans.snapshots import update_snapshots
@@ -20,6 +21,8 @@ MAX_PAGE_LIMIT = 500
 MAX_INLINE_QUERIES = 2_000
 # Rank block for numbering all matches of a request.
 RANK_BLOCK = 1 << 16
+# Percent of a filter's matches that must carry a value for it to be reported.
+LEAST_SHARE = 1
 
 
 def _requests(store: LogStore) -> DataFrame:
@@ -316,6 +319,36 @@ def combined_filter_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def distinguishing_match_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Header values that a filter's matches carry more often than their source's entries do.
+
+    A value must be carried by at least ``LEAST_SHARE`` percent of the matches. Values too
+    rare in the source to reach that for any filter are left out before matches and values
+    meet, so ids and other one-off values cost nothing there.
+    """
+    store = LogStore.of(spark, tables_dir)
+    ans = _Answers.of(store)
+    asked = ans.of_kind("count").select("source_id", "request_hash").distinct()
+    matches = ans.filtered_lines().join(asked, ["source_id", "request_hash"], "left_semi")
+    sizes = _kept(matches.groupBy("source_id", "request_hash").agg(F.count(F.lit(1)).alias("match_count")))
+    parsed = store.entries().filter("is_parsed").groupBy("source_id").agg(F.count(F.lit(1)).alias("_parsed"))
+
+    value = ["source_id", "field_path", "value_type", "value_text"]
+    carried = store.field_index().filter(F.col("value_text").isNotNull()).select(
+        "source_id", "line_no", "field_path", "value_type", plain_value(F.col("value_type"), F.col("value_text")).alias("value_text")).distinct()
+    least = sizes.groupBy("source_id").agg(F.min("match_count").alias("_least"))
+    common = carried.groupBy(*value).agg(F.count(F.lit(1)).alias("source_entries")).join(least, "source_id").filter(
+        F.col("source_entries") * 100 >= F.col("_least") * LEAST_SHARE).drop("_least")
+    found = matches.join(carried.join(common, value), ["source_id", "line_no"]).groupBy(
+        "request_hash", *value, "source_entries").agg(F.count(F.lit(1)).alias("match_entries"))
+    shares = found.join(sizes, ["source_id", "request_hash"]).join(parsed, "source_id")
+    # Shares are compared as whole numbers, so equal ones never differ by rounding.
+    more = F.col("match_entries").cast("decimal(19,0)") * F.col("_parsed") > F.col("source_entries").cast("decimal(19,0)") * F.col("match_count")
+    lift = (F.col("match_entries") / F.col("match_count")) / (F.col("source_entries") / F.col("_parsed"))
+    return shares.filter((F.col("match_entries") * 100 >= F.col("match_count") * LEAST_SHARE) & more).select(
+        "source_id", "request_hash", *value[1:], "match_count", "match_entries", "source_entries", lift.alias("lift"))
+
+
 def _preview_requests(ans: _Answers) -> DataFrame:
     """Valid preview requests with ``direction``, ``page_size`` and cursor."""
     if "preview_requests" not in ans.store.shared:
