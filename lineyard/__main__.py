@@ -6,8 +6,9 @@
 Both write ``entries``, ``field_index`` and ``ingest_state`` below ``--out``, as one
 change that readers see whole or not at all. ``ingest`` reads everything that has landed
 and replaces the tables, ``quarantine`` and ``postings`` among them. ``update`` takes every
-source on from its stored position, where it keeps its own in a folder of its own. Jobs read
-either through ``LogStore.attach(spark, tables, out)``.
+source on from its stored position and adds what is new; give it a folder of its own, since
+only there are the positions kept. Jobs read either folder through
+``LogStore.attach(spark, tables, out)``.
 """
 
 from __future__ import annotations
