@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 import brute
 from paths import data_dir
 from lineyard.jobs import documents, profiles, search
+from lineyard.operators.documents import events
+from lineyard.sources.entries import LogStore
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -41,6 +43,25 @@ def test_route_health(spark, case):
         assert got[key].latency_mean == (pytest.approx(sum(slow) / len(slow)) if slow else None)
 
 
+def test_user_action_flow(spark, case):
+    folder, _, _ = case
+    rows = events(LogStore.of(spark, folder).entries()).filter(
+        "user is not null and action is not null and event_ts is not null").collect()
+    visits, flow = defaultdict(list), defaultdict(list)
+    for r in rows:
+        visits[r.user].append((r.event_ts, r.source_id.encode(), r.line_no, r.action))
+    for user, mine in visits.items():
+        mine.sort()
+        for this, following in zip(mine, [*mine[1:], None]):
+            delay = following and (following[0] - this[0]).total_seconds()
+            goes_on = delay is not None and delay <= 1800
+            flow[this[3], following[3] if goes_on else None].append((delay if goes_on else None, user))
+    want = {pair: (len(found), len({u for _, u in found}), sorted(d for d, _ in found)[(len(found) + 1) // 2 - 1] if pair[1] is not None else None)
+            for pair, found in flow.items()}
+    got = {(r.action, r.next_action): (r.steps, r.users, r.delay_median) for r in profiles.user_action_flow(spark, folder).collect()}
+    assert got == want and len(got) > 1
+
+
 def plain(kind, text):
     if kind != "number":
         return text
