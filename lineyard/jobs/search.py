@@ -9,6 +9,8 @@ from lineyard.functions.text import code_points, document_store_terms, store_ter
 from lineyard.jobs.profiles import plain_value
 from lineyard.operators import filters as flt
 from lineyard.operators.numbering import dense_numbers
+from lineyard.operators.spelling import close_words
+from lineyard.operators.substrings import substring_matches
 from lineyard.plans.snapshots import update_snapshots
 from lineyard.plans.table_set import TableSet
 from lineyard.session import new_shared_path, shared_dir
@@ -17,8 +19,8 @@ from lineyard.sources.entries import LogStore
 SNIPPET_CHARS = 500
 DEFAULT_PAGE_LIMIT = 10
 MAX_PAGE_LIMIT = 500
-# Distinct search strings evaluated together as one literal list per pass.
-MAX_INLINE_QUERIES = 2_000
+# Known words suggested for each unknown one.
+SUGGESTIONS = 5
 # Rank block for numbering all matches of a request.
 RANK_BLOCK = 1 << 16
 # Percent of a filter's matches that must carry a value for it to be reported.
@@ -95,51 +97,37 @@ def full_text_search_store_parity(spark: SparkSession, tables_dir: str) -> DataF
         F.count(F.lit(1)).alias("match_count"))
 
 
-def _query_chunks(queries: DataFrame) -> list[list[str]]:
-    """The distinct search strings in chunks of at most ``MAX_INLINE_QUERIES``.
-
-    The strings are streamed to the driver partition by partition; each chunk
-    becomes one literal list evaluated on every entry, so any number of queries
-    is handled, one pass over the entries per chunk.
-    """
-    chunks, chunk = [], []
-    for row in queries.orderBy("query").toLocalIterator():
-        chunk.append(row["query"])
-        if len(chunk) == MAX_INLINE_QUERIES:
-            chunks.append(chunk)
-            chunk = []
-    if chunk:
-        chunks.append(chunk)
-    return chunks
-
-
-def _substring_counts(entries: DataFrame, queries: list[str]) -> DataFrame:
-    qs = F.array(*[F.lit(q) for q in queries])
-    parsed = entries.filter("is_parsed").select(
-        "source_id",
-        F.explode(F.filter(qs, lambda q: F.contains(F.lower("cleaned_json"), F.lower(q)))).alias("query"),
-    ).groupBy("source_id", "query").agg(F.count(F.lit(1)).alias("n"))
-    unparsed = entries.filter(~F.col("is_parsed")).groupBy("source_id").agg(
-        F.count(F.lit(1)).alias("n")).select("source_id", F.explode(qs).alias("query"), "n")
-    return parsed.unionByName(unparsed)
-
-
 def substring_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per asked-for text query and source: entries whose document text contains it.
 
-    The distinct queries are evaluated together on each entry, a chunk of them
-    per pass, in one expression; unparsed entries match every query.
+    Unparsed entries match every query.
     """
     store = LogStore.of(spark, tables_dir)
-    chunks = _query_chunks(_text_queries(store))
-    if not chunks:
-        return spark.createDataFrame([], "source_id string, query string, match_count long")
-    entries = store.entries()
-    counts = [_substring_counts(entries, chunk) for chunk in chunks]
-    combined = counts[0]
-    for more in counts[1:]:
-        combined = combined.unionByName(more)
-    return combined.groupBy("source_id", "query").agg(F.sum("n").cast("long").alias("match_count"))
+    queries, entries = _text_queries(store), store.entries()
+    parsed = substring_matches(
+        entries.filter("is_parsed").select("source_id", "line_no", F.col("cleaned_json").alias("text")), queries)
+    unparsed = entries.filter(~F.col("is_parsed")).groupBy("source_id").agg(F.count(F.lit(1)).alias("n"))
+    # One row per source beside each query; every such pair is a row of the result.
+    everywhere = queries.crossJoin(unparsed).select("source_id", "query", "n")
+    return parsed.groupBy("source_id", "query").agg(F.count(F.lit(1)).alias("n")).unionByName(everywhere).groupBy(
+        "source_id", "query").agg(F.sum("n").alias("match_count"))
+
+
+def search_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Known words and field names close to those that requests ask for in vain."""
+    store = LogStore.of(spark, tables_dir)
+    filters = flt.exploded_filters(_requests(store))
+    terms = filters.filter(F.lower("type") == "text").select(
+        "source_id", F.lit("text").alias("kind"), F.explode(flt.query_terms(F.col("query"))).alias("asked"))
+    fields = filters.filter(F.lower("type") == "field").select(
+        "source_id", F.lit("field").alias("kind"), trim_control(F.col("field_path")).alias("asked")).filter("asked != ''")
+    words = store.postings().select("source_id", F.lit("text").alias("kind"), F.col("term").alias("word"))
+    keys = store.field_index().select("source_id", F.lit("field").alias("kind"), F.col("field_key").alias("word"), "line_no") \
+        .distinct().drop("line_no")
+    known = words.unionByName(keys).groupBy("source_id", "kind", "word").agg(F.count(F.lit(1)).alias("entries"))
+    unknown = terms.unionByName(fields).distinct().join(
+        known.withColumnRenamed("word", "asked"), ["source_id", "kind", "asked"], "left_anti")
+    return close_words(unknown, known, SUGGESTIONS)
 
 
 # --- request answering ---------------------------------------------------------

@@ -121,14 +121,6 @@ def test_next_cursor(spark, case):
     assert got == want
 
 
-def test_substring_search_in_chunks(spark, monkeypatch):
-    folder = data_dir("sf0.001")
-    whole = sorted(tuple(r) for r in search.substring_search(spark, folder).collect())
-    monkeypatch.setattr(search, "MAX_INLINE_QUERIES", 2)
-    chunked = sorted(tuple(r) for r in search.substring_search(spark, folder).collect())
-    assert chunked == whole and whole
-
-
 def test_pages_without_filters_follow_line_numbers(spark):
     sizes = {"full": 5, "none": None}
     cursors = [None, -3, 0, 1, 3, 5, 6, 2 ** 63 - 1, -2 ** 63]
