@@ -158,7 +158,7 @@ def convert(arc_files: DataFrame, out: str) -> None:
     """Write the captures of ARC files as gzipped WARC files below ``out``.
 
     Payloads of equal digest and ``REVISIT_BYTES`` or more are written once, for the
-    earliest capture. Captures equal in address, time and payload are one record,
+    earliest capture, of those the one with the smallest address. Captures equal in address, time and payload are one record,
     written as often as it occurs.
     """
     def run(batches: Batches) -> Batches:
@@ -166,7 +166,7 @@ def convert(arc_files: DataFrame, out: str) -> None:
             yield pa.RecordBatch.from_pydict({"record": pa.array(map(_warc_record, batch.to_pylist()), pa.binary())})
 
     firsts = captures(arc_files, with_block=False).filter(F.col("payload_bytes") >= REVISIT_BYTES).groupBy(
-        "payload_digest").agg(F.min(F.struct("date", "record_id", "url")).alias("first"), F.count("*").alias("n"))
+        "payload_digest").agg(F.min(F.struct("date", "url", "record_id")).alias("first"), F.count("*").alias("n"))
     records = captures(arc_files).join(firsts.filter("n > 1").drop("n"), "payload_digest", "left")
     # The line separator of Spark's text writer closes each record.
     records.mapInArrow(run, "record binary").select(F.col("record").cast("string")).write.options(**{

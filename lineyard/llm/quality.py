@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from lineyard.llm.tables import Batches, held_out, keep_rows, read, texts_of
 from lineyard.llm.training import labelled_sample
 
-# Labelled texts of each class that are fetched for fitting, and the bytes kept of them.
+# Labelled texts of each class that are fetched for fitting, the blocks fetched of one,
+# and the bytes kept of all.
 TEXTS_PER_CLASS = 4000
+BLOCKS_PER_TEXT = 16
 BYTES_PER_CLASS = 16_000_000
 DICTIONARY_BYTES = 30_000
 BLOCK_BYTES = 1000
@@ -34,6 +36,12 @@ def blocks_of(text: bytes) -> list[bytes]:
     return [text[i:i + BLOCK_BYTES] for i in range(0, len(text), BLOCK_BYTES)] or [text]
 
 
+def excerpt(text: bytes) -> bytes:
+    """The text, or ``BLOCKS_PER_TEXT`` blocks spread evenly from its first to its last."""
+    blocks, last = blocks_of(text), BLOCKS_PER_TEXT - 1
+    return text if len(blocks) <= last + 1 else b"".join(blocks[i * (len(blocks) - 1) // last] for i in range(last + 1))
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """Two dictionaries and the logistic curve; about 60 kB, whatever the corpus."""
@@ -84,12 +92,17 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = TEXTS_PER_C
                 max_bytes: int = BYTES_PER_CLASS) -> QualityModel:
     """Fit on a bounded sample: ``per_class`` texts and ``max_bytes`` of each class at most.
 
-    Two thirds of the sample make the dictionaries, one third fits the curve. With
-    too few labelled texts of a class every text scores 0.5.
+    Of long texts the sample holds an excerpt, so that none outweighs the others. Two
+    thirds of the sample make the dictionaries, one third fits the curve. With too few
+    labelled texts of a class every text scores 0.5.
     """
+    def shorten(batches: Batches) -> Batches:
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({
+                "label": batch.column("label"), "text": pa.array(map(excerpt, texts_of(batch)), pa.binary())})
+
     sample, shift = labelled_sample(docs, labels, "quality", per_class)
-    sample = sample.filter(F.octet_length("text") <= max_bytes // 100)  # no text outweighs the others
-    rows = sorted((r["label"], r["text"].encode()) for r in sample.collect())
+    rows = sorted((r["label"], bytes(r["text"])) for r in sample.mapInArrow(shorten, "label int, text binary").collect())
     dictionaries, rest = {}, {}
     for label in (0, 1):
         texts = [t for y, t in rows if y == label]
