@@ -27,8 +27,9 @@ CONTEXT_CONF = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
-# Largest row count of a table that may be broadcast after counting it.
+# Most rows, and most bytes written as JSON, of a table that may be broadcast after measuring it.
 BROADCAST_MAX_ROWS = 200_000
+BROADCAST_MAX_BYTES = 100_000_000
 
 
 def apply_session_conf(spark: SparkSession) -> SparkSession:
@@ -71,15 +72,15 @@ def new_shared_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/lineyard-{name}-{uuid.uuid4().hex}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast a configuration-sized table only after checking its row count.
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast a configuration-sized table only after measuring its rows and bytes.
 
-    Above the bound the frame is returned unchanged and the planner (AQE) picks
+    Above a bound the frame is returned unchanged and the planner (AQE) picks
     the join from runtime sizes.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    held = df.limit(max_rows + 1).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.octet_length(F.to_json(F.struct("*")))).alias("bytes")).first()
+    return F.broadcast(df) if held["rows"] <= max_rows and (held["bytes"] or 0) <= max_bytes else df
 
 
 def _file_system(spark: SparkSession, path: str):
