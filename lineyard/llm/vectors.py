@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 QUERY_ROWS = 1024
 CANDIDATE_ROWS = 8192
+# Most copies of the queries that a search sends through its shuffle.
+GROUPS = 32
 
 BLOCK = "ids binary, data binary"
 
@@ -63,11 +65,16 @@ def blocks(vectors: DataFrame, rows: int, count: int) -> tuple[DataFrame, int]:
 def tiles(queries: DataFrame, candidates: DataFrame, parts: int) -> DataFrame:
     """Each query block beside each candidate block: q_* and c_* columns.
 
-    Query blocks, the smaller side, are sent to every candidate block.
+    Candidate blocks are dealt to at most ``GROUPS`` groups, and every group gets a copy
+    of the query blocks through the shuffle. The join is never a broadcast: the planner
+    takes the queries for small, as it doesn't count their copies.
     """
+    groups = min(parts, GROUPS)
     sent = queries.select(*[F.col(c).alias(f"q_{c}") for c in queries.columns if c != "part"],
-                          F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
-    return sent.join(candidates.select("part", *[F.col(c).alias(f"c_{c}") for c in candidates.columns if c != "part"]), "part")
+                          F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"))
+    held = candidates.select((F.col("part") % groups).alias("group"),
+                             *[F.col(c).alias(f"c_{c}") for c in candidates.columns if c != "part"])
+    return held.hint("merge").join(sent, "group")
 
 
 def ranked(found: DataFrame, k: int, score: Column) -> DataFrame:
