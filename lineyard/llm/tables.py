@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lineyard.functions.batches import in_slices
 from lineyard.session import new_shared_path
 
 Batches = Iterator[pa.RecordBatch]
@@ -25,15 +24,6 @@ def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     return [t or b"" for t in batch.column(column).cast(pa.binary()).to_pylist()]
 
 
-def in_slices(batches: Batches, column: str = "text", most: int = 3_000_000) -> Batches:
-    """The batches in slices of about ``most`` bytes of text; a longer text has one to itself."""
-    for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(sizes, dtype=np.int64) // most
-        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
-        yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
-
-
 def keep_rows(batches: Batches, decide: Callable[[pa.RecordBatch], list[bool]]) -> Batches:
     """The rows of each batch for which ``decide`` says yes."""
     for batch in batches:
