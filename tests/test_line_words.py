@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from lineyard.jobs import search
 from lineyard.operators import filters as flt
 from lineyard.operators import line_words as words
 
@@ -36,3 +37,8 @@ def test_matches_take_a_row_for_64_lines(spark):
     found = flt.spec_matches(index, postings, specs).groupBy("spec_id").agg(
         F.count("*").alias("rows"), F.sum(words.size()).alias("lines")).collect()
     assert {r["spec_id"]: (r["rows"], r["lines"]) for r in found} == {1: (10, 640), 2: (2, 70)}
+
+
+def test_field_filters_are_counted_without_storing_each_match(spark, small_dir):
+    plan = search.field_filter_matches(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "line_no" not in plan.split("Join")[0]
