@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lineyard.functions.documents import analyze_documents
 from lineyard.functions.text import document_terms
 from lineyard.operators import filters as flt
+from lineyard.operators.line_words import as_words, size
 from lineyard.session import broadcast_if_small
 from lineyard.sources.topics import topic_lines
 
@@ -75,15 +76,20 @@ def filter_hits(records: DataFrame, registry: DataFrame, stored: StoredFilters)
 
 
 def hourly_matches(hits: DataFrame, stored: StoredFilters) -> DataFrame:
-    """(source_id, request_hash, hour_start, match_count) of all hits so far, each record once."""
-    record = ["source_id", *RECORD, "hour_start"]
-    met = hits.groupBy(*record, "spec_id", "needed").agg(F.count_distinct("name").alias("_found")) \
-        .filter(F.col("_found") >= F.coalesce("needed", F.lit(1)))
+    """(source_id, request_hash, hour_start, match_count) of all hits so far, each record once.
+
+    Records are handled as words of 64 neighbouring offsets, in which copies fall together.
+    """
+    place = ["source_id", "topic", "partition", "hour_start"]
+    parts = as_words(hits.withColumnRenamed("offset", "line_no"), *place, "spec_id", "needed", "name")
+    met = parts.groupBy(*place, "word", "spec_id", "needed").agg(F.bit_and("bits").alias("bits"), F.count("*").alias("_found")) \
+        .filter((F.col("_found") >= F.coalesce("needed", F.lit(1))) & (F.col("bits") != 0))
     asked = stored.requested.groupBy("source_id", "request_hash").agg(F.count("*").alias("_filters"))
     payloads = stored.payloads.join(asked, ["source_id", "request_hash"], "left")
     of_payload = stored.requested.unionByName(
         payloads.filter("_filters is null").select("source_id", "request_hash", F.lit("").alias("spec_id")))
-    counted = met.join(of_payload, ["source_id", "spec_id"]).groupBy("request_hash", *record).agg(F.count("*").alias("_met"))
-    every = (F.col("filters_op") == "and") & (F.col("_met") < F.col("_filters"))
-    return counted.join(payloads, ["source_id", "request_hash"]).filter(~F.coalesce(every, F.lit(False))) \
-        .groupBy("source_id", "request_hash", "hour_start").agg(F.count("*").alias("match_count"))
+    counted = met.join(of_payload, ["source_id", "spec_id"]).groupBy("request_hash", *place, "word").agg(
+        F.bit_or("bits").alias("_any"), F.bit_and("bits").alias("_all"), F.count("*").alias("_met"))
+    lines = F.when(F.col("filters_op") != "and", size("_any")).when(F.col("_met") < F.col("_filters"), 0).otherwise(size("_all"))
+    return counted.join(payloads, ["source_id", "request_hash"]).groupBy("source_id", "request_hash", "hour_start").agg(
+        F.sum(lines).alias("match_count")).filter("match_count > 0")

@@ -7,7 +7,7 @@ import pytest
 import brute
 from paths import data_dir
 from lineyard.jobs import streams
-from lineyard.sources.tables import TOPIC_RECORDS, read_table
+from lineyard.sources.tables import COUNT_REQUESTS, TOPIC_RECORDS, read_table
 from lineyard.streaming.matches import StoredFilters, filter_hits, hourly_matches
 from lineyard.streaming.topics import run_to_end, start_from
 
@@ -52,3 +52,13 @@ def test_restart_counts_nothing_twice(spark, tmp_path):
     t = brute.load(folder)
     t["topic_records"] = [r for r in t["topic_records"] if r["offset"] % 2 == 0 or r["offset"] % 3 > 0]
     assert counts(hourly_matches(spark.read.parquet(f"{root}/hits"), stored)) == recomputed(t)
+
+
+def test_hits_are_gathered_by_64_offsets(spark):
+    requests = spark.createDataFrame([], COUNT_REQUESTS)
+    hits = spark.createDataFrame([], "source_id string, topic string, partition int, offset long, hour_start timestamp, "
+                                     "spec_id string, name string, needed int")
+    hits = hits.union(spark.range(9).selectExpr("'s'", "'t'", "0", "id", "timestamp'2026-01-01'", "'x'", "'n'", "1"))
+    plan = hourly_matches(hits, StoredFilters(requests))._jdf.queryExecution().executedPlan().toString()
+    shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffled and not any("offset#" in line for line in shuffled)
