@@ -168,3 +168,17 @@ def test_file_tail_restarts_and_truncation(spark, tmp_path):
     want = sorted(tuple(r) for r in file_entries(appends)
                   .select("source_id", "line_no", "byte_start", "raw_line").collect())
     assert got == want and len(got) == 60
+
+
+def test_file_tail_plans_all_passes_together(spark, tmp_path):
+    from lineyard.plans.file_tail import FileTail
+
+    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    text = b"".join(b'{"n":%d}\n' % i for i in range(200))
+    appends = spark.createDataFrame([("/t", 1, t0, "append", text, None)], FILE_APPENDS)
+    registry = spark.createDataFrame([("/t", "file", "/t", None, 20, 500, None, None, None, None, t0)], SOURCE_REGISTRY)
+    tail, passes = FileTail(spark, str(tmp_path), registry), brute.passes(text, 20)
+    assert tail.run(appends) == len(passes) > 60
+    assert [p.name for p in (tmp_path / "state").glob("pass=*")] == [f"pass={len(passes)}"]
+    starts = tail.entries().groupBy("pass").min("byte_start").collect()
+    assert sorted(map(tuple, starts)) == [p[:2] for p in passes]
