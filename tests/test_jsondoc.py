@@ -103,3 +103,24 @@ def test_depth_and_leaves():
 def test_annotate_paths():
     doc = parsed('{"Auth":{"t":["SGVsbG8="]},"x":{"headers":{"h":"SGVsbG8="}},"plain":"SGVsbG8="}')
     assert jsondoc.annotate_base64(doc) == [("Auth.t[0]", "SGVsbG8=", "Hello"), ("x.headers.h", "SGVsbG8=", "Hello")]
+
+
+@pytest.mark.parametrize("text", ["5", '"a"', "{}", '{"a":[1,{"b":[]}],"c":null}', '{"a":' * 3000 + "[1,true]" + "}" * 3000])
+def test_one_walk_gives_text_and_shape(text):
+    doc = parsed(text)
+    assert jsondoc.described(doc) == (text, *jsondoc.depth_and_leaves(doc))
+
+
+@pytest.mark.parametrize("value, storable", [
+    ("plain", True), ("\\u0142\\n", True), ("ł", True), ("\\u0000", False), ("\\ud800", False), ("\\uDe00", False), ("😀", False)])
+def test_texts_without_unstorable_characters_are_told_apart(value, storable):
+    text = f'{{"a":"{value}"}}'
+    assert jsondoc.is_storable(text) == storable
+    assert (jsondoc.clean(parsed(text))[3] == 0) == storable
+
+
+def test_decoded_headers_are_cleaned_in_storable_texts():
+    text = '{"headers":{"a":"8J+YgCBoZWxsbw=="},"b":"x"}'
+    doc, slots, changed, replaced = jsondoc.clean(parsed(text), jsondoc.is_storable(text))
+    assert (changed, replaced, slots[0][3]) == (1, 2, "�� hello")
+    assert jsondoc.dumps(doc) == '{"headers":{"a":"�� hello"},"b":"x"}'
