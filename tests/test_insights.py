@@ -99,3 +99,12 @@ def test_distinguishing_values(spark, case):
 def test_plain_numbers(spark, text, want):
     row = spark.range(1).select(profiles.plain_value(F.lit("number"), F.lit(text)).alias("v")).first()
     assert row.v == want
+
+
+def test_matches_meet_every_value_that_is_frequent_enough(spark):
+    pairs = spark.range(1, 400).withColumnRenamed("id", "held").crossJoin(spark.range(1, 400).withColumnRenamed("id", "times")) \
+        .withColumn("matched", F.col("held") * F.col("times"))
+    # A value that is held often enough never has a lower level than the matches; a rare one mostly has.
+    assert pairs.filter(search._level(F.col("matched")) < search._level(F.col("held"))).count() == 0
+    rare = spark.range(1000, 2000).withColumn("level", search._level(F.col("id") * 100))
+    assert rare.filter(F.col("level") <= search._level(F.lit(100))).count() == 0
