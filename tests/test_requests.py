@@ -9,6 +9,7 @@ import brute
 from paths import data_dir
 from lineyard.jobs import search
 from lineyard.operators.filters import like_regex
+from lineyard.sources.entries import LogStore
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -136,3 +137,11 @@ def test_pages_without_filters_follow_line_numbers(spark):
         want += [(i, rank, n, len(page)) for rank, n in enumerate(page, 1)]
     got = search.line_pages(asked).select("request_id", "rank", "line_no", "_rows").collect()
     assert sorted(tuple(r) for r in got) == want
+
+
+def test_answers_need_no_stored_postings(spark, small_dir):
+    counts = lambda store: sorted(map(tuple, search._Answers.of(store).payload_counts().collect()), key=str)
+    passing, stored = LogStore(spark, small_dir), LogStore(spark, small_dir)
+    stored.postings()
+    assert counts(passing) == counts(stored)
+    assert "postings" not in passing._cache
